@@ -1,11 +1,54 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result SQL can state.
-
-Each job module keeps its SQL beside its code; this collects them by job
-name. Views carry the table names (``fx_prices``, ``fx_spots``, ...).
-"""
+"""Reference SQL (DuckDB dialect) for the jobs whose result SQL can state,
+collected by job name. Each job module keeps its SQL beside its code; views
+carry the table names (``fx_prices``, ``fx_spots``, ...)."""
 
 from __future__ import annotations
 
+from tickframe.jobs import feeds_sql, fx_sql, rolling_sql
+
 
 def oracle_queries() -> dict[str, str]:
-    return {}
+    return {
+        "fx_adjust_prices": fx_sql.ADJUSTED_PRICES_SQL,
+        "fx_adjust_prices_per_row": fx_sql.ADJUSTED_PRICES_PER_ROW_SQL,
+        "spot_asof_match": fx_sql.SPOT_ASOF_MATCH_SQL,
+        "spot_interval_candidates": fx_sql.SPOT_INTERVAL_CANDIDATES_SQL,
+        "rule_lookup": fx_sql.RULE_LOOKUP_SQL,
+        "price_dedup_per_instant": fx_sql.PRICES_PER_INSTANT_SQL,
+        "fx_adjust_as_received": fx_sql.ADJUSTED_AS_RECEIVED_SQL,
+        "fx_late_spot_restatement": fx_sql.LATE_SPOT_RESTATEMENT_SQL,
+        "fx_adjust_tolerance_sweep": fx_sql.TOLERANCE_SWEEP_SQL,
+        "fx_conversion_daily_summary": fx_sql.CONVERSION_DAILY_SUMMARY_SQL,
+        "pairs_most_missing_spots": fx_sql.PAIRS_MOST_MISSING_SPOTS_SQL,
+        "spot_age_histogram": fx_sql.SPOT_AGE_HISTOGRAM_SQL,
+        "spot_window_summary": fx_sql.SPOT_WINDOW_SUMMARY_SQL,
+        "fx_unmatched_pairs": fx_sql.UNMATCHED_PAIRS_SQL,
+        "converted_price_end_of_day": fx_sql.END_OF_DAY_MARKS_SQL,
+        "converted_price_hourly_volatility": fx_sql.CONVERTED_HOURLY_VOLATILITY_SQL,
+        "csv_sink_roundtrip": fx_sql.ADJUSTED_PRICES_SQL,
+        "price_feed_scan": fx_sql.PRICE_FEED_SQL,
+        "spot_feed_scan": fx_sql.SPOT_FEED_SQL,
+        "rolling_stdev_report": rolling_sql.ROLLING_REPORT_SQL,
+        "rolling_stdev_full_history": rolling_sql.ROLLING_FULL_HISTORY_SQL,
+        "rolling_stdev_ungated": rolling_sql.ROLLING_UNGATED_SQL,
+        "rolling_stdev_multi_window": rolling_sql.ROLLING_MULTI_WINDOW_SQL,
+        "snapshot_series_position": rolling_sql.SERIES_POSITION_SQL,
+        "rolling_stdev_cross_section": rolling_sql.CROSS_SECTION_SQL,
+        "rolling_stdev_latest_per_security": rolling_sql.LATEST_PER_SECURITY_SQL,
+        "snapshots_range_scan": rolling_sql.SNAPSHOTS_RANGE_SQL,
+        "securities_per_pair": feeds_sql.SECURITIES_PER_PAIR_SQL,
+        "price_late_arrivals": feeds_sql.LATE_ARRIVALS_SQL,
+        "latest_spot_per_pair_hour": feeds_sql.LATEST_SPOT_PER_HOUR_SQL,
+        "spot_hourly_bars": feeds_sql.HOURLY_BARS_SQL,
+        "spot_coverage_per_pair_day": feeds_sql.COVERAGE_PER_DAY_SQL,
+        "spot_duplicate_conflicts": feeds_sql.SPOT_CONFLICTS_SQL,
+        "spot_hourly_asof_grid": feeds_sql.HOURLY_ASOF_GRID_SQL,
+        "spot_hourly_volatility": feeds_sql.SPOT_HOURLY_VOLATILITY_SQL,
+        "snapshot_duplicate_audit": feeds_sql.SNAPSHOT_DUPLICATES_SQL,
+        "snapshot_gap_report": feeds_sql.GAP_REPORT_SQL,
+        "snapshot_contiguous_runs": feeds_sql.CONTIGUOUS_RUNS_SQL,
+        "snapshot_hourly_grid": feeds_sql.HOURLY_GRID_SQL,
+        "ccy_rules_audit": feeds_sql.RULES_AUDIT_SQL,
+        "price_validation_quarantine": feeds_sql.PRICE_QUARANTINE_SQL,
+        "snapshot_validation_quarantine": feeds_sql.SNAPSHOT_QUARANTINE_SQL,
+    }

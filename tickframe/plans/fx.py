@@ -244,7 +244,7 @@ def tolerance_sweep(
     ruled = lookup_join(matched.unionByName(unmatched), rules.select(*RULE_COLUMNS), KEY, "left")
     swept = ruled.withColumn("tolerance_minutes", F.explode(F.array(*[F.lit(int(t)) for t in tolerances_minutes])))
     age_ok = micros_between("spot_timestamp", TIME) < F.col("tolerance_minutes").cast("long") * F.lit(60_000_000)
-    has_spot = F.coalesce(age_ok, F.lit(False))
+    has_spot = F.coalesce(age_ok & F.col("spot_mid_rate").isNotNull(), F.lit(False))
     flag = F.col("convert_price").eqNullSafe(F.lit(True))
     factor = F.col("conversion_factor")
     applied = flag & factor.isNotNull() & has_spot
