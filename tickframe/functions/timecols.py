@@ -38,7 +38,7 @@ def from_micros(us: Column | str) -> Column:
 
 def floor_div(a: Column, b: int) -> Column:
     """Integer division rounding toward minus infinity (b > 0), as a long."""
-    return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("long")
+    return F.call_function("div", a - F.pmod(a, F.lit(b)), F.lit(b)).cast("long")
 
 
 def bucket_of(ts: Column | str, width: dt.timedelta) -> Column:

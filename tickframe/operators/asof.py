@@ -17,8 +17,9 @@ Plan, chosen to hold at scale:
    carries the latest right instant forward. Bucketing by time splits a hot
    key over many tasks instead of one.
 3. Instants whose own bucket holds no earlier right instant take the last
-   right instant of any earlier bucket from a small per-(key, bucket) table
-   (its size grows with key count times time span, not with rows).
+   right instant of the nearest earlier bucket within reach of the
+   tolerance, from a small per-(key, bucket) table (its size grows with key
+   count times time span, not with rows).
 4. The tolerance is applied last; per-row callers join the matched instants
    back on (key, time), which adaptive execution splits if one instant is hot.
 
@@ -41,11 +42,13 @@ HOUR = dt.timedelta(hours=1)
 def latest_right_instants(right: DataFrame, key: str, time: str, values: Sequence[str]) -> DataFrame:
     """One row per (key, time) of ``right``: ``key, _rt, _rv`` where ``_rv``
     is the largest struct of ``values`` (NULL key or time rows dropped)."""
-    return (
-        right.where(F.col(key).isNotNull() & F.col(time).isNotNull())
-        .groupBy(F.col(key).alias(key), F.col(time).alias("_rt"))
-        .agg(F.max(F.struct(*[F.col(v) for v in values])).alias("_rv"))
-    )
+    valid = right.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+    grouped = valid.groupBy(F.col(key).alias(key), F.col(time).alias("_rt"))
+    if len(values) == 1:
+        # A plain max stays in the hash aggregate; the struct is built after.
+        v = values[0]
+        return grouped.agg(F.max(v).alias(v)).select(key, "_rt", F.struct(v).alias("_rv"))
+    return grouped.agg(F.max(F.struct(*[F.col(v) for v in values])).alias("_rv"))
 
 
 def match_instants(
@@ -58,8 +61,8 @@ def match_instants(
 ) -> DataFrame:
     """Attach ``_m = struct(_rt, _rv)`` (or NULL) to each left instant.
 
-    ``instants`` must have non-NULL ``key`` and ``time``; other columns ride
-    along. ``right_latest`` comes from :func:`latest_right_instants`: one row
+    ``instants`` should be distinct on (key, time); other columns ride
+    along, and instants with a NULL key or time simply get no match. ``right_latest`` comes from :func:`latest_right_instants`: one row
     per (key, ``_rt``); all its other columns travel inside ``_m``.
     """
     carried = ["_rt"] + [c for c in right_latest.columns if c not in (key, "_rt")]
@@ -88,25 +91,20 @@ def match_instants(
     )
     in_bucket = both.withColumn("_m", F.last("_m", ignorenulls=True).over(running)).where(F.col("_kind") == 1)
 
-    # Latest right instant of each earlier bucket, for instants whose own
-    # bucket has none before them.
-    right_buckets = right_latest.groupBy(F.col(key), bucket_of("_rt", bucket).alias("_b")).agg(
+    # Latest right instant of the nearest earlier bucket that can still be
+    # within tolerance, for instants whose own bucket has none before them.
+    reach = max(1, -(-micros(tolerance) // micros(bucket)))
+    right_buckets = right_latest.groupBy(F.col(key), bucket_of("_rt", bucket).alias("_sb")).agg(
         F.max(F.struct(*carried)).alias("_last")
     )
-    left_buckets = instants.select(F.col(key), bucket_of(time, bucket).alias("_b")).distinct()
-    carry_rows = left_buckets.select(key, "_b", F.lit(1).alias("_is_left"), F.lit(None).cast(match_type).alias("_last")).unionByName(
-        right_buckets.select(key, "_b", F.lit(0).alias("_is_left"), "_last")
-    )
-    # Left rows order before the right row of their own bucket, so the frame
-    # ending one row back holds strictly earlier buckets only.
-    earlier = Window.partitionBy(key).orderBy(F.col("_b"), F.col("_is_left").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    carry = (
-        carry_rows.withColumn("_carry", F.last("_last", ignorenulls=True).over(earlier))
-        .where(F.col("_is_left") == 1)
-        .select(key, "_b", "_carry")
-    )
+    if reach == 1:
+        carry = right_buckets.select(key, (F.col("_sb") + 1).alias("_b"), F.col("_last").alias("_carry"))
+    else:
+        carry = (
+            right_buckets.select(key, F.explode(F.sequence(F.col("_sb") + 1, F.col("_sb") + reach)).alias("_b"), "_last")
+            .groupBy(key, "_b")
+            .agg(F.max("_last").alias("_carry"))
+        )
     merged = in_bucket.join(carry, [key, "_b"], "left").withColumn("_m", F.coalesce("_m", "_carry"))
     within = F.col("_m._rt") > shift(F.col("_t"), -tolerance)
     return merged.select(

@@ -1,31 +1,18 @@
-"""Equi-lookup of a small dimension, broadcast only behind a size check."""
+"""Equi-lookup of a small dimension table.
+
+No broadcast is forced. Spark broadcasts the table when its estimated size
+is under ``spark.sql.autoBroadcastJoinThreshold`` and adaptive execution
+re-checks with the measured size at run time; a table beyond the limit is
+joined by shuffle instead, so a rules file that grows never exhausts memory.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Broadcast a lookup side only up to this many rows; beyond it the join is
-# planned normally (shuffle join, or a broadcast chosen by adaptive execution
-# from measured sizes).
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def small_enough(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most
-    ``max_rows + 1`` of them)."""
-    return df.limit(max_rows + 1).count() <= max_rows
 
 
-def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    how: str = "left",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """``rows`` joined to ``table`` on ``key`` (exact equality; NULL keys
     never match). Repeated table rows multiply matching rows, and rows
     without a match survive with NULLs in a left join."""
-    side = F.broadcast(table) if small_enough(table, max_broadcast_rows) else table
-    return rows.join(side, key, how)
+    return rows.join(table, key, how)

@@ -45,8 +45,8 @@ def spot_instants(spots: DataFrame) -> DataFrame:
 def match_spots(
     instants: DataFrame, spots: DataFrame, tolerance: dt.timedelta = HOUR, bucket: dt.timedelta = HOUR
 ) -> DataFrame:
-    """Distinct, non-NULL (pair, time) ``instants`` (other columns ride
-    along) with ``spot_timestamp`` and ``spot_mid_rate`` of their match."""
+    """Distinct (pair, time) ``instants`` (other columns ride along; NULL
+    pairs or times get no match) with ``spot_timestamp`` and ``spot_mid_rate`` of their match."""
     matched = match_instants(instants, spot_instants(spots), KEY, TIME, tolerance, bucket)
     extra = [c for c in instants.columns if c not in (KEY, TIME)]
     return matched.select(
@@ -71,13 +71,11 @@ def adjust_prices(
 ) -> DataFrame:
     """Conversion with prices collapsed per pair and instant (lowest
     non-NULL price kept, NULLs grouped together)."""
+    # Collapsed instants with a NULL pair or time are few (one per pair, or
+    # per instant) and simply find no spot, so they share the one pass.
     collapsed = collapse_prices(prices).drop("n_rows")
-    matched = match_spots(collapsed.where(_valid(collapsed)), spots, tolerance, bucket)
-    unmatched = collapsed.where(~_valid(collapsed)).select(
-        KEY, TIME, "price", F.lit(None).cast("timestamp_ntz").alias("spot_timestamp"), F.lit(None).cast("double").alias("spot_mid_rate")
-    )
-    rows = matched.unionByName(unmatched)
-    return convert(rows, rules, [KEY, TIME, "price"], decimals)
+    matched = match_spots(collapsed, spots, tolerance, bucket)
+    return convert(matched, rules, [KEY, TIME, "price"], decimals)
 
 
 def match_spots_per_row(
@@ -127,9 +125,11 @@ def spots_as_received(
     instant had arrived, both agree. Only the remaining triples are resolved
     exactly against their candidate spots, filtered by arrival.
     """
-    right = latest_right_instants(spots, KEY, TIME, ["spot_mid_rate"]).join(
-        spots.where(_valid(spots)).groupBy(F.col(KEY), F.col(TIME).alias("_rt")).agg(F.max(arrival).alias("_ra")),
-        [KEY, "_rt"],
+    right = (
+        spots.where(_valid(spots))
+        .groupBy(F.col(KEY), F.col(TIME).alias("_rt"))
+        .agg(F.max("spot_mid_rate").alias("spot_mid_rate"), F.max(arrival).alias("_ra"))
+        .select(KEY, "_rt", F.struct("spot_mid_rate").alias("_rv"), "_ra")
     )
     triples = prices.where(_valid(prices)).select(KEY, TIME, arrival).distinct()
     m = match_instants(triples, right, KEY, TIME, tolerance, bucket)
@@ -237,11 +237,8 @@ def tolerance_sweep(
     """
     widest = dt.timedelta(minutes=max(tolerances_minutes))
     collapsed = collapse_prices(prices).drop("n_rows")
-    matched = match_spots(collapsed.where(_valid(collapsed)), spots, widest, bucket)
-    unmatched = collapsed.where(~_valid(collapsed)).select(
-        KEY, TIME, "price", F.lit(None).cast("timestamp_ntz").alias("spot_timestamp"), F.lit(None).cast("double").alias("spot_mid_rate")
-    )
-    ruled = lookup_join(matched.unionByName(unmatched), rules.select(*RULE_COLUMNS), KEY, "left")
+    matched = match_spots(collapsed, spots, widest, bucket)
+    ruled = lookup_join(matched, rules.select(*RULE_COLUMNS), KEY, "left")
     swept = ruled.withColumn("tolerance_minutes", F.explode(F.array(*[F.lit(int(t)) for t in tolerances_minutes])))
     age_ok = micros_between("spot_timestamp", TIME) < F.col("tolerance_minutes").cast("long") * F.lit(60_000_000)
     has_spot = F.coalesce(age_ok & F.col("spot_mid_rate").isNotNull(), F.lit(False))
@@ -288,11 +285,9 @@ def spot_age_minutes(prices: DataFrame, spots: DataFrame, tolerance: dt.timedelt
     (age NULL for rows without a match). Matching runs on distinct
     instants weighted by their row counts, so no per-row join is needed."""
     counted = prices.groupBy(KEY, TIME).agg(F.count(F.lit(1)).alias("_n"))
-    matched = match_spots(counted.where(_valid(counted)), spots, tolerance, bucket)
-    age = F.floor(micros_between("spot_timestamp", TIME) / F.lit(60_000_000)).cast("int")
-    ok = matched.select(KEY, age.alias("age_minute"), "_n")
-    bad = counted.where(~_valid(counted)).select(KEY, F.lit(None).cast("int").alias("age_minute"), "_n")
-    return ok.unionByName(bad).groupBy(KEY, "age_minute").agg(F.sum("_n").cast("long").alias("n_prices"))
+    matched = match_spots(counted, spots, tolerance, bucket)
+    age = floor_div(micros_between("spot_timestamp", TIME), 60_000_000).cast("int")
+    return matched.groupBy(KEY, age.alias("age_minute")).agg(F.sum("_n").cast("long").alias("n_prices"))
 
 
 def spot_age_quantiles(matched_rows: DataFrame, accuracy: int = 10_000) -> DataFrame:

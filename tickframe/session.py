@@ -13,6 +13,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Nanosecond Parquet timestamps load as longs instead of failing; the
     # readers in tickframe.sources convert them to microsecond timestamps.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
