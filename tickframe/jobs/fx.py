@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from tickframe.operators.lookup import lookup_join
@@ -185,3 +186,55 @@ def spot_feed_scan(spark: SparkSession, folder: str) -> DataFrame:
     return read_spots(spark, _path(folder, "fx_spots"))
 
 
+
+
+def fx_adjust_daily_backfill(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the conversion result with one folder per price date (NULL
+    times in a folder of their own) in one pass; :func:`rebuild_fx_day`
+    rebuilds a single date. Returns all folders read back."""
+    from tickframe.jobs.rolling import read_daily
+
+    output = output or new_work_dir(spark, "fx_daily")
+    adjusted = fx_adjust_prices(spark, folder)
+    adjusted.withColumn("price_date", F.to_date("timestamp")).write.mode("overwrite").partitionBy("price_date").parquet(output)
+    return read_daily(spark, output, "price_date", fx.OUTPUT)
+
+
+def rebuild_fx_day(spark: SparkSession, folder: str, output: str, day: dt.date | None) -> None:
+    """Recompute one price date (``None``: the NULL-time rows) and replace
+    only that date's folder. Spots from the hour before midnight count."""
+    from tickframe.functions.timecols import ntz_lit
+
+    prices = read_prices(spark, _path(folder, "fx_prices"))
+    spots = read_spots(spark, _path(folder, "fx_spots"))
+    rules = load_table(spark, folder, "ccy_rules")
+    if day is None:
+        prices = prices.where(F.col("timestamp").isNull())
+        spots = spots.limit(0)
+    else:
+        lo = dt.datetime.combine(day, dt.time())
+        hi = lo + dt.timedelta(days=1)
+        prices = prices.where((F.col("timestamp") >= ntz_lit(lo)) & (F.col("timestamp") < ntz_lit(hi)))
+        spots = spots.where((F.col("timestamp") > ntz_lit(lo - HOUR)) & (F.col("timestamp") < ntz_lit(hi)))
+    (
+        fx.adjust_prices(prices, spots, rules)
+        .withColumn("price_date", F.to_date("timestamp"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("price_date")
+        .parquet(output)
+    )
+
+
+def fx_adjust_upsert(
+    spark: SparkSession, folder: str, output: str | None = None, every: dt.timedelta = dt.timedelta(days=14)
+) -> DataFrame:
+    """Merge arrival batches (``every``-wide slices of ``received_at``) into
+    a table keyed by pair and price time, resuming after the last committed
+    batch when ``output`` already holds some. Returns the final table."""
+    from tickframe.plans.incremental import upsert_by_arrival
+
+    output = output or new_work_dir(spark, "fx_upsert")
+    prices, spots, rules = _inputs(spark, folder)
+    table = upsert_by_arrival(spark, prices, spots, rules, output, every)
+    return table.select(*fx.OUTPUT)

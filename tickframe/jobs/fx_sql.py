@@ -242,3 +242,7 @@ FROM w
 
 PRICE_FEED_SQL = 'SELECT ccy_pair, "timestamp", price FROM fx_prices'
 SPOT_FEED_SQL = 'SELECT ccy_pair, "timestamp", spot_mid_rate FROM fx_spots'
+
+DAILY_ADJUSTED_PRICES_SQL = f"""
+SELECT CAST("timestamp" AS DATE) AS price_date, * FROM ({ADJUSTED_PRICES_SQL})
+"""

@@ -90,3 +90,7 @@ SNAPSHOTS_RANGE_SQL = """
 SELECT snap_time, security_id, bid, mid, ask FROM quote_snapshots
 WHERE snap_time BETWEEN TIMESTAMP '2021-10-25 00:00:00' AND TIMESTAMP '2021-11-02 23:00:00'
 """
+
+DAILY_ROLLING_SQL = f"""
+SELECT CAST(snap_time AS DATE) AS snap_date, * FROM ({ROLLING_FULL_HISTORY_SQL})
+"""

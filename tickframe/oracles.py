@@ -26,6 +26,9 @@ def oracle_queries() -> dict[str, str]:
         "converted_price_end_of_day": fx_sql.END_OF_DAY_MARKS_SQL,
         "converted_price_hourly_volatility": fx_sql.CONVERTED_HOURLY_VOLATILITY_SQL,
         "csv_sink_roundtrip": fx_sql.ADJUSTED_PRICES_SQL,
+        "fx_adjust_upsert": fx_sql.ADJUSTED_PRICES_SQL,
+        "fx_adjust_daily_backfill": fx_sql.DAILY_ADJUSTED_PRICES_SQL,
+        "rolling_stdev_daily_backfill": rolling_sql.DAILY_ROLLING_SQL,
         "price_feed_scan": fx_sql.PRICE_FEED_SQL,
         "spot_feed_scan": fx_sql.SPOT_FEED_SQL,
         "rolling_stdev_report": rolling_sql.ROLLING_REPORT_SQL,
