@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickframe.functions.timecols import shift
+from tickframe.functions.timecols import ntz_lit, shift
 from tickframe.operators.series import gated_rolling
 from tickframe.plans import snapshots as snapshot_plans
 from tickframe.plans.incremental import BatchStore
@@ -61,7 +61,13 @@ def start_rolling_stream(
         ).distinct()
 
         def recompute(keys: DataFrame) -> DataFrame:
+            lo, hi = keys.agg(F.min("snap_date"), F.max("snap_date")).first()
             rows = store.upto(batch_id).where(F.col("snap_time").isNotNull())
+            if lo is not None:
+                # Only the touched dates and the span before them are read.
+                first = dt.datetime.combine(lo, dt.time()) - span
+                last = dt.datetime.combine(hi, dt.time()) + dt.timedelta(days=1)
+                rows = rows.where((F.col("snap_time") >= ntz_lit(first)) & (F.col("snap_time") < ntz_lit(last)))
             placed = rows.withColumn(
                 "snap_date", F.explode(F.array_distinct(F.array(F.to_date("snap_time"), F.to_date(shift("snap_time", span)))))
             )
