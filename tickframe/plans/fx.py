@@ -312,42 +312,56 @@ def spot_window_summary(prices: DataFrame, spots: DataFrame, width: dt.timedelta
     """Per price row: count, min, max and mean rate of its pair's spots in
     ``(t - width, t]``.
 
-    Prices and spots share one time-ordered window with a RANGE frame, so
-    no price-spot pairs are materialised. Partitions are (pair, time
-    bucket); each bucket also holds the spots of the ``width`` before it.
+    No price-spot pairs are formed and no sliding frame is re-aggregated.
+    Work is partitioned by (pair, ``width`` bucket); each bucket holds its
+    own spots plus copies of the previous bucket's. The window of a price at
+    ``t`` is then the prefix of its own bucket up to ``t`` (an ascending
+    running frame) plus the suffix of the previous bucket after
+    ``t - width`` (a descending running frame); both frames grow from an
+    unbounded end, so Spark evaluates them incrementally. Results are
+    computed per distinct (pair, instant) and joined back to the rows.
     """
     w = micros(width)
-    p = prices.select(*prices.columns, F.lit(1).alias("_kind"), F.lit(None).cast("double").alias("_rate"))
+    instants = prices.where(_valid(prices)).select(KEY, TIME).distinct()
+    p = instants.select(KEY, TIME, to_micros(TIME).alias("_us"), F.lit(None).cast("double").alias("_rate"), F.lit(-1).alias("_part"))
+    p = p.withColumn("_b", floor_div(F.col("_us"), w))
     s = spots.where(_valid(spots)).select(
+        KEY, F.lit(None).cast("timestamp_ntz").alias(TIME), to_micros(TIME).alias("_us"), F.col("spot_mid_rate").alias("_rate")
+    )
+    # _part 1: a spot in its own bucket; 0: its copy in the next bucket.
+    s = s.withColumn("_own", floor_div(F.col("_us"), w)).select(
+        KEY, TIME, "_us", "_rate", F.explode(F.array(F.struct(F.col("_own").alias("b"), F.lit(1).alias("part")), F.struct((F.col("_own") + 1).alias("b"), F.lit(0).alias("part")))).alias("_x")
+    ).select(KEY, TIME, "_us", "_rate", F.col("_x.part").alias("_part"), F.col("_x.b").alias("_b"))
+    both = p.unionByName(s)
+    upto = Window.partitionBy(KEY, "_b").orderBy(F.col("_us").asc()).rangeBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy(KEY, "_b").orderBy(F.col("_us").desc()).rangeBetween(Window.unboundedPreceding, w - 1)
+    own = F.col("_part") == 1
+    prev = F.col("_part") == 0
+    rate = F.col("_rate")
+
+    def split(agg, cond_a, frame_a, cond_b, frame_b):
+        return agg(F.when(cond_a, rate)).over(frame_a), agg(F.when(cond_b, rate)).over(frame_b)
+
+    n_a = F.count(F.when(own, 1)).over(upto)
+    n_b = F.count(F.when(prev, 1)).over(after)
+    v_a, v_b = split(F.count, own, upto, prev, after)
+    s_a, s_b = split(F.sum, own, upto, prev, after)
+    lo_a, lo_b = split(F.min, own, upto, prev, after)
+    hi_a, hi_b = split(F.max, own, upto, prev, after)
+    stats = both.select(
         KEY,
         TIME,
-        *[F.lit(None).cast(prices.schema[c].dataType).alias(c) for c in prices.columns if c not in (KEY, TIME)],
-        F.lit(0).alias("_kind"),
-        F.col("spot_mid_rate").alias("_rate"),
-    )
-    both = p.unionByName(s).withColumn("_us", to_micros(TIME))
-    own = floor_div(F.col("_us"), w)
-    # Spots also go to the next bucket; prices only to their own.
-    both = both.withColumn(
-        "_b", F.explode(F.when(F.col("_kind") == 0, F.array(own, own + 1)).otherwise(F.array(own)))
-    )
-    frame = Window.partitionBy(KEY, "_b").orderBy("_us").rangeBetween(-(w - 1), 0)
-    is_spot = F.col("_kind") == 0
-    out = both.select(
-        *prices.columns,
-        "_kind",
-        "_b",
-        "_us",
-        F.count(F.when(is_spot, 1)).over(frame).alias("n_spots"),
-        F.min(F.when(is_spot, F.col("_rate"))).over(frame).alias("min_rate"),
-        F.max(F.when(is_spot, F.col("_rate"))).over(frame).alias("max_rate"),
-        F.avg(F.when(is_spot, F.col("_rate"))).over(frame).alias("mean_rate"),
-    )
-    valid = _valid(out)
-    return out.where((F.col("_kind") == 1)).select(
+        "_part",
+        (n_a + n_b).alias("n_spots"),
+        F.least(lo_a, lo_b).alias("min_rate"),
+        F.greatest(hi_a, hi_b).alias("max_rate"),
+        F.when(v_a + v_b > 0, (F.coalesce(s_a, F.lit(0.0)) + F.coalesce(s_b, F.lit(0.0))) / (v_a + v_b)).alias("mean_rate"),
+    ).where(F.col("_part") == -1).drop("_part")
+    out = prices.join(stats, [KEY, TIME], "left")
+    return out.select(
         *prices.columns,
-        F.when(valid, F.col("n_spots")).otherwise(F.lit(0)).cast("long").alias("n_spots"),
-        F.when(valid, F.col("min_rate")).alias("min_rate"),
-        F.when(valid, F.col("max_rate")).alias("max_rate"),
-        F.when(valid, F.col("mean_rate")).alias("mean_rate"),
+        F.coalesce("n_spots", F.lit(0)).cast("long").alias("n_spots"),
+        "min_rate",
+        "max_rate",
+        "mean_rate",
     )
