@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.pricing import NO_FACTOR, NO_SPOT, decision_columns
-from tickframe.functions.timecols import floor_div, micros, micros_between, to_micros
+from tickframe.functions.timecols import bucket_of, floor_div, micros, micros_between, shift, to_micros
 from tickframe.operators.asof import asof_join, latest_right_instants, match_instants
 from tickframe.operators.interval import interval_join
 from tickframe.operators.lookup import lookup_join
@@ -115,54 +116,106 @@ def spots_as_received(
     tolerance: dt.timedelta = HOUR,
     bucket: dt.timedelta = HOUR,
     arrival: str = "received_at",
+    max_rounds: int = 1000,
 ) -> DataFrame:
     """Per distinct (pair, time, arrival) of ``prices``: the full as-of
     match (``spot_timestamp``, ``spot_mid_rate``) and the match among spots
     that had arrived by the price's arrival (``seen_spot_timestamp``,
     ``seen_spot_mid_rate``).
 
-    The full match is computed first; when every spot row of the winning
-    instant had arrived, both agree. Only the remaining triples are resolved
-    exactly against their candidate spots, filtered by arrival.
+    Spot instants carry the earliest and latest arrival of their rows. The
+    as-of match is repeated on the prices still open, each time below the
+    instant it found:
+
+    * no instant within tolerance, or every row of the instant had arrived:
+      settled;
+    * some rows had arrived: settled at that instant, with the highest rate
+      among its arrived rows (an equi-join on the instant's rows);
+    * none had arrived: open again, searching strictly before that instant.
+
+    Every round is a sort-based as-of pass (no price-spot pairs), and most
+    prices settle in the first, which also gives the full match. Open rows
+    are checkpointed between rounds to keep the plan short.
     """
+    from tickframe.session import ensure_checkpoint_dir
+
+    valid_spots = spots.where(_valid(spots))
     right = (
-        spots.where(_valid(spots))
-        .groupBy(F.col(KEY), F.col(TIME).alias("_rt"))
-        .agg(F.max("spot_mid_rate").alias("spot_mid_rate"), F.max(arrival).alias("_ra"))
-        .select(KEY, "_rt", F.struct("spot_mid_rate").alias("_rv"), "_ra")
+        valid_spots.groupBy(F.col(KEY), F.col(TIME).alias("_rt"))
+        .agg(F.max("spot_mid_rate").alias("spot_mid_rate"), F.min(arrival).alias("_ra_min"), F.max(arrival).alias("_ra_max"))
+        .select(KEY, "_rt", F.struct("spot_mid_rate").alias("_rv"), "_ra_min", "_ra_max")
     )
+    # Distinct (rate, arrival) versions of each instant, for partly arrived instants.
+    versions = valid_spots.select(KEY, F.col(TIME).alias("_vt"), F.col("spot_mid_rate").alias("_vr"), F.col(arrival).alias("_va")).distinct()
     triples = prices.where(_valid(prices)).select(KEY, TIME, arrival).distinct()
-    m = match_instants(triples, right, KEY, TIME, tolerance, bucket)
-    settled = F.col("_m").isNull() | (F.col("_m._ra") <= F.col(arrival))
-    first = m.select(
-        KEY,
-        TIME,
-        arrival,
-        settled.alias("_settled"),
-        F.col("_m._rt").alias("spot_timestamp"),
-        F.col("_m._rv.spot_mid_rate").alias("spot_mid_rate"),
-    )
-    open_ = first.where(~F.col("_settled")).select(KEY, TIME, arrival)
-    cand = interval_join(
-        open_,
-        spots.select(KEY, F.col(TIME).alias("_st"), F.col("spot_mid_rate").alias("_sr"), F.col(arrival).alias("_sa")),
-        KEY,
-        TIME,
-        "_st",
-        tolerance,
-        ["_st", "_sr", "_sa"],
+    def round_(open_rows: DataFrame, candidates: DataFrame) -> DataFrame:
+        # ``_upper`` is the latest instant still allowed for the row.
+        m = match_instants(
+            open_rows.select(KEY, F.col("_upper").alias(TIME), F.col(TIME).alias("_price_t"), arrival, *[c for c in open_rows.columns if c.startswith("_full")]),
+            candidates,
+            KEY,
+            TIME,
+            tolerance,
+            bucket,
+        )
+        found = F.col("_m").isNotNull() & (F.col("_m._rt") > shift(F.col("_price_t"), -tolerance))
+        state = (
+            F.when(~found, F.lit("none"))
+            .when(F.col("_m._ra_max") <= F.col(arrival), F.lit("all"))
+            .when(F.col("_m._ra_min") <= F.col(arrival), F.lit("some"))
+            .otherwise(F.lit("later"))
+        )
+        return m.select(
+            KEY, F.col("_price_t").alias(TIME), arrival, F.col(TIME).alias("_upper"), "_m", state.alias("_state"), *[c for c in open_rows.columns if c.startswith("_full")]
+        )
+
+    # The instants table serves every round; keep it rather than re-reading.
+    right = right.persist(StorageLevel.MEMORY_AND_DISK)
+    first = round_(triples.withColumn("_upper", F.col(TIME)), right)
+    first = first.withColumn("_full_t", F.when(F.col("_state") != "none", F.col("_m._rt"))).withColumn(
+        "_full_r", F.when(F.col("_state") != "none", F.col("_m._rv.spot_mid_rate"))
     )
-    best = (
-        cand.where(F.col("_sa") <= F.col(arrival))
+    ensure_checkpoint_dir(prices.sparkSession)
+    current = first.checkpoint()
+    settled = []
+    for _ in range(max_rounds):
+        settled.append(current.where(F.col("_state") != "later"))
+        again = current.where(F.col("_state") == "later")
+        if again.isEmpty():
+            break
+        nxt = again.select(KEY, TIME, arrival, shift(F.col("_m._rt"), -dt.timedelta(microseconds=1)).alias("_upper"), "_full_t", "_full_r")
+        # Later rounds only need the time buckets the open rows can reach.
+        reach = nxt.select(
+            KEY, F.explode(F.sequence(bucket_of(shift(F.col(TIME), -tolerance), bucket), bucket_of("_upper", bucket))).alias("_rb")
+        ).distinct()
+        near = right.join(reach, (right[KEY] == reach[KEY]) & (bucket_of(right["_rt"], bucket) == reach["_rb"]), "left_semi")
+        current = round_(nxt, near).checkpoint()
+    else:
+        right.unpersist()
+        raise RuntimeError("as-received matching did not settle")
+    right.unpersist()
+    done = settled[0]
+    for part in settled[1:]:
+        done = done.unionByName(part)
+    partial = done.where(F.col("_state") == "some").select(KEY, TIME, arrival, F.col("_m._rt").alias("_vt"))
+    partial_rates = (
+        partial.join(versions, [KEY, "_vt"])
+        .where(F.col("_va") <= F.col(arrival))
         .groupBy(KEY, TIME, arrival)
-        .agg(F.max(F.struct("_st", "_sr")).alias("_best"))
+        .agg(F.max("_vr").alias("_partial_rate"))
     )
-    resolved = (
-        first.join(best, [KEY, TIME, arrival], "left")
-        .withColumn("seen_spot_timestamp", F.when(F.col("_settled"), F.col("spot_timestamp")).otherwise(F.col("_best._st")))
-        .withColumn("seen_spot_mid_rate", F.when(F.col("_settled"), F.col("spot_mid_rate")).otherwise(F.col("_best._sr")))
+    resolved = done.join(partial_rates, [KEY, TIME, arrival], "left").select(
+        KEY,
+        TIME,
+        arrival,
+        F.col("_full_t").alias("spot_timestamp"),
+        F.col("_full_r").alias("spot_mid_rate"),
+        F.when(F.col("_state") != "none", F.col("_m._rt")).alias("seen_spot_timestamp"),
+        F.when(F.col("_state") == "all", F.col("_m._rv.spot_mid_rate"))
+        .when(F.col("_state") == "some", F.col("_partial_rate"))
+        .alias("seen_spot_mid_rate"),
     )
-    return resolved.select(KEY, TIME, arrival, "spot_timestamp", "spot_mid_rate", "seen_spot_timestamp", "seen_spot_mid_rate")
+    return resolved
 
 
 def adjust_prices_as_received(
