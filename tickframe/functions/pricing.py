@@ -65,11 +65,27 @@ def conversion_reason(flag: Column, factor: Column, spot: Column) -> Column:
 
 
 def decision_columns(price="price", flag="convert_price", factor="conversion_factor", spot="spot_mid_rate", decimals=2):
-    """``new_price, conversion_applied, insufficient_data, error_message``."""
+    """``new_price, conversion_applied, insufficient_data, error_message``.
+
+    Each condition is built once and shared by the four columns.
+    """
     p, fl, fa, sp = (F.col(c) if isinstance(c, str) else c for c in (price, flag, factor, spot))
+    wants = wants_conversion(fl)
+    has_factor = fa.isNotNull()
+    applied = wants & has_factor & sp.isNotNull()
+    insufficient = wants & (~has_factor | sp.isNull())
+    scale = float(10**decimals)
+    raw = F.try_divide(p, fa.cast("double")) + sp
+    new_price = F.when(~wants, p).when(applied, F.round(raw * F.lit(scale)) / F.lit(scale) + F.lit(0.0))
+    reason = (
+        F.when(applied, F.lit(""))
+        .when(insufficient & ~has_factor, F.lit(NO_FACTOR))
+        .when(insufficient, F.lit(NO_SPOT))
+        .otherwise(F.lit(""))
+    )
     return [
-        converted_price(p, fl, fa, sp, decimals).alias("new_price"),
-        conversion_applied(fl, fa, sp).alias("conversion_applied"),
-        insufficient_data(fl, fa, sp).alias("insufficient_data"),
-        conversion_reason(fl, fa, sp).alias("error_message"),
+        new_price.alias("new_price"),
+        applied.alias("conversion_applied"),
+        insufficient.alias("insufficient_data"),
+        reason.alias("error_message"),
     ]

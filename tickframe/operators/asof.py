@@ -62,8 +62,9 @@ def match_instants(
     """Attach ``_m = struct(_rt, _rv)`` (or NULL) to each left instant.
 
     ``instants`` should be distinct on (key, time); other columns ride
-    along, and instants with a NULL key or time simply get no match. ``right_latest`` comes from :func:`latest_right_instants`: one row
-    per (key, ``_rt``); all its other columns travel inside ``_m``.
+    along, and instants with a NULL key or time simply get no match.
+    ``right_latest`` comes from :func:`latest_right_instants`: one row per
+    (key, ``_rt``); all its other columns travel inside ``_m``.
     """
     carried = ["_rt"] + [c for c in right_latest.columns if c not in (key, "_rt")]
     match_type = right_latest.select(F.struct(*carried).alias("_m")).schema["_m"].dataType

@@ -33,7 +33,8 @@ def collapse_prices(prices: DataFrame) -> DataFrame:
     return prices.groupBy(KEY, TIME).agg(F.min("price").alias("price"), F.count(F.lit(1)).alias("n_rows"))
 
 
-def _valid(df: DataFrame) -> F.Column:
+def has_pair_and_time() -> F.Column:
+    """Rows that can take part in matching: pair and time both set."""
     return F.col(KEY).isNotNull() & F.col(TIME).isNotNull()
 
 
@@ -139,7 +140,7 @@ def spots_as_received(
     """
     from tickframe.session import ensure_checkpoint_dir
 
-    valid_spots = spots.where(_valid(spots))
+    valid_spots = spots.where(has_pair_and_time())
     right = (
         valid_spots.groupBy(F.col(KEY), F.col(TIME).alias("_rt"))
         .agg(F.max("spot_mid_rate").alias("spot_mid_rate"), F.min(arrival).alias("_ra_min"), F.max(arrival).alias("_ra_max"))
@@ -147,7 +148,7 @@ def spots_as_received(
     )
     # Distinct (rate, arrival) versions of each instant, for partly arrived instants.
     versions = valid_spots.select(KEY, F.col(TIME).alias("_vt"), F.col("spot_mid_rate").alias("_vr"), F.col(arrival).alias("_va")).distinct()
-    triples = prices.where(_valid(prices)).select(KEY, TIME, arrival).distinct()
+    triples = prices.where(has_pair_and_time()).select(KEY, TIME, arrival).distinct()
     def round_(open_rows: DataFrame, candidates: DataFrame) -> DataFrame:
         # ``_upper`` is the latest instant still allowed for the row.
         m = match_instants(
@@ -375,10 +376,10 @@ def spot_window_summary(prices: DataFrame, spots: DataFrame, width: dt.timedelta
     computed per distinct (pair, instant) and joined back to the rows.
     """
     w = micros(width)
-    instants = prices.where(_valid(prices)).select(KEY, TIME).distinct()
+    instants = prices.where(has_pair_and_time()).select(KEY, TIME).distinct()
     p = instants.select(KEY, TIME, to_micros(TIME).alias("_us"), F.lit(None).cast("double").alias("_rate"), F.lit(-1).alias("_part"))
     p = p.withColumn("_b", floor_div(F.col("_us"), w))
-    s = spots.where(_valid(spots)).select(
+    s = spots.where(has_pair_and_time()).select(
         KEY, F.lit(None).cast("timestamp_ntz").alias(TIME), to_micros(TIME).alias("_us"), F.col("spot_mid_rate").alias("_rate")
     )
     # _part 1: a spot in its own bucket; 0: its copy in the next bucket.
