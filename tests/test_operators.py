@@ -127,3 +127,22 @@ def test_carry_last_crosses_buckets(spark):
     for h in range(48):
         expect = 30.0 if h >= 30 else 5.0 if h >= 5 else 0.0
         assert got[T0 + dt.timedelta(hours=h)] == expect
+
+
+def test_gated_rolling_with_a_large_group_of_copies(spark):
+    from tickframe.operators import series
+
+    # Made-up series: 40 hourly rows, then 25 exact copies of one row.
+    rows = [(T0 + HOUR * h, "X", 1.0, float(h % 5), 1.0) for h in range(40)]
+    rows += [(T0 + HOUR * 40, "X", 1.0, 7.0, 1.0)] * 25 + [(T0 + HOUR * 41, "X", 1.0, 3.0, 1.0)]
+    df = spark.createDataFrame(rows, "t timestamp_ntz, k string, bid double, mid double, ask double")
+    exp = brute_series(rows, 5)
+    old = series.COPY_CHUNK
+    series.COPY_CHUNK = 3
+    try:
+        got = gated_rolling(df, "k", "t", ["mid"], 5, HOUR, tiebreak=["bid", "mid", "ask"], split_every=dt.timedelta(hours=6)).collect()
+    finally:
+        series.COPY_CHUNK = old
+    g = sorted(((r.k, r.t, r.is_contiguous, None if r.mid_stdev is None else round(r.mid_stdev, 9)) for r in got), key=key)
+    e = sorted(((s, t, ok, None if sd is None else round(sd, 9)) for s, t, _, ok, sd, _ in exp), key=key)
+    assert g == e

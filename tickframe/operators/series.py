@@ -46,6 +46,40 @@ def with_time_context(df: DataFrame, time: str, span: dt.timedelta, split_every:
     ).drop("_own")
 
 
+# Surplus copies are generated in chunks of this many rows, spread over
+# tasks, so a huge group of identical rows is never written by one task.
+COPY_CHUNK = 100_000
+
+
+def collapse_copies(df: DataFrame, keep: int) -> tuple[DataFrame, DataFrame]:
+    """Split exact repeats: ``(kept, surplus)``.
+
+    ``kept`` holds each distinct row up to ``keep`` times; ``surplus``
+    holds the distinct rows with ``_extra``, how many more copies there
+    were. Counting is a map-side combined aggregate, so a group of copies
+    is reduced before it is shuffled.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+    kept = counted.select(*df.columns, F.explode(F.sequence(F.lit(1), F.least(F.col("_c"), F.lit(keep)).cast("int"))).alias("_j")).drop("_j")
+    surplus = counted.where(F.col("_c") > keep).select(*df.columns, (F.col("_c") - keep).alias("_extra"))
+    return kept, surplus
+
+
+def expand_surplus(surplus: DataFrame, columns: list, chunk: int | None = None) -> DataFrame:
+    """``_extra`` copies of each surplus row with ``columns`` selected,
+    generated chunk by chunk after a round-robin spread of the chunks."""
+    chunk = chunk or COPY_CHUNK
+    chunks = surplus.select(
+        "*", F.explode(F.sequence(F.lit(0), ((F.col("_extra") - 1) / F.lit(chunk)).cast("long"))).alias("_chunk")
+    )
+    spread = chunks.repartition(max(1, surplus.sparkSession.sparkContext.defaultParallelism))
+    rows = spread.select(
+        "*",
+        F.explode(F.sequence(F.lit(1), F.least(F.lit(chunk), F.col("_extra") - F.col("_chunk") * chunk).cast("int"))).alias("_i"),
+    )
+    return rows.select(*columns)
+
+
 def gated_rolling(
     df: DataFrame,
     key: str,
@@ -65,21 +99,41 @@ def gated_rolling(
     ``(window - 1) * step`` earlier, to the microsecond (only the two ends
     count). Then each statistic is the sample standard deviation of the
     non-NULL values of those ``window`` rows (NULL below two values);
-    otherwise NULL. Rows with a NULL time must be removed first.
+    otherwise NULL. Rows with a NULL time must be removed first; ``df``'s
+    columns must all be part of the key, time, values or tie-break, so that
+    identical rows are interchangeable.
+
+    Exact repeats beyond ``window - 1`` copies are never contiguous (the row
+    ``window - 1`` back is a copy at the same instant) and later rows only
+    see the last ``window - 1`` copies, so only that many enter the window;
+    the rest are emitted directly as non-contiguous rows.
     """
     if window < 1:
         raise ValueError(f"window must be at least 1, got {window}")
-    span = step * (window - 1)
     names = names or {v: f"{v}_stdev" for v in values}
-    ctx = with_time_context(df, time, span, split_every)
+    out_cols = [c for c in df.columns] + ([flag] if flag else []) + [names[v] for v in values]
+    if window == 1:
+        # A one-row window spans zero steps: always contiguous, never a value.
+        return df.select(
+            *df.columns,
+            *([F.lit(True).alias(flag)] if flag else []),
+            *[F.lit(None).cast("double").alias(names[v]) for v in values],
+        )
+    span = step * (window - 1)
+    kept, surplus = collapse_copies(df, window - 1)
+    ctx = with_time_context(kept, time, span, split_every)
     order = Window.partitionBy(key, "_b").orderBy(*series_order(time, tiebreak))
     frame = order.rowsBetween(-(window - 1), 0)
     lag_time = F.lag(time, window - 1).over(order)
     contiguous = F.coalesce(micros_between(lag_time, F.col(time)) == F.lit(micros(span)), F.lit(False))
     stats = [F.when(F.col("_gate"), F.stddev_samp(v).over(frame)).alias(names[v]) for v in values]
     out = ctx.withColumn("_gate", contiguous).select(*df.columns, "_ctx", "_gate", *stats).where(~F.col("_ctx"))
-    cols = [c for c in df.columns] + ([F.col("_gate").alias(flag)] if flag else []) + [names[v] for v in values]
-    return out.select(*cols)
+    windowed = out.select(*df.columns, *([F.col("_gate").alias(flag)] if flag else []), *[names[v] for v in values])
+    extra = expand_surplus(
+        surplus,
+        [*df.columns, *([F.lit(False).alias(flag)] if flag else []), *[F.lit(None).cast("double").alias(names[v]) for v in values]],
+    )
+    return windowed.unionByName(extra).select(*out_cols)
 
 
 def bucket_offsets(df: DataFrame, key: str, time: str, split_every: dt.timedelta) -> DataFrame:
