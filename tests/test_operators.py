@@ -146,3 +146,15 @@ def test_gated_rolling_with_a_large_group_of_copies(spark):
     g = sorted(((r.k, r.t, r.is_contiguous, None if r.mid_stdev is None else round(r.mid_stdev, 9)) for r in got), key=key)
     e = sorted(((s, t, ok, None if sd is None else round(sd, 9)) for s, t, _, ok, sd, _ in exp), key=key)
     assert g == e
+
+
+def test_latest_per_group_keeps_the_newest_row_of_each_group(spark):
+    from pyspark.sql import functions as F
+
+    from tickframe.operators.grouping import latest_per_group
+
+    # Made-up candidate spots of two instants, one with a NULL key.
+    rows = [("A", 1, 10.0), ("A", 3, 11.0), ("A", 2, 12.0), (None, 5, 1.0), (None, 4, 2.0)]
+    df = spark.createDataFrame(rows, "k string, t int, r double")
+    got = sorted((tuple(r) for r in latest_per_group(df, ["k"], [F.col("t").desc()]).collect()), key=str)
+    assert got == sorted([("A", 3, 11.0), (None, 5, 1.0)], key=str)
