@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickframe.functions.timecols import hour_start
+from tickframe.functions.timecols import hour_start, to_micros
 from tickframe.sources.keyed_table import KeyedBatchTable
 from tickframe.streaming.feeds import run
 
@@ -31,12 +31,14 @@ def start_bars_stream(
     lateness while state stays bounded. Each micro-batch's updated bars
     replace the stored ones by key. Read them with :func:`current_bars`.
     """
+    # The wall-clock hour as an instant with no zone applied (microseconds
+    # since the epoch), so hours group the same under any session zone.
     rows = spots.where(
         F.col("ccy_pair").isNotNull() & F.col("timestamp").isNotNull() & F.col("spot_mid_rate").isNotNull()
-    ).withColumn("_event", F.col("timestamp").cast("timestamp"))
+    ).withColumn("_hour", F.timestamp_micros(to_micros(hour_start("timestamp"))))
     bars = (
-        rows.withWatermark("_event", f"{int(max_delay.total_seconds())} seconds")
-        .groupBy("ccy_pair", F.window("_event", "1 hour"))
+        rows.withWatermark("_hour", f"{int(max_delay.total_seconds())} seconds")
+        .groupBy("ccy_pair", "_hour")
         .agg(
             F.min(hour_start("timestamp")).alias("hour_start"),
             F.min(F.struct("timestamp", "spot_mid_rate")).alias("_o"),
