@@ -10,7 +10,7 @@ import pytest
 
 from tickframe.operators.asof import asof_join
 from tickframe.operators.interval import interval_join
-from tickframe.operators.series import carry_last, gated_rolling, with_positions, with_row_context
+from tickframe.operators.series import carry_last, gated_rolling
 
 T0 = dt.datetime(2021, 11, 1)
 HOUR = dt.timedelta(hours=1)
@@ -102,22 +102,53 @@ def test_gated_rolling_split_equals_one_window(spark, window, split):
     assert g == e
 
 
+def with_copy_groups(rows, seed):
+    """Add made-up groups of exact repeats of some rows, one of them large."""
+    rnd = random.Random(seed)
+    out = list(rows)
+    for r in rnd.sample(rows, 5):
+        out += [r] * rnd.randrange(1, 6)
+    out += [rows[len(rows) // 2]] * 57
+    return out
+
+
+def brute_positions(rows, back, window):
+    """Per row (any order within ties): position, lag time, n in frame and
+    the sample stdev of mid over the frame."""
+    out = []
+    for sec in {r[1] for r in rows}:
+        s = sorted((r for r in rows if r[1] == sec and r[0] is not None), key=lambda r: (r[0], r[2] is not None, r[2] or 0, r[3]))
+        for i, r in enumerate(s):
+            lag = s[i - back][0] if i >= back else None
+            frame = [x[3] for x in s[max(0, i - window + 1) : i + 1] if x[3] is not None]
+            sd = statistics.stdev(frame) if len(frame) >= 2 else None
+            out.append((sec, r[0], i + 1, lag, min(i + 1, window), sd))
+    return out
+
+
 @pytest.mark.parametrize("back,split", [(19, dt.timedelta(hours=3)), (2, dt.timedelta(hours=1)), (5, dt.timedelta(days=40))])
-def test_positions_and_row_context(spark, back, split):
-    rows = series_rows(back + 11)
-    df = spark.createDataFrame(rows, "t timestamp_ntz, k string, bid double, mid double, ask double")
-    exp = {(s, t, p) for s, t, p, *_ in brute_series(rows, back + 1)}
-    got = with_positions(df, "k", "t", ["bid", "mid", "ask"], split).collect()
-    assert sorted(((r.k, r.t, r.position) for r in got), key=key) == sorted(exp, key=key)
-    ctx = with_row_context(df, "k", "t", back, ["bid", "mid", "ask"], split).collect()
-    by_bucket = {}
-    for r in ctx:
-        by_bucket.setdefault((r.k, r._b), []).append(r.position)
-    for (k, b), positions in by_bucket.items():
-        own = [r.position for r in ctx if r.k == k and r._b == b and not r._ctx]
-        if own:
-            first = min(own)
-            assert set(range(max(1, first - back), first)) <= set(positions)
+def test_positions_lags_and_ungated_frames(spark, back, split):
+    from tickframe.operators import series
+    from tickframe.plans.rolling import rolling_stdev_ungated, series_position
+
+    rows = with_copy_groups(series_rows(back + 11), back)
+    snaps = spark.createDataFrame(
+        [(t, k, b, m, a) for t, k, b, m, a in rows], "snap_time timestamp_ntz, security_id string, bid double, mid double, ask double"
+    )
+    exp = brute_positions(rows, back, back + 1)
+    old = series.COPY_CHUNK
+    series.COPY_CHUNK = 4
+    try:
+        pos = series_position(snaps, back=back, split_every=split).collect()
+        ung = rolling_stdev_ungated(snaps, window=back + 1, split_every=split).collect()
+    finally:
+        series.COPY_CHUNK = old
+    assert sorted(((r.security_id, r.snap_time, r.position, r.lag_snap_time) for r in pos), key=key) == sorted(
+        ((s, t, p, lag) for s, t, p, lag, _, _ in exp), key=key
+    )
+    got = sorted(((r.security_id, r.snap_time, r.n_in_frame, None if r.mid_stdev is None else round(r.mid_stdev, 9)) for r in ung), key=key)
+    want = sorted(((s, t, n, None if sd is None else round(sd, 9)) for s, t, _, _, n, sd in exp), key=key)
+    assert got == want
 
 
 def test_carry_last_crosses_buckets(spark):

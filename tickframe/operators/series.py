@@ -136,31 +136,71 @@ def gated_rolling(
     return windowed.unionByName(extra).select(*out_cols)
 
 
-def bucket_offsets(df: DataFrame, key: str, time: str, split_every: dt.timedelta) -> DataFrame:
+def bucket_offsets(df: DataFrame, key: str, time: str, split_every: dt.timedelta, weight: str | None = None) -> DataFrame:
     """Per (key, bucket): ``_start`` (global 1-based position of its first
-    row) and ``_cnt``. Small: one row per key and bucket."""
-    counts = df.groupBy(F.col(key), bucket_of(time, split_every).alias("_b")).agg(F.count(F.lit(1)).alias("_cnt"))
+    row) and ``_cnt`` (rows, or the sum of ``weight``). Small: one row per
+    key and bucket."""
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = df.groupBy(F.col(key), bucket_of(time, split_every).alias("_b")).agg(n.cast("long").alias("_cnt"))
     before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     return counts.withColumn("_start", F.coalesce(F.sum("_cnt").over(before), F.lit(0)) + 1)
 
 
+def _join_offsets(df: DataFrame, offsets: DataFrame, key: str, time: str, split_every: dt.timedelta) -> DataFrame:
+    o = offsets.select(F.col(key).alias("_ok"), F.col("_b").alias("_ob"), "_start", "_cnt")
+    d = df.withColumn("_b", bucket_of(time, split_every))
+    return d.join(o, d[key].eqNullSafe(o["_ok"]) & (d["_b"] == o["_ob"]), "inner").drop("_ok", "_ob")
+
+
 def with_positions(
     df: DataFrame, key: str, time: str, tiebreak: Sequence[str] = (), split_every: dt.timedelta = WEEK
 ) -> DataFrame:
     """Add ``_b`` and ``position`` (1-based, in series order) to every row."""
-    return _positions(df, key, time, tiebreak, split_every).drop("_start", "_cnt")
-
-
-def _positions(df, key, time, tiebreak, split_every):
     located = _join_offsets(df, bucket_offsets(df, key, time, split_every), key, time, split_every)
     local = Window.partitionBy(key, "_b").orderBy(*series_order(time, tiebreak))
-    return located.withColumn("position", (F.row_number().over(local) + F.col("_start") - 1).cast("long"))
+    return located.withColumn("position", (F.row_number().over(local) + F.col("_start") - 1).cast("long")).drop(
+        "_start", "_cnt"
+    )
 
 
-def _join_offsets(df: DataFrame, offsets: DataFrame, key: str, time: str, split_every: dt.timedelta) -> DataFrame:
-    o = offsets.select(F.col(key).alias("_ok"), F.col("_b").alias("_ob"), "_start", "_cnt")
-    d = df.withColumn("_b", bucket_of(time, split_every))
-    return d.join(o, d[key].eqNullSafe(o["_ok"]) & (d["_b"] == o["_ob"]), "inner").drop("_ok", "_ob")
+def positioned_copies(
+    df: DataFrame,
+    key: str,
+    time: str,
+    back: int,
+    tiebreak: Sequence[str] = (),
+    split_every: dt.timedelta = WEEK,
+) -> tuple[DataFrame, DataFrame]:
+    """Rows with exact global positions, exact repeats collapsed.
+
+    Returns ``(kept, surplus)``. Each distinct row with ``c`` copies keeps
+    its first ``back`` and last ``back`` copies in ``kept`` (all of them when
+    ``c <= 2 * back``), with ``position``, ``_b``, ``_start``, ``_cnt`` and
+    ``_deep`` (true for copies at least ``back`` into their group, whose
+    ``back`` rows of history are all copies of themselves). Any row's
+    ``back`` predecessors are kept rows. ``surplus`` has one row per distinct
+    row with more copies, with ``_f`` (position of its first copy) and
+    ``_extra`` (the copies left out, all deep).
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+    offsets = bucket_offsets(counted, key, time, split_every, weight="_c")
+    located = _join_offsets(counted, offsets, key, time, split_every)
+    before = Window.partitionBy(key, "_b").orderBy(*series_order(time, tiebreak)).rowsBetween(Window.unboundedPreceding, -1)
+    located = located.withColumn("_f", F.col("_start") + F.coalesce(F.sum("_c").over(before), F.lit(0)))
+    c = F.col("_c")
+    copies = F.when(c <= 2 * back, F.sequence(F.lit(0), (c - 1).cast("int"))).otherwise(
+        F.concat(F.sequence(F.lit(0), F.lit(back - 1)), F.sequence((c - back).cast("int"), (c - 1).cast("int")))
+    )
+    kept = located.select(*df.columns, "_b", "_start", "_cnt", "_f", F.explode(copies).alias("_j")).select(
+        *df.columns,
+        "_b",
+        "_start",
+        "_cnt",
+        (F.col("_f") + F.col("_j")).cast("long").alias("position"),
+        (F.col("_j") >= back).alias("_deep"),
+    )
+    surplus = located.where(c > 2 * back).select(*df.columns, "_f", (c - 2 * back).alias("_extra"))
+    return kept, surplus
 
 
 def with_row_context(
@@ -170,18 +210,17 @@ def with_row_context(
     back: int,
     tiebreak: Sequence[str] = (),
     split_every: dt.timedelta = WEEK,
-) -> DataFrame:
-    """Rows with ``position``, ``_b`` and ``_ctx``: every bucket also holds
-    copies of the ``back`` rows before its first row, so a window over
-    ``(key, _b)`` ordered by position sees ``back`` rows of history."""
-    positioned = _positions(df, key, time, tiebreak, split_every)
-    own = positioned.drop("_start", "_cnt").withColumn("_ctx", F.lit(False))
-    if back <= 0:
-        return own
+) -> tuple[DataFrame, DataFrame]:
+    """``(rows, surplus)`` from :func:`positioned_copies`, where every bucket
+    of ``rows`` also holds copies (``_ctx``) of the ``back`` positions before
+    its first row, so a window over ``(key, _b)`` ordered by position sees
+    ``back`` positions of history."""
+    kept, surplus = positioned_copies(df, key, time, back, tiebreak, split_every)
+    own = kept.withColumn("_ctx", F.lit(False))
     offsets = bucket_offsets(df, key, time, split_every)
-    # For each bucket, the earlier buckets holding any of the ``back`` rows
-    # before its first row: at most ``back`` of them, found on the small
-    # per-(key, bucket) table.
+    # For each bucket, the earlier buckets holding any of the ``back``
+    # positions before its first row: at most ``back`` of them, found on the
+    # small per-(key, bucket) table.
     previous = Window.partitionBy(key).orderBy("_b").rowsBetween(-back, -1)
     sources = (
         offsets.withColumn("_prev", F.collect_list(F.struct("_b", "_start", "_cnt")).over(previous))
@@ -189,14 +228,30 @@ def with_row_context(
         .where(F.col("_src._start") + F.col("_src._cnt") - 1 >= F.col("_tstart") - back)
         .select("_ok", "_tb", "_tstart", F.col("_src._b").alias("_sb"))
     )
-    tail = positioned.where(F.col("position") >= F.col("_start") + F.col("_cnt") - back)
+    tail = kept.where(F.col("position") >= F.col("_start") + F.col("_cnt") - back)
     copies = (
         tail.join(sources, tail[key].eqNullSafe(sources["_ok"]) & (tail["_b"] == sources["_sb"]), "inner")
         .where(F.col("position") >= F.col("_tstart") - back)
-        .select(*[tail[c] for c in df.columns], "position", F.col("_tb").alias("_b"))
+        .select(*[tail[c] for c in df.columns], "position", "_deep", F.col("_tb").alias("_b"))
         .withColumn("_ctx", F.lit(True))
     )
-    return own.unionByName(copies)
+    rows = own.drop("_start", "_cnt").unionByName(copies)
+    return rows, surplus
+
+
+def expand_positions(surplus: DataFrame, back: int, columns: list, chunk: int | None = None) -> DataFrame:
+    """The left-out copies of :func:`positioned_copies` with their
+    ``position``, generated in spread chunks, selecting ``columns``."""
+    chunk = chunk or COPY_CHUNK
+    chunks = surplus.select(
+        "*", F.explode(F.sequence(F.lit(0), ((F.col("_extra") - 1) / F.lit(chunk)).cast("long"))).alias("_chunk")
+    )
+    spread = chunks.repartition(max(1, surplus.sparkSession.sparkContext.defaultParallelism))
+    rows = spread.select(
+        "*",
+        F.explode(F.sequence(F.lit(1), F.least(F.lit(chunk), F.col("_extra") - F.col("_chunk") * chunk).cast("int"))).alias("_i"),
+    ).withColumn("position", (F.col("_f") + F.lit(back) + F.col("_chunk") * chunk + F.col("_i") - 1).cast("long"))
+    return rows.select(*columns)
 
 
 def carry_last(
