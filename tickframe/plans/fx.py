@@ -377,15 +377,21 @@ def spot_window_summary(prices: DataFrame, spots: DataFrame, width: dt.timedelta
     """
     w = micros(width)
     instants = prices.where(has_pair_and_time()).select(KEY, TIME).distinct()
-    p = instants.select(KEY, TIME, to_micros(TIME).alias("_us"), F.lit(None).cast("double").alias("_rate"), F.lit(-1).alias("_part"))
+    p = instants.select(
+        KEY, TIME, to_micros(TIME).alias("_us"), F.lit(None).cast("double").alias("_rate"), F.lit(0).cast("long").alias("_n"), F.lit(-1).alias("_part")
+    )
     p = p.withColumn("_b", floor_div(F.col("_us"), w))
-    s = spots.where(has_pair_and_time()).select(
-        KEY, F.lit(None).cast("timestamp_ntz").alias(TIME), to_micros(TIME).alias("_us"), F.col("spot_mid_rate").alias("_rate")
+    # Repeated spot rows collapse map-side into one row with a count.
+    s = (
+        spots.where(has_pair_and_time())
+        .groupBy(KEY, TIME, "spot_mid_rate")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select(KEY, F.lit(None).cast("timestamp_ntz").alias(TIME), to_micros(TIME).alias("_us"), F.col("spot_mid_rate").alias("_rate"), "_n")
     )
     # _part 1: a spot in its own bucket; 0: its copy in the next bucket.
     s = s.withColumn("_own", floor_div(F.col("_us"), w)).select(
-        KEY, TIME, "_us", "_rate", F.explode(F.array(F.struct(F.col("_own").alias("b"), F.lit(1).alias("part")), F.struct((F.col("_own") + 1).alias("b"), F.lit(0).alias("part")))).alias("_x")
-    ).select(KEY, TIME, "_us", "_rate", F.col("_x.part").alias("_part"), F.col("_x.b").alias("_b"))
+        KEY, TIME, "_us", "_rate", "_n", F.explode(F.array(F.struct(F.col("_own").alias("b"), F.lit(1).alias("part")), F.struct((F.col("_own") + 1).alias("b"), F.lit(0).alias("part")))).alias("_x")
+    ).select(KEY, TIME, "_us", "_rate", "_n", F.col("_x.part").alias("_part"), F.col("_x.b").alias("_b"))
     both = p.unionByName(s)
     upto = Window.partitionBy(KEY, "_b").orderBy(F.col("_us").asc()).rangeBetween(Window.unboundedPreceding, 0)
     after = Window.partitionBy(KEY, "_b").orderBy(F.col("_us").desc()).rangeBetween(Window.unboundedPreceding, w - 1)
@@ -393,23 +399,28 @@ def spot_window_summary(prices: DataFrame, spots: DataFrame, width: dt.timedelta
     prev = F.col("_part") == 0
     rate = F.col("_rate")
 
-    def split(agg, cond_a, frame_a, cond_b, frame_b):
-        return agg(F.when(cond_a, rate)).over(frame_a), agg(F.when(cond_b, rate)).over(frame_b)
+    n = F.col("_n")
+
+    def split(agg, value, cond_a, frame_a, cond_b, frame_b):
+        return agg(F.when(cond_a, value)).over(frame_a), agg(F.when(cond_b, value)).over(frame_b)
 
-    n_a = F.count(F.when(own, 1)).over(upto)
-    n_b = F.count(F.when(prev, 1)).over(after)
-    v_a, v_b = split(F.count, own, upto, prev, after)
-    s_a, s_b = split(F.sum, own, upto, prev, after)
-    lo_a, lo_b = split(F.min, own, upto, prev, after)
-    hi_a, hi_b = split(F.max, own, upto, prev, after)
+    # Counts and sums weigh each collapsed row by its number of copies.
+    n_a, n_b = split(F.sum, n, own, upto, prev, after)
+    v_a, v_b = split(F.sum, F.when(rate.isNotNull(), n), own, upto, prev, after)
+    s_a, s_b = split(F.sum, rate * n, own, upto, prev, after)
+    lo_a, lo_b = split(F.min, rate, own, upto, prev, after)
+    hi_a, hi_b = split(F.max, rate, own, upto, prev, after)
     stats = both.select(
         KEY,
         TIME,
         "_part",
-        (n_a + n_b).alias("n_spots"),
+        (F.coalesce(n_a, F.lit(0)) + F.coalesce(n_b, F.lit(0))).alias("n_spots"),
         F.least(lo_a, lo_b).alias("min_rate"),
         F.greatest(hi_a, hi_b).alias("max_rate"),
-        F.when(v_a + v_b > 0, (F.coalesce(s_a, F.lit(0.0)) + F.coalesce(s_b, F.lit(0.0))) / (v_a + v_b)).alias("mean_rate"),
+        F.when(
+            F.coalesce(v_a, F.lit(0)) + F.coalesce(v_b, F.lit(0)) > 0,
+            (F.coalesce(s_a, F.lit(0.0)) + F.coalesce(s_b, F.lit(0.0))) / (F.coalesce(v_a, F.lit(0)) + F.coalesce(v_b, F.lit(0))),
+        ).alias("mean_rate"),
     ).where(F.col("_part") == -1).drop("_part")
     out = prices.join(stats, [KEY, TIME], "left")
     return out.select(
