@@ -74,3 +74,23 @@ def test_quarantines_cover_every_row(spark, data_root, scratch):
     ).fetchone()
     assert clean.count() == distinct_good
     assert clean.count() + bad <= total and clean.distinct().count() == clean.count()
+
+
+def test_keyed_batch_table_merges_compacts_and_replays(spark, scratch):
+    from tickframe.sources.keyed_table import KeyedBatchTable
+
+    schema = "k string, v long"
+    table = KeyedBatchTable(spark, os.path.join(scratch, "t"), ["k"])
+    assert table.last_committed() == -1
+
+    def batch(n, keys, rows):
+        table.write(n, spark.createDataFrame([(k,) for k in keys], "k string"), spark.createDataFrame(rows, schema))
+
+    batch(0, ["a", "b", None], [("a", 1), ("a", 2), ("b", 1), (None, 7)])
+    batch(1, ["b"], [("b", 5)])
+    table.compact()
+    batch(2, ["a", "c"], [("c", 3)])  # key a now holds no rows
+    batch(2, ["a", "c"], [("c", 3)])  # replaying a batch changes nothing
+    got = sorted((tuple(r) for r in table.current().collect()), key=str)
+    assert got == sorted([("b", 5), (None, 7), ("c", 3)], key=str)
+    assert table.last_committed() == 2 and table.last_base() == 1

@@ -210,7 +210,8 @@ def rebuild_fx_day(spark: SparkSession, folder: str, output: str, day: dt.date |
     rules = load_table(spark, folder, "ccy_rules")
     if day is None:
         prices = prices.where(F.col("timestamp").isNull())
-        spots = spots.limit(0)
+        # NULL-time prices match no spot.
+        spots = spots.where(F.lit(False))
     else:
         lo = dt.datetime.combine(day, dt.time())
         hi = lo + dt.timedelta(days=1)
