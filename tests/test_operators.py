@@ -79,7 +79,7 @@ def series_rows(seed, n=400):
 
 
 def brute_series(rows, n):
-    """Whole-series reference: order by time, then bid, mid, ask NULLs first."""
+    """Brute-force whole-series version: order by time, then bid, mid, ask NULLs first."""
     out = []
     for sec in {r[1] for r in rows}:
         s = sorted((r for r in rows if r[1] == sec and r[0] is not None), key=lambda r: (r[0], r[2] is not None, r[2] or 0, r[3]))
