@@ -99,3 +99,19 @@ def test_bad_ticks_flag_sign_flips_zeros_and_decimals(spark):
 
     flagged = {(r.price, r.reason) for r in bad_ticks(df).collect()}
     assert flagged == {(-100.4, "sign flip"), (0.0, "zero price"), (100400.0, "misplaced decimal")}
+
+
+def test_bad_ticks_follow_a_level_shift(spark):
+    import datetime as dt
+
+    from tickframe.plans.prices import bad_ticks
+
+    # Made-up prices: a security trading near 100 on one day and near 130 on
+    # the next (a real move, not bad ticks), with one decimal slip on day two.
+    t0 = dt.datetime(2021, 11, 1)
+    rows = [(t0 + dt.timedelta(minutes=i), "SEC", 100.0 + (i % 5) * 0.2, "EURUSD", t0) for i in range(100)]
+    rows += [(t0 + dt.timedelta(days=1, minutes=i), "SEC", 130.0 + (i % 5) * 0.2, "EURUSD", t0) for i in range(100)]
+    rows += [(t0 + dt.timedelta(days=1), "SEC", 1.304, "EURUSD", t0)]
+    df = spark.createDataFrame(rows, "timestamp timestamp_ntz, security_id string, price double, ccy_pair string, received_at timestamp_ntz")
+    flagged = {(r.price, r.reason) for r in bad_ticks(df).collect()}
+    assert flagged == {(1.304, "misplaced decimal")}

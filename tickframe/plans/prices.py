@@ -84,33 +84,44 @@ def stratified_sample(prices: DataFrame, fraction: float = 0.01, seed: int = 7)
     return kept.unionByName(lowest).withColumn("sample_weight", F.lit(1.0 / fraction)).drop("_u")
 
 
-def bad_ticks(prices: DataFrame, z_limit: float = 8.0, accuracy: int = 10_000) -> DataFrame:
-    """Prices that are likely bad ticks, with the reason and the security's
-    learned level.
-
-    Each security's normal level is the approximate median of its positive
-    prices and its spread the approximate median absolute deviation of
-    log10 price around it (two map-side combined aggregations, then a join
-    on the per-security profile). A row is flagged as:
-
-    * 'zero price' or 'sign flip' (non-positive while the level is positive),
+def bad_ticks(prices: DataFrame, z_limit: float = 8.0, accuracy: int = 10_000, min_daily: int = 20) -> DataFrame:
+    """Prices that are likely bad ticks, with the reason and the level they
+    were judged against.
+
+    Each security's normal level is the approximate median of log10 of its
+    positive prices on that day when the day has at least ``min_daily`` of
+    them (levels drift), else over its whole history; its spread is the
+    approximate median absolute deviation of log10 price around its daily
+    level over the whole history. All are map-side combined aggregates
+    joined back on the security (and date). A row is flagged as:
+
+    * 'zero price' or 'sign flip' (a non-positive price),
     * 'misplaced decimal' when it sits two or more powers of ten away from
       the level, within a tenth of a power of ten of a whole power,
     * 'outlier' when its robust z-score on log10 price exceeds ``z_limit``.
     """
-    rows = prices.where(F.col("security_id").isNotNull() & F.col("price").isNotNull())
+    rows = prices.where(F.col("security_id").isNotNull() & F.col("price").isNotNull()).withColumn(
+        "_day", F.to_date(TIME)
+    )
     positive = rows.where(F.col("price") > 0).withColumn("_lg", F.log10("price"))
-    level = positive.groupBy("security_id").agg(F.percentile_approx("_lg", 0.5, accuracy).alias("_med"), F.count(F.lit(1)).alias("_n"))
+    overall = positive.groupBy("security_id").agg(F.percentile_approx("_lg", 0.5, accuracy).alias("_all"))
+    daily = positive.groupBy("security_id", "_day").agg(
+        F.percentile_approx("_lg", 0.5, accuracy).alias("_dmed"), F.count(F.lit(1)).alias("_dn")
+    )
+    levels = daily.join(overall, "security_id").select(
+        "security_id", "_day", F.when(F.col("_dn") >= min_daily, F.col("_dmed")).otherwise(F.col("_all")).alias("_med")
+    )
     spread = (
-        positive.join(level, "security_id")
+        positive.join(levels, ["security_id", "_day"])
         .groupBy("security_id")
         .agg(F.percentile_approx(F.abs(F.col("_lg") - F.col("_med")), 0.5, accuracy).alias("_mad"))
     )
-    profile = level.join(spread, "security_id")
-    scored = rows.join(profile, "security_id", "inner")
-    lg = F.log10(F.col("price"))
-    dist = lg - F.col("_med")
-    robust_z = F.abs(dist) / F.greatest(F.col("_mad") * F.lit(1.4826), F.lit(1e-6))
+    # Days without a positive price are judged against the whole history.
+    day_level = rows.select("security_id", "_day").distinct().join(overall, "security_id").join(levels, ["security_id", "_day"], "left")
+    day_level = day_level.select("security_id", "_day", F.coalesce("_med", "_all").alias("_med"))
+    scored = rows.join(day_level, ["security_id", "_day"]).join(spread, "security_id", "left")
+    dist = F.log10(F.col("price")) - F.col("_med")
+    robust_z = F.abs(dist) / F.greatest(F.coalesce(F.col("_mad"), F.lit(0.0)) * F.lit(1.4826), F.lit(1e-6))
     whole = F.abs(dist - F.round(dist)) < F.lit(0.1)
     reason = (
         F.when(F.col("price") == 0, "zero price")
