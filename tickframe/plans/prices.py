@@ -84,7 +84,9 @@ def stratified_sample(prices: DataFrame, fraction: float = 0.01, seed: int = 7)
     return kept.unionByName(lowest).withColumn("sample_weight", F.lit(1.0 / fraction)).drop("_u")
 
 
-def bad_ticks(prices: DataFrame, z_limit: float = 8.0, accuracy: int = 10_000, min_daily: int = 20) -> DataFrame:
+def bad_ticks(
+    prices: DataFrame, z_limit: float = 8.0, accuracy: int = 10_000, min_daily: int = 20, min_spread: float = 0.01
+) -> DataFrame:
     """Prices that are likely bad ticks, with the reason and the level they
     were judged against.
 
@@ -98,7 +100,9 @@ def bad_ticks(prices: DataFrame, z_limit: float = 8.0, accuracy: int = 10_000, m
     * 'zero price' or 'sign flip' (a non-positive price),
     * 'misplaced decimal' when it sits two or more powers of ten away from
       the level, within a tenth of a power of ten of a whole power,
-    * 'outlier' when its robust z-score on log10 price exceeds ``z_limit``.
+    * 'outlier' when its robust z-score on log10 price exceeds ``z_limit``;
+      the spread is floored at ``min_spread`` (log10), so a security whose
+      price barely moves is not flagged for ordinary small moves.
     """
     rows = prices.where(F.col("security_id").isNotNull() & F.col("price").isNotNull()).withColumn(
         "_day", F.to_date(TIME)
@@ -121,7 +125,7 @@ def bad_ticks(prices: DataFrame, z_limit: float = 8.0, accuracy: int = 10_000, m
     day_level = day_level.select("security_id", "_day", F.coalesce("_med", "_all").alias("_med"))
     scored = rows.join(day_level, ["security_id", "_day"]).join(spread, "security_id", "left")
     dist = F.log10(F.col("price")) - F.col("_med")
-    robust_z = F.abs(dist) / F.greatest(F.coalesce(F.col("_mad"), F.lit(0.0)) * F.lit(1.4826), F.lit(1e-6))
+    robust_z = F.abs(dist) / F.greatest(F.coalesce(F.col("_mad"), F.lit(0.0)) * F.lit(1.4826), F.lit(min_spread))
     whole = F.abs(dist - F.round(dist)) < F.lit(0.1)
     reason = (
         F.when(F.col("price") == 0, "zero price")
