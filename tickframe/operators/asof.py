@@ -61,6 +61,10 @@ def match_instants(
 ) -> DataFrame:
     """Attach ``_m = struct(_rt, _rv)`` (or NULL) to each left instant.
 
+    ``bucket`` sets how finely each key's timeline is split over tasks: a
+    (key, bucket) window partition holds that span's instants, so at very
+    large volumes choose minutes rather than hours.
+
     ``instants`` should be distinct on (key, time); other columns ride
     along, and instants with a NULL key or time simply get no match.
     ``right_latest`` comes from :func:`latest_right_instants`: one row per
@@ -101,10 +105,22 @@ def match_instants(
     if reach == 1:
         carry = right_buckets.select(key, (F.col("_sb") + 1).alias("_b"), F.col("_last").alias("_carry"))
     else:
+        # Buckets narrower than the tolerance: the latest earlier bucket with
+        # a right instant, found by one window over the per-(key, bucket)
+        # rows of both sides (left rows order before the right row of their
+        # own bucket, so the frame holds earlier buckets only). Stale carries
+        # fail the tolerance test below.
+        left_buckets = instants.select(F.col(key), bucket_of(time, bucket).alias("_b")).distinct()
+        rows = left_buckets.select(key, "_b", F.lit(1).alias("_is_left"), F.lit(None).cast(match_type).alias("_last")).unionByName(
+            right_buckets.select(key, F.col("_sb").alias("_b"), F.lit(0).alias("_is_left"), "_last")
+        )
+        earlier = Window.partitionBy(key).orderBy(F.col("_b"), F.col("_is_left").desc()).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
         carry = (
-            right_buckets.select(key, F.explode(F.sequence(F.col("_sb") + 1, F.col("_sb") + reach)).alias("_b"), "_last")
-            .groupBy(key, "_b")
-            .agg(F.max("_last").alias("_carry"))
+            rows.withColumn("_carry", F.last("_last", ignorenulls=True).over(earlier))
+            .where(F.col("_is_left") == 1)
+            .select(key, "_b", "_carry")
         )
     merged = in_bucket.join(carry, [key, "_b"], "left").withColumn("_m", F.coalesce("_m", "_carry"))
     within = F.col("_m._rt") > shift(F.col("_t"), -tolerance)
