@@ -8,3 +8,15 @@ from tickframe.sources.parquet import (
     read_spots,
 )
 from tickframe.sources.csvio import read_csv_back, read_rules_csv, write_csv, write_rules_csv
+
+__all__ = [
+    "load_table",
+    "read_csv_back",
+    "read_parquet_ntz",
+    "read_prices",
+    "read_rules_csv",
+    "read_snapshots_range",
+    "read_spots",
+    "write_csv",
+    "write_rules_csv",
+]
