@@ -126,6 +126,11 @@ def converted_price_end_of_day(spark: SparkSession, folder: str) -> DataFrame:
     return price_plans.end_of_day_marks(fx_adjust_prices_per_row(spark, folder))
 
 
+def converted_price_daily_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Gated 20-day rolling volatility of each security's daily converted close."""
+    return price_plans.converted_daily_volatility(fx_adjust_prices_per_row(spark, folder))
+
+
 def converted_price_hourly_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """Gated 20-hour rolling volatility of each security's converted price."""
     return price_plans.converted_hourly_volatility(fx_adjust_prices_per_row(spark, folder))

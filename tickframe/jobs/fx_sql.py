@@ -246,3 +246,23 @@ SPOT_FEED_SQL = 'SELECT ccy_pair, "timestamp", spot_mid_rate FROM fx_spots'
 DAILY_ADJUSTED_PRICES_SQL = f"""
 SELECT CAST("timestamp" AS DATE) AS price_date, * FROM ({ADJUSTED_PRICES_SQL})
 """
+
+CONVERTED_DAILY_VOLATILITY_SQL = f"""
+WITH {_CONVERTED},
+l AS (SELECT security_id, d, max("timestamp") AS lt FROM x GROUP BY ALL),
+cl AS (
+  SELECT x.security_id, x.d, min(x.new_price) AS close FROM x
+  JOIN l ON x.security_id = l.security_id AND x.d = l.d AND x."timestamp" = l.lt GROUP BY ALL
+),
+w AS (
+  SELECT security_id, d, close,
+         row_number() OVER (PARTITION BY security_id ORDER BY d) AS rn,
+         lag(d, 19) OVER (PARTITION BY security_id ORDER BY d) AS lag_d,
+         stddev_samp(close) OVER (PARTITION BY security_id ORDER BY d ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS sd
+  FROM cl
+)
+SELECT security_id, d AS price_date, close,
+       coalesce(rn >= 20 AND d - lag_d = 19, false) AS is_contiguous,
+       CASE WHEN rn >= 20 AND d - lag_d = 19 THEN sd END AS close_stdev
+FROM w
+"""

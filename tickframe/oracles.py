@@ -25,6 +25,7 @@ def oracle_queries() -> dict[str, str]:
         "fx_unmatched_pairs": fx_sql.UNMATCHED_PAIRS_SQL,
         "converted_price_end_of_day": fx_sql.END_OF_DAY_MARKS_SQL,
         "converted_price_hourly_volatility": fx_sql.CONVERTED_HOURLY_VOLATILITY_SQL,
+        "converted_price_daily_volatility": fx_sql.CONVERTED_DAILY_VOLATILITY_SQL,
         "csv_sink_roundtrip": fx_sql.ADJUSTED_PRICES_SQL,
         "fx_adjust_upsert": fx_sql.ADJUSTED_PRICES_SQL,
         "fx_adjust_daily_backfill": fx_sql.DAILY_ADJUSTED_PRICES_SQL,

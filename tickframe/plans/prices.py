@@ -195,3 +195,23 @@ def converted_hourly_volatility(
     )
     out = gated_rolling(closes, "security_id", "hour_start", ["close"], window, step, split_every=split_every, names={"close": "close_stdev"})
     return out.select("security_id", "hour_start", "close", "is_contiguous", "close_stdev")
+
+
+def converted_daily_volatility(
+    per_row: DataFrame, window: int = 20, split_every: dt.timedelta = dt.timedelta(days=365)
+) -> DataFrame:
+    """Daily closes of each security's converted price (lowest price at the
+    day's latest instant) and the gated rolling stdev of the last ``window``
+    closes, given only when they span exactly ``window - 1`` days."""
+    from tickframe.functions.timecols import floor_time
+
+    day = dt.timedelta(days=1)
+    pick = F.min(F.struct((-to_micros(TIME)).alias("_nt"), F.col("new_price").alias("_p")))
+    closes = (
+        _converted(per_row)
+        .groupBy("security_id", floor_time(TIME, day).alias("day_start"))
+        .agg(pick.alias("_m"))
+        .select("security_id", "day_start", F.col("_m._p").alias("close"))
+    )
+    out = gated_rolling(closes, "security_id", "day_start", ["close"], window, day, split_every=split_every, names={"close": "close_stdev"})
+    return out.select("security_id", F.to_date("day_start").alias("price_date"), "close", "is_contiguous", "close_stdev")
