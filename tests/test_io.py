@@ -132,3 +132,18 @@ def test_rules_fixture_matches_reader(spark, scratch):
         path = os.path.join(scratch, "_".join(order))
         write_rules_csv(df, path, order)
         assert sorted(tuple(r) for r in read_rules_csv(spark, path).collect()) == [("EURUSD", False, None), ("USDVND", True, 1000.0)]
+
+
+def test_command_line_runs_both_jobs_and_reports_failure(spark, data_root, scratch, capsys):
+    from tickframe.__main__ import main
+
+    sf = f"{data_root}/sf0.001"
+    out = os.path.join(scratch, "fx")
+    assert main(["fx", "--price-file", f"{sf}/fx_prices.parquet", "--spot-file", f"{sf}/fx_spots.parquet",
+                 "--ccy-file", f"{sf}/ccy_rules.parquet", "--output-file", out]) == 0
+    assert glob.glob(os.path.join(out, "part-*"))
+    report = os.path.join(scratch, "rolling")
+    assert main(["rolling", "--input-file", f"{sf}/quote_snapshots.parquet", "--output-file", report,
+                 "--start-date", "2021-11-1 00:00:00", "--end-date", "2021-11-2 23:00:00", "--rolling-window", "3"]) == 0
+    assert main(["rolling", "--input-file", os.path.join(scratch, "missing.parquet"), "--output-file", report]) == 1
+    assert "failed" in capsys.readouterr().err
