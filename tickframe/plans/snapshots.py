@@ -46,7 +46,11 @@ def with_previous_time(times: DataFrame, split_every: dt.timedelta = WEEK) -> Da
 def gap_report(snapshots: DataFrame, step: dt.timedelta = HOUR, split_every: dt.timedelta = WEEK) -> DataFrame:
     """Each break of more than one ``step`` between consecutive distinct
     times of a security, with the whole steps missing."""
-    prev = with_previous_time(distinct_times(snapshots), split_every)
+    return gaps_from_previous(with_previous_time(distinct_times(snapshots), split_every), step)
+
+
+def gaps_from_previous(prev: DataFrame, step: dt.timedelta = HOUR) -> DataFrame:
+    """Gap rows from distinct times carrying ``_prev`` (the time before)."""
     gap = micros_between("_prev", TIME)
     return prev.where(gap > F.lit(micros(step))).select(
         KEY,

@@ -117,7 +117,7 @@ def start_gap_alert_stream(
         )
 
         def recompute(keys: DataFrame) -> DataFrame:
-            gaps = snapshot_plans.gap_report(history, step)
+            gaps = snapshot_plans.gaps_from_previous(times, step)
             return gaps.join(keys, ["security_id", "gap_after"], "left_semi")
 
         table.write(batch_id, touched, recompute)
