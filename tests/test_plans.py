@@ -38,3 +38,15 @@ def test_conversion_reads_only_the_columns_it_uses(spark, data_root):
     plan = plan_of(fx.fx_adjust_prices(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<timestamp:timestamp_ntz,price:double,ccy_pair:string>" in plan
     assert "security_id" not in plan and "received_at" not in plan
+
+
+@pytest.mark.parametrize("job", CORE, ids=lambda j: j.__name__)
+def test_no_pairwise_joins(spark, data_root, job):
+    plan = plan_of(job(spark, f"{data_root}/sf0.001"))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_window_summary_uses_only_running_frames(spark, data_root):
+    plan = plan_of(fx.spot_window_summary(spark, f"{data_root}/sf0.001"))
+    frames = plan.split("specifiedwindowframe(RangeFrame, ")[1:]
+    assert frames and all(f.startswith("unboundedpreceding$()") for f in frames)
