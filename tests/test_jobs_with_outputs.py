@@ -31,7 +31,7 @@ def test_requests_job_equals_one_report_per_request(spark, data_root, scratch, f
     assert {int(r.request_id) for r in rejected} == all_ids - {r.request_id for r in accepted}
     assert all(r.reason for r in rejected)
     folders = glob.glob(os.path.join(scratch, "req", "reports", "request_id=*"))
-    assert len(folders) == len({r.request_id for r in accepted if out.where(f"request_id = {r.request_id}").limit(1).count()})
+    assert sorted(int(f.rsplit("=", 1)[1]) for f in folders) == sorted(r.request_id for r in accepted)
 
 
 def test_fx_daily_build_and_single_day_rebuild(spark, data_root, scratch):
