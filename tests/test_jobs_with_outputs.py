@@ -94,3 +94,17 @@ def test_keyed_batch_table_merges_compacts_and_replays(spark, scratch):
     got = sorted((tuple(r) for r in table.current().collect()), key=str)
     assert got == sorted([("b", 5), (None, 7), ("c", 3)], key=str)
     assert table.last_committed() == 2 and table.last_base() == 1
+
+
+def test_requests_job_with_no_valid_request(spark, data_root, scratch):
+    folder = os.path.join(scratch, "tables")
+    os.makedirs(folder)
+    src = f"{data_root}/sf0.001"
+    spark.read.parquet(f"{src}/quote_snapshots.parquet").write.parquet(os.path.join(folder, "quote_snapshots.parquet"))
+    # Made-up requests that are all invalid.
+    spark.createDataFrame(
+        [(1, None, "2021-11-02 00:00:00", 7, 20, dt.datetime(2021, 12, 1)), (2, "2021-11-01 00:00:00", "2021-11-02 00:00:00", 7, 0, dt.datetime(2021, 12, 1))],
+        "request_id long, start_output string, end_output string, lookback_days int, rolling_window int, submitted_at timestamp_ntz",
+    ).write.parquet(os.path.join(folder, "report_requests.parquet"))
+    out = rolling.rolling_stdev_requests(spark, folder, os.path.join(scratch, "req"))
+    assert out.count() == 0 and out.columns[0] == "request_id"
