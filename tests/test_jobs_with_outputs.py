@@ -108,3 +108,15 @@ def test_requests_job_with_no_valid_request(spark, data_root, scratch):
     ).write.parquet(os.path.join(folder, "report_requests.parquet"))
     out = rolling.rolling_stdev_requests(spark, folder, os.path.join(scratch, "req"))
     assert out.count() == 0 and out.columns[0] == "request_id"
+
+
+def test_upsert_of_empty_tables_is_empty(spark, data_root, scratch):
+    from tickframe.plans.incremental import upsert_by_arrival
+
+    src = f"{data_root}/sf0.001"
+    none = "1 = 0"
+    prices = load_table(spark, src, "fx_prices").where(none)
+    spots = load_table(spark, src, "fx_spots").where(none)
+    rules = load_table(spark, src, "ccy_rules")
+    out = upsert_by_arrival(spark, prices, spots, rules, os.path.join(scratch, "u"))
+    assert out.count() == 0 and "new_price" in out.columns
