@@ -200,9 +200,9 @@ def fx_adjust_daily_backfill(spark: SparkSession, folder: str, output: str | Non
     from tickframe.jobs.rolling import read_daily
 
     output = output or new_work_dir(spark, "fx_daily")
-    adjusted = fx_adjust_prices(spark, folder)
-    adjusted.withColumn("price_date", F.to_date("timestamp")).write.mode("overwrite").partitionBy("price_date").parquet(output)
-    return read_daily(spark, output, "price_date", fx.OUTPUT)
+    adjusted = fx_adjust_prices(spark, folder).withColumn("price_date", F.to_date("timestamp"))
+    adjusted.write.mode("overwrite").partitionBy("price_date").parquet(output)
+    return read_daily(spark, output, "price_date", fx.OUTPUT, adjusted.schema)
 
 
 def rebuild_fx_day(spark: SparkSession, folder: str, output: str, day: dt.date | None) -> None:
