@@ -86,7 +86,7 @@ def codewords(languages: int) -> np.ndarray:
     and ten times the binary logarithm of random balanced splits for more."""
     if languages <= 5:
         bits = [[1 if not i or s >> i - 1 & 1 else -1 for i in range(languages)] for s in range(2 ** max(0, languages - 1) - 1)]
-        return np.array(bits, float).reshape(-1, languages).T
+        return np.array(bits, float).reshape(len(bits), languages).T
     rng = np.random.default_rng(7)
     half = np.where(np.arange(languages) % 2, 1.0, -1.0)
     return np.stack([rng.permutation(half) for _ in range(int(10 * np.log2(languages)))], 1)
@@ -159,6 +159,9 @@ def identify(text: Column, model: LanguageModel, ambiguous_below: float = 0.02)
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` without texts in no language: NULL, without a letter, or with
-    two languages exactly as likely."""
+    two languages exactly as likely. A model that has learned no language leaves
+    every text with a letter."""
+    if not model.languages:
+        return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
     found = identify(F.col("text"), model)
     return docs.where((found["lang"] != UNKNOWN) & (found["score"] > 0))

@@ -24,7 +24,7 @@ def word_count(text: Column) -> Column:
 def text_quality(text: Column) -> Column:
     """The share of letters and white space in a text, at least 0.05."""
     plain = F.length(F.regexp_replace(text, r"[^\p{L}\s]+", ""))
-    return F.coalesce(F.greatest(F.lit(0.05), plain / F.length(text)), F.lit(0.05))
+    return F.coalesce(F.greatest(F.lit(0.05), F.try_divide(plain, F.length(text))), F.lit(0.05))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:

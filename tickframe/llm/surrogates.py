@@ -71,7 +71,9 @@ def _name_surrogate(core: Column, number) -> Column:
 
 def _surrogate(key: str) -> Column:
     """The surrogate of (kind, core, attempt): the same length and the same kinds
-    of characters; reserved domains and address ranges; the same script and gender."""
+    of characters; reserved domains and address ranges; the same script and gender.
+    After every third clash numbers get a digit more, so that a free one exists
+    however many entities there are."""
     kind, core = F.col("kind"), F.col("core")
     secret = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, core, F.col("attempt").cast("string")), 256)
     # Pairs of hex digits serve as numbers from 0 to 255; longer entities reuse them.
@@ -86,11 +88,12 @@ def _surrogate(key: str) -> Column:
     token = F.substring(F.concat(secret, F.reverse(secret)), F.lit(1), F.length(core))
     return (
         F.when(kind == "email", F.concat(like(F.substring_index(core, "@", 1)), F.lit("@"), F.substring(secret, 1, 8), F.lit(".example.org")))
+        .when((kind == "ip") & (F.col("attempt") > 2), F.concat_ws(":", F.lit("2001:db8"), *(F.substring(secret, i, 4) for i in range(1, 25, 4))))
         .when(kind == "ip", F.concat_ws(".", F.lit("10"), *(number(F.lit(i), 256).cast("string") for i in (1, 3, 5))))
         .when(kind == "person", _name_surrogate(core, number))
         .when(kind == "token", F.when(core.rlike("^AKIA"), F.concat(F.lit("AKIA"), like(F.substring(core, 5, 16)))).when(core.rlike("[A-F]"), F.upper(token)).otherwise(token))
         .when(kind == "iban", F.concat(F.substring(core, 1, 2), like(F.substring(core, 3, 64))))
-        .otherwise(F.concat(F.substring(core, 1, 1), F.substring(digits, F.lit(1), F.length(core) - 1)))
+        .otherwise(F.concat(F.substring(core, 1, 1), F.substring(digits, F.lit(1), F.length(core) - 1 + (F.col("attempt") / 3).cast("int"))))
     )
 
 
@@ -98,7 +101,8 @@ def _written_like(entity: Column, kind: Column, surrogate: Column) -> Column:
     """Give a surrogate the punctuation of the entity it replaces."""
     place = lambda c, i: F.when(F.regexp_like(c, F.lit(r"[\p{L}\p{N}]")), F.substring(surrogate, F.length(F.regexp_replace(F.substring(entity, F.lit(1), i + 1), r"[^\p{L}\p{N}]", "")), F.lit(1))).otherwise(c)
     spelled = F.array_join(F.transform(F.split(entity, ""), place), "")
-    return F.when(kind.isin("email", "ip", "person"), surrogate).otherwise(spelled)
+    letters = F.length(F.regexp_replace(entity, r"[^\p{L}\p{N}]", ""))
+    return F.when(kind.isin("email", "ip", "person"), surrogate).otherwise(F.concat(spelled, F.substring(surrogate, letters + 1, F.lit(64))))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
