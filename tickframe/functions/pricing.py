@@ -22,48 +22,11 @@ NO_FACTOR = "No conversion factor"
 NO_SPOT = "No spot rate in window"
 
 
-def round_half_away(x: Column, decimals: int = 2) -> Column:
-    """Round a double to ``decimals`` places, halves away from zero.
-
-    Scaling first and rounding to a whole number matches the usual
-    binary-double behaviour (1.005 -> 1.0), where ``round(x, 2)`` would
-    round the decimal text instead. ``-0.0`` becomes ``0.0``.
-    """
-    scale = float(10**decimals)
-    return F.round(x * F.lit(scale)) / F.lit(scale) + F.lit(0.0)
-
-
 def wants_conversion(flag: Column) -> Column:
     """``flag IS TRUE``: NULL flags and unknown pairs pass through."""
     return flag.eqNullSafe(F.lit(True))
 
 
-def conversion_applied(flag: Column, factor: Column, spot: Column) -> Column:
-    return wants_conversion(flag) & factor.isNotNull() & spot.isNotNull()
-
-
-def insufficient_data(flag: Column, factor: Column, spot: Column) -> Column:
-    return wants_conversion(flag) & (factor.isNull() | spot.isNull())
-
-
-def converted_price(price: Column, flag: Column, factor: Column, spot: Column, decimals: int = 2) -> Column:
-    """``new_price`` by the decision table; a zero factor gives NULL."""
-    raw = F.try_divide(price, factor.cast("double")) + spot
-    return F.when(~wants_conversion(flag), price).when(
-        conversion_applied(flag, factor, spot), round_half_away(raw, decimals)
-    )
-
-
-def conversion_reason(flag: Column, factor: Column, spot: Column) -> Column:
-    """``error_message``: first failing reason, '' when none."""
-    return (
-        F.when(conversion_applied(flag, factor, spot), F.lit(""))
-        .when(insufficient_data(flag, factor, spot) & factor.isNull(), F.lit(NO_FACTOR))
-        .when(insufficient_data(flag, factor, spot), F.lit(NO_SPOT))
-        .otherwise(F.lit(""))
-    )
-
-
 def decision_columns(price="price", flag="convert_price", factor="conversion_factor", spot="spot_mid_rate", decimals=2):
     """``new_price, conversion_applied, insufficient_data, error_message``.
 
@@ -71,21 +34,14 @@ def decision_columns(price="price", flag="convert_price", factor="conversion_fac
     """
     p, fl, fa, sp = (F.col(c) if isinstance(c, str) else c for c in (price, flag, factor, spot))
     wants = wants_conversion(fl)
-    has_factor = fa.isNotNull()
-    applied = wants & has_factor & sp.isNotNull()
-    insufficient = wants & (~has_factor | sp.isNull())
-    scale = float(10**decimals)
-    raw = F.try_divide(p, fa.cast("double")) + sp
-    new_price = F.when(~wants, p).when(applied, F.round(raw * F.lit(scale)) / F.lit(scale) + F.lit(0.0))
-    reason = (
-        F.when(applied, F.lit(""))
-        .when(insufficient & ~has_factor, F.lit(NO_FACTOR))
-        .when(insufficient, F.lit(NO_SPOT))
-        .otherwise(F.lit(""))
-    )
+    message = F.when(wants & fa.isNull(), NO_FACTOR).when(wants & sp.isNull(), NO_SPOT).otherwise("")
+    # Scaling first and rounding to a whole number matches the usual rounding of
+    # doubles (1.005 -> 1.0); adding zero turns -0.0 into 0.0.
+    scale = F.lit(float(10**decimals))
+    converted = F.round((F.try_divide(p, fa.cast("double")) + sp) * scale) / scale + F.lit(0.0)
     return [
-        new_price.alias("new_price"),
-        applied.alias("conversion_applied"),
-        insufficient.alias("insufficient_data"),
-        reason.alias("error_message"),
+        F.when(~wants, p).when(message == "", converted).alias("new_price"),
+        (wants & (message == "")).alias("conversion_applied"),
+        (message != "").alias("insufficient_data"),
+        message.alias("error_message"),
     ]

@@ -63,11 +63,6 @@ def micros_between(t0: Column | str, t1: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", col_of(t0), col_of(t1))
 
 
-def seconds_between(t0: Column | str, t1: Column | str) -> Column:
-    """``t1 - t0`` in seconds with microsecond precision (double)."""
-    return micros_between(t0, t1) / F.lit(1_000_000.0)
-
-
 def shift(ts: Column | str, delta: dt.timedelta) -> Column:
     """``ts + delta`` on a zone-less timestamp."""
     return F.timestamp_add("MICROSECOND", F.lit(micros(delta)), col_of(ts))

@@ -222,14 +222,9 @@ def rebuild_fx_day(spark: SparkSession, folder: str, output: str, day: dt.date |
         hi = lo + dt.timedelta(days=1)
         prices = prices.where((F.col("timestamp") >= ntz_lit(lo)) & (F.col("timestamp") < ntz_lit(hi)))
         spots = spots.where((F.col("timestamp") > ntz_lit(lo - HOUR)) & (F.col("timestamp") < ntz_lit(hi)))
-    (
-        fx.adjust_prices(prices, spots, rules)
-        .withColumn("price_date", F.to_date("timestamp"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("price_date")
-        .parquet(output)
-    )
+    # Written to the date's own folder, so a date without rows is emptied too.
+    part = day or "__HIVE_DEFAULT_PARTITION__"
+    fx.adjust_prices(prices, spots, rules).write.mode("overwrite").parquet(f"{output}/price_date={part}")
 
 
 def fx_adjust_upsert(

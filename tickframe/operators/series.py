@@ -152,17 +152,6 @@ def _join_offsets(df: DataFrame, offsets: DataFrame, key: str, time: str, split_
     return d.join(o, d[key].eqNullSafe(o["_ok"]) & (d["_b"] == o["_ob"]), "inner").drop("_ok", "_ob")
 
 
-def with_positions(
-    df: DataFrame, key: str, time: str, tiebreak: Sequence[str] = (), split_every: dt.timedelta = WEEK
-) -> DataFrame:
-    """Add ``_b`` and ``position`` (1-based, in series order) to every row."""
-    located = _join_offsets(df, bucket_offsets(df, key, time, split_every), key, time, split_every)
-    local = Window.partitionBy(key, "_b").orderBy(*series_order(time, tiebreak))
-    return located.withColumn("position", (F.row_number().over(local) + F.col("_start") - 1).cast("long")).drop(
-        "_start", "_cnt"
-    )
-
-
 def positioned_copies(
     df: DataFrame,
     key: str,

@@ -73,26 +73,32 @@ def stratified_sample(prices: DataFrame, fraction: float = 0.01, seed: int = 7)
     row. The per-pair minimum is a map-side combined aggregate.
     """
     drawn = prices.withColumn("_u", F.rand(seed))
-    kept = drawn.where(F.col("_u") < fraction)
     cols = [c for c in prices.columns]
     lowest = (
         drawn.groupBy(KEY)
-        .agg(F.min(F.struct("_u", *[F.col(c).alias(f"_{c}") for c in cols])).alias("_m"))
-        .where(F.col("_m._u") >= fraction)
-        .select(*[F.col(f"_m._{c}").alias(c) for c in cols], F.col("_m._u").alias("_u"))
+        .agg(F.min(F.struct("_u", *[F.col(c).alias(f"_{c}") for c in cols])).alias("_m"), F.count(F.lit(1)).alias("_n"))
     )
-    return kept.unionByName(lowest).withColumn("sample_weight", F.lit(1.0 / fraction)).drop("_u")
+    # The chance of each row: drawn under the fraction, or lowest of a pair
+    # in which none is.
+    weight = (1 / (F.lit(fraction) + F.pow(F.lit(1.0 - fraction), "_n") / F.col("_n"))).alias("sample_weight")
+    sizes = lowest.select(F.col(KEY).alias("_pair"), "_n")
+    kept = drawn.where(F.col("_u") < fraction).join(sizes, F.col(KEY).eqNullSafe(F.col("_pair"))).select(*cols, weight)
+    forced = (
+        lowest.where(F.col("_m._u") >= fraction)
+        .select(*[F.col(f"_m._{c}").alias(c) for c in cols], weight)
+    )
+    return kept.unionByName(forced)
 
 
 def bad_ticks(
-    prices: DataFrame, z_limit: float = 8.0, accuracy: int = 10_000, min_daily: int = 20, min_spread: float = 0.01
+    prices: DataFrame, z_limit: float = 8.0, accuracy: int = 10_000, prior: int = 20, min_spread: float = 0.01
 ) -> DataFrame:
     """Prices that are likely bad ticks, with the reason and the level they
     were judged against.
 
     Each security's normal level is the approximate median of log10 of its
-    positive prices on that day when the day has at least ``min_daily`` of
-    them (levels drift), else over its whole history; its spread is the
+    positive prices on that day (levels drift), drawn towards the one over its
+    whole history as if that held ``prior`` prices more; its spread is the
     approximate median absolute deviation of log10 price around its daily
     level over the whole history. All are map-side combined aggregates
     joined back on the security (and date). A row is flagged as:
@@ -113,17 +119,17 @@ def bad_ticks(
         F.percentile_approx("_lg", 0.5, accuracy).alias("_dmed"), F.count(F.lit(1)).alias("_dn")
     )
     levels = daily.join(overall, "security_id").select(
-        "security_id", "_day", F.when(F.col("_dn") >= min_daily, F.col("_dmed")).otherwise(F.col("_all")).alias("_med")
+        "security_id", "_day", ((F.col("_dn") * F.col("_dmed") + prior * F.col("_all")) / (F.col("_dn") + prior)).alias("_med")
     )
     spread = (
         positive.join(levels, ["security_id", "_day"])
         .groupBy("security_id")
         .agg(F.percentile_approx(F.abs(F.col("_lg") - F.col("_med")), 0.5, accuracy).alias("_mad"))
     )
-    # Days without a positive price are judged against the whole history.
-    day_level = rows.select("security_id", "_day").distinct().join(overall, "security_id").join(levels, ["security_id", "_day"], "left")
-    day_level = day_level.select("security_id", "_day", F.coalesce("_med", "_all").alias("_med"))
-    scored = rows.join(day_level, ["security_id", "_day"]).join(spread, "security_id", "left")
+    # Rows without a time, and days without a positive price, are judged against
+    # the whole history; securities without any still have their zeros flagged.
+    scored = rows.join(levels, ["security_id", "_day"], "left").join(overall, "security_id", "left").join(spread, "security_id", "left")
+    scored = scored.withColumn("_med", F.coalesce("_med", "_all"))
     dist = F.log10(F.col("price")) - F.col("_med")
     robust_z = F.abs(dist) / F.greatest(F.coalesce(F.col("_mad"), F.lit(0.0)) * F.lit(1.4826), F.lit(min_spread))
     whole = F.abs(dist - F.round(dist)) < F.lit(0.1)

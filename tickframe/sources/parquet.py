@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tickframe.functions.timecols import micros, nanos_to_ntz, ntz_lit, time_literal
+from tickframe.functions.timecols import from_micros, micros, nanos_to_ntz, ntz_lit, time_literal
 
 PRICE_COLUMNS = ("ccy_pair", "timestamp", "price")
 SPOT_COLUMNS = ("ccy_pair", "timestamp", "spot_mid_rate")
@@ -77,6 +77,9 @@ def time_range_filter(df: DataFrame, column: str, low: dt.datetime, high: dt.dat
         lo = micros(low - dt.datetime(1970, 1, 1)) * 1000
         hi = micros(high - dt.datetime(1970, 1, 1)) * 1000 + 999
         return F.col(column).between(F.lit(lo), F.lit(hi))
+    if field.dataType.typeName() == "timestamp":
+        lo, hi = (F.timestamp_micros(F.lit(micros(t - dt.datetime(1970, 1, 1)))) for t in (low, high))
+        return F.col(column).between(lo, hi)
     return F.col(column).between(ntz_lit(low), ntz_lit(high))
 
 
@@ -108,7 +111,8 @@ def read_parquet_frame(df: DataFrame, time_columns: Iterable[str]) -> DataFrame:
         if field.name in wanted and isinstance(field.dataType, LongType):
             cols.append(nanos_to_ntz(F.col(field.name)).alias(field.name))
         elif field.name in wanted and field.dataType.typeName() == "timestamp":
-            cols.append(F.col(field.name).cast("timestamp_ntz").alias(field.name))
+            # A cast would shift the time by the session's zone.
+            cols.append(from_micros(F.unix_micros(field.name)).alias(field.name))
         else:
             cols.append(F.col(field.name))
     return df.select(*cols)

@@ -2,69 +2,45 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickframe.functions.timecols import hour_start, to_micros
-from tickframe.sources.keyed_table import KeyedBatchTable
+from tickframe.functions.timecols import hour_start
+from tickframe.plans.incremental import BatchStore
 from tickframe.streaming.feeds import run
 
 KEY = ["ccy_pair", "hour_start"]
 BAR_COLUMNS = ["ccy_pair", "hour_start", "open", "high", "low", "close", "n_spots"]
 
 
-def start_bars_stream(
-    spark: SparkSession,
-    spots: DataFrame,
-    output: str,
-    checkpoint: str,
-    max_delay: dt.timedelta = dt.timedelta(hours=74),
-    trigger_once: bool = True,
-) -> StreamingQuery:
-    """Hourly open/high/low/close per pair as a streaming aggregation.
+def start_bars_stream(spark: SparkSession, spots: DataFrame, output: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Hourly open/high/low/close per pair.
 
-    Bar state is kept until the event-time watermark passes the hour plus
-    ``max_delay`` (rows land up to 72 hours late), so no row is dropped for
-    lateness while state stays bounded. Each micro-batch's updated bars
-    replace the stored ones by key. Read them with :func:`current_bars`.
+    Each micro-batch stores the bars of its own rows, with the first and last
+    quote times; :func:`current_bars` merges them. So a spot counts however late
+    it lands, and no state is kept between batches.
     """
-    # The wall-clock hour as an instant with no zone applied (microseconds
-    # since the epoch), so hours group the same under any session zone.
-    rows = spots.where(
-        F.col("ccy_pair").isNotNull() & F.col("timestamp").isNotNull() & F.col("spot_mid_rate").isNotNull()
-    ).withColumn("_hour", F.timestamp_micros(to_micros(hour_start("timestamp"))))
-    bars = (
-        rows.withWatermark("_hour", f"{int(max_delay.total_seconds())} seconds")
-        .groupBy("ccy_pair", "_hour")
-        .agg(
-            F.min(hour_start("timestamp")).alias("hour_start"),
-            F.min(F.struct("timestamp", "spot_mid_rate")).alias("_o"),
-            F.max("spot_mid_rate").alias("high"),
-            F.min("spot_mid_rate").alias("low"),
-            F.max(F.struct("timestamp", "spot_mid_rate")).alias("_c"),
-            F.count(F.lit(1)).alias("n_spots"),
-        )
-        .select(
-            "ccy_pair",
-            "hour_start",
-            F.col("_o.spot_mid_rate").alias("open"),
-            "high",
-            "low",
-            F.col("_c.spot_mid_rate").alias("close"),
-            "n_spots",
-        )
-    )
-    table = KeyedBatchTable(spark, f"{output}/table", KEY)
+    rows = spots.where(F.col("ccy_pair").isNotNull() & F.col("timestamp").isNotNull() & F.col("spot_mid_rate").isNotNull())
+    store = BatchStore(spark, f"{output}/bars")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch_id, batch, batch)
+        quote = F.struct("timestamp", "spot_mid_rate")
+        bars = batch.groupBy("ccy_pair", hour_start("timestamp").alias("hour_start")).agg(
+            F.min(quote).alias("first"), F.max(quote).alias("last"), F.max("spot_mid_rate").alias("high"), F.min("spot_mid_rate").alias("low"), F.count(F.lit(1)).alias("n_spots")
+        )
+        store.put(batch_id, bars)
+        store.commit(batch_id)
 
-    writer = bars.writeStream.outputMode("update").foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    return run(writer, trigger_once)
+    return run(rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint), trigger_once)
 
 
 def current_bars(spark: SparkSession, output: str) -> DataFrame:
-    return KeyedBatchTable(spark, f"{output}/table", KEY).current().select(*BAR_COLUMNS)
+    """The bars of everything that has landed so far."""
+    merged = (
+        BatchStore(spark, f"{output}/bars")
+        .committed()
+        .groupBy(*KEY)
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("high").alias("high"), F.min("low").alias("low"), F.sum("n_spots").alias("n_spots"))
+    )
+    return merged.withColumns({"open": F.col("first.spot_mid_rate"), "close": F.col("last.spot_mid_rate")}).select(*BAR_COLUMNS)
