@@ -120,3 +120,43 @@ def test_upsert_of_empty_tables_is_empty(spark, data_root, scratch):
     rules = load_table(spark, src, "ccy_rules")
     out = upsert_by_arrival(spark, prices, spots, rules, os.path.join(scratch, "u"))
     assert out.count() == 0 and "new_price" in out.columns
+
+
+def test_upsert_over_a_growing_table_equals_one_full_run(spark, scratch):
+    """Rows that join a slice after it was first processed count as well."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from fixtures import rules
+    from tickframe.plans.incremental import upsert_by_arrival
+
+    day = lambda n: dt.datetime(2021, 11, n, 12)
+    prices = spark.createDataFrame([(day(n), "S", float(n), "EURUSD", day(n)) for n in (1, 2, 9, 12, 25)], "timestamp timestamp_ntz, security_id string, price double, ccy_pair string, received_at timestamp_ntz")
+    spots = spark.createDataFrame([(day(n), "EURUSD", 1.0, day(n)) for n in (2, 12)], "timestamp timestamp_ntz, ccy_pair string, spot_mid_rate double, received_at timestamp_ntz")
+    rule = rules(spark, [("EURUSD", True, 2.0)])
+    for seen in (10, 12, 30):
+        landed = F.col("received_at") <= F.lit(day(seen))
+        grown = upsert_by_arrival(spark, prices.where(landed), spots.where(landed), rule, f"{scratch}/grown", dt.timedelta(days=14), compact_every=1)
+    whole = upsert_by_arrival(spark, prices, spots, rule, f"{scratch}/whole", dt.timedelta(days=14))
+    assert sorted(map(tuple, grown.collect())) == sorted(map(tuple, whole.collect())) and grown.count() == 5
+
+
+def test_rebuilding_a_date_without_rows_empties_it(spark, data_root, scratch):
+    import datetime as dt
+    import os
+
+    from tickframe.jobs import fx, rolling
+
+    folder, day = f"{scratch}/tables", dt.date(2021, 11, 10)
+    for table, time in (("fx_prices", "timestamp"), ("fx_spots", "timestamp"), ("quote_snapshots", "snap_time"), ("ccy_rules", None)):
+        rows = spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet")
+        (rows.where(f"date({time}) <> '{day}'") if time else rows).write.parquet(f"{folder}/{table}.parquet")
+    for build, rebuild, column in ((fx.fx_adjust_daily_backfill, fx.rebuild_fx_day, "price_date"), (rolling.rolling_stdev_daily_backfill, rolling.rebuild_rolling_day, "snap_date")):
+        output = f"{scratch}/{column}"
+        before = build(spark, f"{data_root}/sf0.001", output)
+        others = before.where(f"{column} <> '{day}'").count()
+        assert os.path.isdir(f"{output}/{column}={day}") and before.where(f"{column} = '{day}'").count()
+        rebuild(spark, folder, output, day)
+        after = spark.read.parquet(output)
+        assert after.where(f"{column} = '{day}'").count() == 0 and after.where(f"{column} <> '{day}'").count() == others
