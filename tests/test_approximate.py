@@ -115,3 +115,21 @@ def test_bad_ticks_follow_a_level_shift(spark):
     df = spark.createDataFrame(rows, "timestamp timestamp_ntz, security_id string, price double, ccy_pair string, received_at timestamp_ntz")
     flagged = {(r.price, r.reason) for r in bad_ticks(df).collect()}
     assert flagged == {(1.304, "misplaced decimal")}
+
+
+def test_zero_prices_are_flagged_without_a_level_or_a_time(spark):
+    from fixtures import ts
+    from tickframe.plans.prices import bad_ticks
+
+    t = ts("2021-11-01 10:00:00")
+    rows = [("EURUSD", t, "zeros", 0.0), ("EURUSD", None, "zeros", 0.0), ("EURUSD", None, "mixed", 0.0), ("EURUSD", t, "mixed", 5.0)]
+    found = bad_ticks(spark.createDataFrame(rows, "ccy_pair string, timestamp timestamp_ntz, security_id string, price double")).collect()
+    assert sorted((r.security_id, r.reason) for r in found) == [("mixed", "zero price"), ("zeros", "zero price"), ("zeros", "zero price")]
+
+
+def test_sample_weights_add_up_for_a_tiny_pair(spark):
+    from tickframe.plans.prices import stratified_sample
+
+    rows = spark.range(3).selectExpr("'EURUSD' AS ccy_pair", "id AS price")
+    total = sum(r.sample_weight for r in stratified_sample(rows).collect())
+    assert 2.5 < total < 9

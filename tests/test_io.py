@@ -11,10 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from fixtures import rules, ts
-from tickframe.jobs.fx import FX_OUTPUT_SCHEMA, run_fx_adjustment
+from tickframe.jobs.fx import FX_OUTPUT_SCHEMA, fx_adjust_prices_per_row, run_fx_adjustment
 from tickframe.jobs.rolling import run_rolling_report
 from tickframe.sources.csvio import read_csv_back, read_rules_csv, write_csv
-from tickframe.sources.parquet import read_prices, read_snapshots_range, read_spots
+from tickframe.sources.parquet import read_parquet_ntz, read_prices, read_snapshots_range, read_spots
 
 
 def write_nanos(path, table):
@@ -147,3 +147,33 @@ def test_command_line_runs_both_jobs_and_reports_failure(spark, data_root, scrat
                  "--start-date", "2021-11-1 00:00:00", "--end-date", "2021-11-2 23:00:00", "--rolling-window", "3"]) == 0
     assert main(["rolling", "--input-file", os.path.join(scratch, "missing.parquet"), "--output-file", report]) == 1
     assert "failed" in capsys.readouterr().err
+
+
+def test_text_and_times_survive_in_any_time_zone(spark, scratch):
+    # 02:30 on that day does not exist in New York.
+    rows = [("a\nb\r␊␛1", ts("2021-03-14 02:30:00")), ("x;\"y\"", ts("2021-11-07 01:30:00.5"))]
+    df = spark.createDataFrame(rows, "name string, time timestamp_ntz")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        write_csv(df, f"{scratch}/csv")
+        assert sorted(map(tuple, read_csv_back(spark, f"{scratch}/csv", df.schema).collect())) == sorted(rows)
+        spark.range(1).selectExpr("timestamp_micros(1636372800000000) AS timestamp").write.parquet(f"{scratch}/utc")
+        assert read_parquet_ntz(spark, f"{scratch}/utc").first()[0] == ts("2021-11-08 12:00:00")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+@pytest.mark.parametrize("row", ["EURUSD,Ture,1", "EURUSD,True,1O0"])
+def test_malformed_rules_fail(spark, scratch, row):
+    # Deliberately misspelt flag and factor.
+    with open(f"{scratch}/rules.csv", "w") as f:
+        f.write(f"ccy_pair,convert_price,conversion_factor\n{row}\n")
+    with pytest.raises(Exception, match="not a valid"):
+        read_rules_csv(spark, f"{scratch}/rules.csv").collect()
+
+
+def test_per_row_conversion_to_csv(spark, scratch, data_root):
+    source = f"{data_root}/sf0.001"
+    files = [f"{source}/{t}.parquet" for t in ("fx_prices", "fx_spots", "ccy_rules")]
+    out = run_fx_adjustment(spark, *files, f"{scratch}/rows", per_row=True)
+    assert out.count() == fx_adjust_prices_per_row(spark, source).count()

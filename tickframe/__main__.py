@@ -23,6 +23,7 @@ def parse(argv: list[str]) -> argparse.Namespace:
     fx.add_argument("--ccy-file", required=True, help="conversion rules (CSV with a header, or Parquet)")
     fx.add_argument("--output-file", required=True, help="output folder of ';'-delimited CSV")
     fx.add_argument("--tolerance-minutes", type=int, default=60)
+    fx.add_argument("--per-row", action="store_true", help="one line for each price row, not for each pair and instant")
     rolling = sub.add_parser("rolling", help="gated rolling standard deviations of quote snapshots")
     rolling.add_argument("--input-file", required=True, help="Parquet snapshots")
     rolling.add_argument("--output-file", required=True, help="output folder of ';'-delimited CSV")
@@ -43,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
             from tickframe.jobs.fx import run_fx_adjustment
 
             out = run_fx_adjustment(
-                spark, args.price_file, args.spot_file, args.ccy_file, args.output_file, dt.timedelta(minutes=args.tolerance_minutes)
+                spark, args.price_file, args.spot_file, args.ccy_file, args.output_file, dt.timedelta(minutes=args.tolerance_minutes), per_row=args.per_row
             )
         else:
             from tickframe.jobs.rolling import run_rolling_report

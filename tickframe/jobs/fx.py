@@ -157,21 +157,23 @@ def run_fx_adjustment(
     output: str,
     tolerance: dt.timedelta = HOUR,
     rules_sep: str = ",",
+    per_row: bool = False,
 ) -> DataFrame:
     """The conversion from files to files: Parquet prices and spots, rules
-    as CSV (or Parquet), ';'-delimited CSV out. Missing inputs raise.
-    Returns the output read back."""
+    as CSV (or Parquet), ';'-delimited CSV out; with ``per_row`` a line for each
+    price row. Missing inputs raise. Returns the output read back."""
     from tickframe.sources.csvio import read_rules_csv
     from tickframe.sources.parquet import read_parquet_ntz
 
-    prices = read_prices(spark, price_file)
+    prices = read_prices(spark, price_file, extra=("security_id",) if per_row else ())
     spots = read_spots(spark, spot_file)
     if rules_file.endswith(".parquet"):
         rules = read_parquet_ntz(spark, rules_file)
     else:
         rules = read_rules_csv(spark, rules_file, rules_sep)
-    write_csv(fx.adjust_prices(prices, spots, rules, tolerance), output)
-    return read_csv_back(spark, output, FX_OUTPUT_SCHEMA)
+    adjusted = (fx.adjust_prices_per_row if per_row else fx.adjust_prices)(prices, spots, rules, tolerance)
+    write_csv(adjusted, output)
+    return read_csv_back(spark, output, adjusted.schema)
 
 
 def csv_sink_roundtrip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
