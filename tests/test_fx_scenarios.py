@@ -7,7 +7,7 @@ import pytest
 
 from fixtures import prices, rules, spots, ts
 from tickframe.functions.pricing import NO_FACTOR, NO_SPOT
-from tickframe.plans.fx import adjust_prices, adjust_prices_per_row
+from tickframe.plans.fx import adjust_prices, adjust_prices_per_row, spots_as_received
 
 
 def run(spark, p, s, r, **kw):
@@ -160,3 +160,21 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after == [("AAABBB", ts("2021-11-07 01:30:00"), 100.0, 11.0, *APPLIED)]
+
+
+def test_many_late_spots_of_one_hour_are_seen_only_after_their_arrival(spark):
+    t = ts("2021-11-05 10:00:00")
+    minute = dt.timedelta(minutes=1)
+    # The spot of minute i arrives at a scattered minute of the next hour.
+    arrived = {i: t + ((i * 37) % 61 + 60) * minute for i in range(60)}
+    spot_rows = spark.createDataFrame(
+        [(t + i * minute, "EURUSD", float(i), a) for i, a in arrived.items()],
+        "timestamp timestamp_ntz, ccy_pair string, spot_mid_rate double, received_at timestamp_ntz",
+    )
+    price_rows = spark.createDataFrame(
+        [(t + 59 * minute, "EURUSD", t + k * minute) for k in range(55, 125)], "timestamp timestamp_ntz, ccy_pair string, received_at timestamp_ntz"
+    )
+    got = {r.received_at: r.seen_spot_mid_rate for r in spots_as_received(price_rows, spot_rows).collect()}
+    for k in range(55, 125):
+        now = t + k * minute
+        assert got[now] == max((float(i) for i, a in arrived.items() if a <= now), default=None)

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,112 +110,86 @@ def interval_candidates(prices: DataFrame, spots: DataFrame, width: dt.timedelta
     return interval_join(prices, right, KEY, TIME, "spot_timestamp", width, ["spot_timestamp", "spot_mid_rate"])
 
 
+def latest_arrived(
+    instants: DataFrame, spots: DataFrame, tolerance: dt.timedelta, bucket: dt.timedelta, arrival: str
+) -> DataFrame:
+    """For each distinct (pair, time, arrival) of ``instants``, the latest
+    spot within ``tolerance`` that had arrived by then, as ``_seen`` (NULL rates
+    lose ties); instants without one are left out.
+
+    The spots of a pair and time bucket are ranked by arrival, so those that had
+    arrived by some moment are the first ``k``. Such a prefix is the union of one
+    block of 2^j ranks per set bit j of ``k``. Every spot joins its block
+    at each level and every instant asks its few blocks, where arrival no longer
+    matters and a running maximum over time gives the latest spot.
+    """
+    reach = F.sequence(bucket_of(shift(F.col(TIME), -tolerance), bucket), bucket_of(TIME, bucket))
+    asked = instants.select(KEY, F.col(TIME).alias("_t"), F.col(arrival).alias("_a"), F.explode(reach).alias("_b"))
+    offered = spots.select(KEY, F.col(TIME).alias("_t"), F.col(arrival).alias("_a"), bucket_of(TIME, bucket).alias("_b"), "spot_mid_rate").distinct()
+    offered = offered.join(asked.select(KEY, "_b").distinct(), [KEY, "_b"], "left_semi")
+    spot = F.struct(F.col("_t").alias("t"), F.col("spot_mid_rate").alias("rate"))
+    both = offered.select(KEY, "_b", "_t", "_a", spot.alias("_spot")).unionByName(asked, allowMissingColumns=True)
+
+    is_spot = F.col("_spot").isNotNull()
+    whole = Window.partitionBy(KEY, "_b")
+    arrived = whole.orderBy("_a", F.col("_spot").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = both.withColumn("_k", F.count("_spot").over(arrived)).withColumn("_n", F.count("_spot").over(whole))
+    levels = F.sequence(F.lit(0), F.length(F.bin("_n")) - 1)
+    # A spot's rank counts from 0, an instant's k is the number of ranks before it.
+    place = F.when(is_spot, F.col("_k") - 1).otherwise(F.col("_k"))
+    placed = ranked.where("_n > 0").select(KEY, "_b", "_t", "_a", "_spot", place.alias("_k"), F.explode(levels).alias("_level"))
+    block = F.call_function("shiftright", F.col("_k"), F.col("_level"))
+    # Only blocks of even number are ever asked for.
+    placed = placed.withColumn("_block", block).where((F.col("_block") % 2 == 0) == is_spot)
+    placed = placed.withColumn("_block", F.when(is_spot, F.col("_block")).otherwise(F.col("_block") - 1))
+    earlier = (
+        Window.partitionBy(KEY, "_b", "_level", "_block")
+        .orderBy("_t", F.col("_spot").isNull())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    found = placed.withColumn("_seen", F.max("_spot").over(earlier)).where(~is_spot)
+    return (
+        found.where(F.col("_seen.t") > shift(F.col("_t"), -tolerance))
+        .groupBy(KEY, F.col("_t").alias(TIME), F.col("_a").alias(arrival))
+        .agg(F.max("_seen").alias("_seen"))
+    )
+
+
 def spots_as_received(
     prices: DataFrame,
     spots: DataFrame,
     tolerance: dt.timedelta = HOUR,
     bucket: dt.timedelta = HOUR,
     arrival: str = "received_at",
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """Per distinct (pair, time, arrival) of ``prices``: the full as-of
     match (``spot_timestamp``, ``spot_mid_rate``) and the match among spots
     that had arrived by the price's arrival (``seen_spot_timestamp``,
     ``seen_spot_mid_rate``).
 
-    Spot instants carry the earliest and latest arrival of their rows. The
-    as-of match is repeated on the prices still open, each time below the
-    instant it found:
-
-    * no instant within tolerance, or every row of the instant had arrived:
-      settled;
-    * some rows had arrived: settled at that instant, with the highest rate
-      among its arrived rows (an equi-join on the instant's rows);
-    * none had arrived: open again, searching strictly before that instant.
-
-    Every round is a sort-based as-of pass (no price-spot pairs), and most
-    prices settle in the first, which also gives the full match. Open rows
-    are checkpointed between rounds to keep the plan short.
+    Where every row of the full match had arrived, both are the same, which
+    settles most prices in one as-of pass. :func:`latest_arrived` finds
+    the spot of the others, however many had not arrived.
     """
-    from tickframe.session import ensure_checkpoint_dir
-
     valid_spots = spots.where(has_pair_and_time())
     right = (
         valid_spots.groupBy(F.col(KEY), F.col(TIME).alias("_rt"))
-        .agg(F.max("spot_mid_rate").alias("spot_mid_rate"), F.min(arrival).alias("_ra_min"), F.max(arrival).alias("_ra_max"))
-        .select(KEY, "_rt", F.struct("spot_mid_rate").alias("_rv"), "_ra_min", "_ra_max")
+        .agg(F.max("spot_mid_rate").alias("spot_mid_rate"), F.max(arrival).alias("_complete"))
+        .select(KEY, "_rt", F.struct("spot_mid_rate").alias("_rv"), "_complete")
     )
-    # Distinct (rate, arrival) versions of each instant, for partly arrived instants.
-    versions = valid_spots.select(KEY, F.col(TIME).alias("_vt"), F.col("spot_mid_rate").alias("_vr"), F.col(arrival).alias("_va")).distinct()
     triples = prices.where(has_pair_and_time()).select(KEY, TIME, arrival).distinct()
-    def round_(open_rows: DataFrame, candidates: DataFrame) -> DataFrame:
-        # ``_upper`` is the latest instant still allowed for the row.
-        m = match_instants(
-            open_rows.select(KEY, F.col("_upper").alias(TIME), F.col(TIME).alias("_price_t"), arrival, *[c for c in open_rows.columns if c.startswith("_full")]),
-            candidates,
-            KEY,
-            TIME,
-            tolerance,
-            bucket,
-        )
-        found = F.col("_m").isNotNull() & (F.col("_m._rt") > shift(F.col("_price_t"), -tolerance))
-        state = (
-            F.when(~found, F.lit("none"))
-            .when(F.col("_m._ra_max") <= F.col(arrival), F.lit("all"))
-            .when(F.col("_m._ra_min") <= F.col(arrival), F.lit("some"))
-            .otherwise(F.lit("later"))
-        )
-        return m.select(
-            KEY, F.col("_price_t").alias(TIME), arrival, F.col(TIME).alias("_upper"), "_m", state.alias("_state"), *[c for c in open_rows.columns if c.startswith("_full")]
-        )
-
-    # The instants table serves every round; keep it rather than re-reading.
-    right = right.persist(StorageLevel.MEMORY_AND_DISK)
-    first = round_(triples.withColumn("_upper", F.col(TIME)), right)
-    first = first.withColumn("_full_t", F.when(F.col("_state") != "none", F.col("_m._rt"))).withColumn(
-        "_full_r", F.when(F.col("_state") != "none", F.col("_m._rv.spot_mid_rate"))
-    )
-    ensure_checkpoint_dir(prices.sparkSession)
-    current = first.checkpoint()
-    settled = []
-    for _ in range(max_rounds):
-        settled.append(current.where(F.col("_state") != "later"))
-        again = current.where(F.col("_state") == "later")
-        if again.isEmpty():
-            break
-        nxt = again.select(KEY, TIME, arrival, shift(F.col("_m._rt"), -dt.timedelta(microseconds=1)).alias("_upper"), "_full_t", "_full_r")
-        # Later rounds only need the time buckets the open rows can reach.
-        reach = nxt.select(
-            KEY, F.explode(F.sequence(bucket_of(shift(F.col(TIME), -tolerance), bucket), bucket_of("_upper", bucket))).alias("_rb")
-        ).distinct()
-        near = right.join(reach, (right[KEY] == reach[KEY]) & (bucket_of(right["_rt"], bucket) == reach["_rb"]), "left_semi")
-        current = round_(nxt, near).checkpoint()
-    else:
-        right.unpersist()
-        raise RuntimeError("as-received matching did not settle")
-    right.unpersist()
-    done = settled[0]
-    for part in settled[1:]:
-        done = done.unionByName(part)
-    partial = done.where(F.col("_state") == "some").select(KEY, TIME, arrival, F.col("_m._rt").alias("_vt"))
-    partial_rates = (
-        partial.join(versions, [KEY, "_vt"])
-        .where(F.col("_va") <= F.col(arrival))
-        .groupBy(KEY, TIME, arrival)
-        .agg(F.max("_vr").alias("_partial_rate"))
-    )
-    resolved = done.join(partial_rates, [KEY, TIME, arrival], "left").select(
+    full = match_instants(triples, right, KEY, TIME, tolerance, bucket)
+    late = F.coalesce(F.col("_m._complete") > F.col(arrival), F.lit(False))
+    seen = latest_arrived(full.where(late), valid_spots, tolerance, bucket, arrival)
+    return full.join(seen, [KEY, TIME, arrival], "left").select(
         KEY,
         TIME,
         arrival,
-        F.col("_full_t").alias("spot_timestamp"),
-        F.col("_full_r").alias("spot_mid_rate"),
-        F.when(F.col("_state") != "none", F.col("_m._rt")).alias("seen_spot_timestamp"),
-        F.when(F.col("_state") == "all", F.col("_m._rv.spot_mid_rate"))
-        .when(F.col("_state") == "some", F.col("_partial_rate"))
-        .alias("seen_spot_mid_rate"),
+        F.col("_m._rt").alias("spot_timestamp"),
+        F.col("_m._rv.spot_mid_rate").alias("spot_mid_rate"),
+        F.when(late, F.col("_seen.t")).otherwise(F.col("_m._rt")).alias("seen_spot_timestamp"),
+        F.when(late, F.col("_seen.rate")).otherwise(F.col("_m._rv.spot_mid_rate")).alias("seen_spot_mid_rate"),
     )
-    return resolved
 
 
 def adjust_prices_as_received(

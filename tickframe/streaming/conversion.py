@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.plans import fx
-from tickframe.plans.incremental import BatchStore, IncrementalConversion
+from tickframe.plans.incremental import IncrementalConversion
 from tickframe.streaming.feeds import run
 
 HOUR = dt.timedelta(hours=1)
@@ -78,27 +78,23 @@ def start_live_counts_stream(
     checkpoint: str,
     trigger_once: bool = True,
 ) -> StreamingQuery:
-    """Convert each price once, on arrival, with the spots that had arrived
-    by then; results are kept per batch and counted by
+    """Convert prices with the spots that had arrived by their own arrival.
+
+    What had arrived is told by ``received_at``, so a spot read after a price
+    that it preceded still revises it. Count the results with
     :func:`live_counts`."""
-    spot_store = BatchStore(spark, f"{output}/spots")
-    results = BatchStore(spark, f"{output}/results")
+    state = IncrementalConversion(spark, output, rules, per_row=True, as_received=True)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        new_prices, new_spots = _split(batch)
-        spot_store.put(batch_id, new_spots)
-        seen = spot_store.upto(batch_id)
-        converted = fx.adjust_prices_as_received(new_prices, seen, rules)
-        results.put(batch_id, converted)
-        results.commit(batch_id)
+        state.apply(batch_id, *_split(batch))
 
     writer = tagged_union(prices, spots).writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     return run(writer, trigger_once)
 
 
-def live_counts(spark: SparkSession, output: str) -> DataFrame:
+def live_counts(spark: SparkSession, output: str, rules: DataFrame) -> DataFrame:
     """Per pair: conversions so far, converted and failed."""
-    rows = BatchStore(spark, f"{output}/results").committed()
+    rows = IncrementalConversion(spark, output, rules, per_row=True, as_received=True).current()
     return rows.groupBy("ccy_pair").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(F.col("conversion_applied"), 1)).alias("n_applied"),

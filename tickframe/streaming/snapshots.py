@@ -4,7 +4,7 @@ Both keep a store of the snapshots received so far and, per micro-batch,
 recompute only what the new rows can change:
 
 * rolling volatility, keyed by (security, snapshot date): a row at ``t``
-  changes the results of its own date and of the date of ``t + (n - 1)``
+  changes the results of the dates from its own to that of ``t + (n - 1)``
   steps, and a date's results need the ``(n - 1)`` steps before it;
 * gap alerts, keyed by (security, gap start): a new time ``t`` changes the
   gap starting at the time before it and the gap starting at ``t``.
@@ -52,13 +52,12 @@ def start_rolling_stream(
     span = step * (window - 1)
     store = BatchStore(spark, f"{output}/store")
     table = KeyedBatchTable(spark, f"{output}/table", ["security_id", "snap_date"])
+    dates_reached = F.explode(F.sequence(F.to_date("snap_time"), F.to_date(shift("snap_time", span)))).alias("snap_date")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         store.put(batch_id, batch)
         fresh = spark.read.parquet(f"{store.root}/batch={batch_id}").where(F.col("snap_time").isNotNull())
-        touched = fresh.select(
-            "security_id", F.explode(F.array(F.to_date("snap_time"), F.to_date(shift("snap_time", span)))).alias("snap_date")
-        ).distinct()
+        touched = fresh.select("security_id", dates_reached).distinct()
 
         def recompute(keys: DataFrame) -> DataFrame:
             lo, hi = keys.agg(F.min("snap_date"), F.max("snap_date")).first()
@@ -68,9 +67,7 @@ def start_rolling_stream(
                 first = dt.datetime.combine(lo, dt.time()) - span
                 last = dt.datetime.combine(hi, dt.time()) + dt.timedelta(days=1)
                 rows = rows.where((F.col("snap_time") >= ntz_lit(first)) & (F.col("snap_time") < ntz_lit(last)))
-            placed = rows.withColumn(
-                "snap_date", F.explode(F.array_distinct(F.array(F.to_date("snap_time"), F.to_date(shift("snap_time", span)))))
-            )
+            placed = rows.select("*", dates_reached)
             needed = _null_safe_semi(placed, keys, ["security_id", "snap_date"])
             series = needed.withColumn("_series", F.struct("security_id", "snap_date"))
             out = gated_rolling(
