@@ -78,6 +78,11 @@ def spot_hourly_volatility(spark: SparkSession, folder: str) -> DataFrame:
     return spots.hourly_close_volatility(_t(spark, folder, "fx_spots"))
 
 
+def spot_return_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of daily spot returns between currency pairs."""
+    return spots.return_correlation(_t(spark, folder, "fx_spots"))
+
+
 def snapshot_duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot (security, time) groups with repeats, exact or conflicting."""
     return snapshots.duplicate_audit(_t(spark, folder, "quote_snapshots"))

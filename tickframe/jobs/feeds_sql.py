@@ -171,3 +171,18 @@ SELECT * FROM (
   FROM quote_snapshots
 ) WHERE reason IS NOT NULL
 """
+
+SPOT_RETURN_CORRELATION_SQL = """
+WITH closes AS (
+    SELECT ccy_pair, CAST(timestamp AS DATE) AS d, spot_mid_rate AS c
+    FROM fx_spots WHERE ccy_pair IS NOT NULL AND timestamp IS NOT NULL AND spot_mid_rate > 0
+    QUALIFY row_number() OVER (PARTITION BY ccy_pair, CAST(timestamp AS DATE) ORDER BY timestamp DESC, spot_mid_rate DESC) = 1
+), returns AS (
+    SELECT now.ccy_pair, now.d, ln(now.c / before.c) AS r
+    FROM closes AS now JOIN closes AS before ON now.ccy_pair = before.ccy_pair AND before.d = now.d - 1
+)
+SELECT a.ccy_pair AS pair_a, b.ccy_pair AS pair_b, count(*) AS n_days,
+       CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN corr(a.r, b.r) END AS correlation
+FROM returns AS a JOIN returns AS b ON a.d = b.d AND a.ccy_pair < b.ccy_pair
+GROUP BY ALL
+"""

@@ -48,6 +48,7 @@ def oracle_queries() -> dict[str, str]:
         "spot_duplicate_conflicts": feeds_sql.SPOT_CONFLICTS_SQL,
         "spot_hourly_asof_grid": feeds_sql.HOURLY_ASOF_GRID_SQL,
         "spot_hourly_volatility": feeds_sql.SPOT_HOURLY_VOLATILITY_SQL,
+        "spot_return_correlation": feeds_sql.SPOT_RETURN_CORRELATION_SQL,
         "snapshot_duplicate_audit": feeds_sql.SNAPSHOT_DUPLICATES_SQL,
         "snapshot_gap_report": feeds_sql.GAP_REPORT_SQL,
         "snapshot_contiguous_runs": feeds_sql.CONTIGUOUS_RUNS_SQL,

@@ -34,7 +34,8 @@ def tagged_union(prices: DataFrame, spots: DataFrame) -> DataFrame:
     return p.unionByName(s)
 
 
-def _split(batch: DataFrame):
+def split_union(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The price and the spot rows of a :func:`tagged_union` batch."""
     return (
         batch.where(F.col("_src") == "p").select(*PRICE_COLUMNS),
         batch.where(F.col("_src") == "s").select(*SPOT_COLUMNS),
@@ -58,7 +59,7 @@ def start_conversion_stream(
     state = IncrementalConversion(spark, output, rules, per_row=per_row)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        new_prices, new_spots = _split(batch)
+        new_prices, new_spots = split_union(batch)
         state.apply(batch_id, new_prices, new_spots)
 
     writer = tagged_union(prices, spots).writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
@@ -86,7 +87,7 @@ def start_live_counts_stream(
     state = IncrementalConversion(spark, output, rules, per_row=True, as_received=True)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        state.apply(batch_id, *_split(batch))
+        state.apply(batch_id, *split_union(batch))
 
     writer = tagged_union(prices, spots).writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     return run(writer, trigger_once)
