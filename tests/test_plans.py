@@ -1,6 +1,8 @@
 """Physical plans: work stays in the JVM, windows are shared, filters reach
 the scan."""
 
+import datetime as dt
+
 import pytest
 
 from tickframe.jobs import feeds, fx, rolling
@@ -50,3 +52,16 @@ def test_window_summary_uses_only_running_frames(spark, data_root):
     plan = plan_of(fx.spot_window_summary(spark, f"{data_root}/sf0.001"))
     frames = plan.split("specifiedwindowframe(RangeFrame, ")[1:]
     assert frames and all(f.startswith("unboundedpreceding$()") for f in frames)
+
+
+def test_conversion_scans_spots_once(spark, data_root):
+    plan = plan_of(fx.fx_adjust_prices(spark, f"{data_root}/sf0.001"))
+    assert plan.count("spot_mid_rate:double>") == 1
+
+
+def test_long_windows_copy_a_row_at_most_once(spark):
+    from tickframe.operators.series import WEEK, with_time_context
+
+    rows = spark.sql("SELECT timestamp_ntz'2021-11-01' + make_dt_interval(0, id) AS t FROM range(0, 5000, 7)")
+    copies = with_time_context(rows, "t", dt.timedelta(hours=2000), WEEK).groupBy("t").count()
+    assert copies.agg({"count": "max"}).first()[0] == 2

@@ -16,10 +16,9 @@ Plan, chosen to hold at scale:
    ``(key, time bucket)`` window partitions; a running ``last(..., ignorenulls)``
    carries the latest right instant forward. Bucketing by time splits a hot
    key over many tasks instead of one.
-3. Instants whose own bucket holds no earlier right instant take the last
-   right instant of the nearest earlier bucket within reach of the
-   tolerance, from a small per-(key, bucket) table (its size grows with key
-   count times time span, not with rows).
+3. Right instants that the next bucket can still reach are copied into it.
+   Buckets are never narrower than the tolerance, so there are at most two
+   copies, and right rows are scanned and grouped once.
 4. The tolerance is applied last; per-row callers join the matched instants
    back on (key, time), which adaptive execution splits if one instant is hot.
 
@@ -34,9 +33,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.functions.timecols import bucket_of, micros, shift
+from tickframe.functions.timecols import bucket_of, shift
 
 HOUR = dt.timedelta(hours=1)
+MICROSECOND = dt.timedelta(microseconds=1)
 
 
 def latest_right_instants(right: DataFrame, key: str, time: str, values: Sequence[str]) -> DataFrame:
@@ -61,9 +61,8 @@ def match_instants(
 ) -> DataFrame:
     """Attach ``_m = struct(_rt, _rv)`` (or NULL) to each left instant.
 
-    ``bucket`` sets how finely each key's timeline is split over tasks: a
-    (key, bucket) window partition holds that span's instants, so at very
-    large volumes choose minutes rather than hours.
+    ``bucket`` sets how finely each key's timeline is split over tasks; one
+    narrower than ``tolerance`` counts as that wide.
 
     ``instants`` should be distinct on (key, time); other columns ride
     along, and instants with a NULL key or time simply get no match.
@@ -73,9 +72,12 @@ def match_instants(
     carried = ["_rt"] + [c for c in right_latest.columns if c not in (key, "_rt")]
     match_type = right_latest.select(F.struct(*carried).alias("_m")).schema["_m"].dataType
     extra = [c for c in instants.columns if c not in (key, time)]
+    width = max(bucket, tolerance)
+    reached = F.sequence(bucket_of("_rt", width), bucket_of(shift("_rt", tolerance - MICROSECOND), width))
     left_rows = instants.select(
         F.col(key),
         F.col(time).alias("_t"),
+        bucket_of(time, width).alias("_b"),
         F.lit(1).alias("_kind"),
         F.lit(None).cast(match_type).alias("_m"),
         *[F.col(c) for c in extra],
@@ -83,46 +85,19 @@ def match_instants(
     right_rows = right_latest.select(
         F.col(key),
         F.col("_rt").alias("_t"),
+        F.explode(reached).alias("_b"),
         F.lit(0).alias("_kind"),
         F.struct(*carried).alias("_m"),
         *[F.lit(None).cast(instants.schema[c].dataType).alias(c) for c in extra],
     )
-    both = left_rows.unionByName(right_rows).withColumn("_b", bucket_of("_t", bucket))
     # Right before left at equal times: a right row at t itself matches.
     running = (
         Window.partitionBy(key, "_b")
         .orderBy("_t", "_kind")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    in_bucket = both.withColumn("_m", F.last("_m", ignorenulls=True).over(running)).where(F.col("_kind") == 1)
-
-    # Latest right instant of the nearest earlier bucket that can still be
-    # within tolerance, for instants whose own bucket has none before them.
-    reach = max(1, -(-micros(tolerance) // micros(bucket)))
-    right_buckets = right_latest.groupBy(F.col(key), bucket_of("_rt", bucket).alias("_sb")).agg(
-        F.max(F.struct(*carried)).alias("_last")
-    )
-    if reach == 1:
-        carry = right_buckets.select(key, (F.col("_sb") + 1).alias("_b"), F.col("_last").alias("_carry"))
-    else:
-        # Buckets narrower than the tolerance: the latest earlier bucket with
-        # a right instant, found by one window over the per-(key, bucket)
-        # rows of both sides (left rows order before the right row of their
-        # own bucket, so the frame holds earlier buckets only). Stale carries
-        # fail the tolerance test below.
-        left_buckets = instants.select(F.col(key), bucket_of(time, bucket).alias("_b")).distinct()
-        rows = left_buckets.select(key, "_b", F.lit(1).alias("_is_left"), F.lit(None).cast(match_type).alias("_last")).unionByName(
-            right_buckets.select(key, F.col("_sb").alias("_b"), F.lit(0).alias("_is_left"), "_last")
-        )
-        earlier = Window.partitionBy(key).orderBy(F.col("_b"), F.col("_is_left").desc()).rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-        carry = (
-            rows.withColumn("_carry", F.last("_last", ignorenulls=True).over(earlier))
-            .where(F.col("_is_left") == 1)
-            .select(key, "_b", "_carry")
-        )
-    merged = in_bucket.join(carry, [key, "_b"], "left").withColumn("_m", F.coalesce("_m", "_carry"))
+    latest = F.last("_m", ignorenulls=True).over(running)
+    merged = left_rows.unionByName(right_rows).withColumn("_m", latest).where(F.col("_kind") == 1)
     within = F.col("_m._rt") > shift(F.col("_t"), -tolerance)
     return merged.select(
         F.col(key),

@@ -36,8 +36,9 @@ def series_order(time: str, tiebreak: Sequence[str]) -> list[Column]:
 
 def with_time_context(df: DataFrame, time: str, span: dt.timedelta, split_every: dt.timedelta) -> DataFrame:
     """Add ``_b`` (target bucket) and ``_ctx`` (copy) so that bucket ``b``
-    holds its own rows plus every row within ``span`` before its start."""
-    w = micros(split_every)
+    holds its own rows plus every row within ``span`` before its start.
+    Buckets are at least as wide as ``span``, so a row is in two at most."""
+    w = micros(max(split_every, span))
     us = to_micros(time)
     own = floor_div(us, w)
     last = floor_div(us + F.lit(micros(span)), w)
