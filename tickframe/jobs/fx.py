@@ -203,7 +203,8 @@ def fx_adjust_daily_backfill(spark: SparkSession, folder: str, output: str | Non
 
     output = output or new_work_dir(spark, "fx_daily")
     adjusted = fx_adjust_prices(spark, folder).withColumn("price_date", F.to_date("timestamp"))
-    adjusted.write.mode("overwrite").partitionBy("price_date").parquet(output)
+    # An hour's rows meet in one task, so a date gets few files but many writers.
+    adjusted.repartition("price_date", F.hour("timestamp")).write.mode("overwrite").partitionBy("price_date").parquet(output)
     return read_daily(spark, output, "price_date", fx.OUTPUT, adjusted.schema)
 
 
