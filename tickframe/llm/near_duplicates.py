@@ -93,8 +93,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     cost one row each from there on. In a table's bucket every member is compared
     with its smallest id, never with all others. Members still apart after that
     are compared with the largest id and with a member picked by hash, a
-    different one in each table, so that documents which resemble neither end of
-    a large bucket still meet those they do resemble.
+    different one in each table. Each bucket is also divided by the next hash of
+    both collections, and the parts are treated likewise: in a bucket crowded by a
+    passage that many documents share, those that resemble each other still meet.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signatures = written(
@@ -105,10 +106,12 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
         signatures.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("hashes_a").alias("hashes_a"), F.first("hashes_b").alias("hashes_b")),
         "classes",
     )
+    following = lambda hashes, at: F.get(hashes, (F.col(at) + 1) % COLLECTION)
     keys = (
-        classes.select("first_id", F.posexplode("hashes_a").alias("i", "hash_a"), "hashes_b")
-        .select("first_id", "i", "hash_a", F.posexplode("hashes_b").alias("j", "hash_b"))
-        .select("first_id", F.xxhash64("i", "hash_a", "j", "hash_b").alias("key"))
+        classes.select("first_id", F.posexplode("hashes_a").alias("i", "hash_a"), "hashes_a", "hashes_b")
+        .select("first_id", "i", "hash_a", following("hashes_a", "i").alias("next_a"), F.posexplode("hashes_b").alias("j", "hash_b"), "hashes_b")
+        .select("first_id", F.xxhash64("i", "hash_a", "j", "hash_b").alias("whole"), "next_a", following("hashes_b", "j").alias("next_b"))
+        .select("first_id", F.explode(F.array("whole", F.xxhash64("whole", "next_a", "next_b"))).alias("key"))
     )
     buckets = (
         keys.groupBy("key")
