@@ -1,20 +1,22 @@
 """Streams over quote snapshots: gated rolling volatility and gap alerts.
 
 Both keep a store of the snapshots received so far and, per micro-batch,
-recompute only what the new rows can change:
+read and recompute only what the new rows can change:
 
 * rolling volatility, keyed by (security, snapshot date): a row at ``t``
   changes the results of the dates from its own to that of ``t + (n - 1)``
   steps, and a date's results need the ``(n - 1)`` steps before it;
 * gap alerts, keyed by (security, gap start): a new time ``t`` changes the
-  gap starting at the time before it and the gap starting at ``t``.
+  gap starting at the time before it and the gap starting at ``t``. A small table
+  of each security's first and last time per day gives the neighbours of a day,
+  so that only days with new times are read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -91,12 +93,34 @@ def rolling_result(spark: SparkSession, output: str) -> DataFrame:
     return KeyedBatchTable(spark, f"{output}/table", ["security_id", "snap_date"]).current().select(*OUTPUT)
 
 
+def _times_around(rows: DataFrame, days: DataFrame, touched: DataFrame) -> DataFrame:
+    """All times of the ``touched`` days of each security, the last time before
+    each such day and the first after it. ``days`` holds the first and last time
+    per security and day, in one or more rows."""
+    lo, hi = touched.agg(F.min("day"), F.max("day")).first()
+    if lo is None:
+        return rows.select("security_id", "snap_time").where(F.lit(False))
+    in_range = F.col("snap_time").between(ntz_lit(dt.datetime.combine(lo, dt.time.min)), ntz_lit(dt.datetime.combine(hi, dt.time.max)))
+    own = rows.where(in_range).withColumn("day", F.to_date("snap_time")).join(touched, ["security_id", "day"], "left_semi")
+    by_day = Window.partitionBy("security_id").orderBy("day")
+    beside = (
+        days.join(touched.select("security_id").distinct(), "security_id", "left_semi")
+        .groupBy("security_id", "day")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .withColumn("beside", F.array(F.lag("last").over(by_day), F.lead("first").over(by_day)))
+        .join(touched, ["security_id", "day"], "left_semi")
+        .select("security_id", F.explode("beside").alias("snap_time"))
+    )
+    return own.select("security_id", "snap_time").unionByName(beside.where(F.col("snap_time").isNotNull()))
+
+
 def start_gap_alert_stream(
     spark: SparkSession, snapshots: DataFrame, output: str, checkpoint: str, step: dt.timedelta = HOUR, trigger_once: bool = True
 ) -> StreamingQuery:
     """Raise, split or withdraw gap alerts as snapshots stream in. Read the
     current alerts with :func:`gap_alerts`."""
     store = BatchStore(spark, f"{output}/store")
+    days = BatchStore(spark, f"{output}/days")
     table = KeyedBatchTable(spark, f"{output}/table", ["security_id", "gap_after"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -104,9 +128,11 @@ def start_gap_alert_stream(
         fresh = spark.read.parquet(f"{store.root}/batch={batch_id}").where(
             F.col("security_id").isNotNull() & F.col("snap_time").isNotNull()
         )
-        securities = fresh.select("security_id").distinct()
-        history = _null_safe_semi(store.upto(batch_id), securities, ["security_id"])
-        times = snapshot_plans.with_previous_time(snapshot_plans.distinct_times(history))
+        ends = fresh.groupBy("security_id", F.to_date("snap_time").alias("day")).agg(F.min("snap_time").alias("first"), F.max("snap_time").alias("last"))
+        days.put(batch_id, ends)
+        touched_days = spark.read.parquet(f"{days.root}/batch={batch_id}")
+        around = _times_around(store.upto(batch_id), days.upto(batch_id), touched_days)
+        times = snapshot_plans.with_previous_time(snapshot_plans.distinct_times(around))
         new_times = fresh.select("security_id", "snap_time").distinct()
         with_prev = times.join(new_times, ["security_id", "snap_time"], "left_semi")
         touched = with_prev.select("security_id", F.col("snap_time").alias("gap_after")).unionByName(
