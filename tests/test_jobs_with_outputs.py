@@ -110,6 +110,20 @@ def test_requests_job_with_no_valid_request(spark, data_root, scratch):
     assert out.count() == 0 and out.columns[0] == "request_id"
 
 
+def test_every_accepted_request_gets_a_report(spark, scratch):
+    # Made-up snapshots and requests; the second request's range holds no snapshot.
+    hours = [dt.datetime(2021, 11, 1, h) for h in range(4)]
+    spark.createDataFrame([(h, "S", 1.0, 1.0, 1.0) for h in hours], "snap_time timestamp_ntz, security_id string, bid double, mid double, ask double").write.parquet(f"{scratch}/quote_snapshots.parquet")
+    spark.createDataFrame(
+        [(1, "2021-11-01 00:00:00", "2021-11-02 00:00:00", 7, 2, hours[0]), (2, "2020-01-01 00:00:00", "2020-01-02 00:00:00", 7, 2, hours[0])],
+        "request_id long, start_output string, end_output string, lookback_days int, rolling_window int, submitted_at timestamp_ntz",
+    ).write.parquet(f"{scratch}/report_requests.parquet")
+    out = rolling.rolling_stdev_requests(spark, scratch, f"{scratch}/req")
+    assert [r.request_id for r in out.collect()] == [1] * 4
+    empty = spark.read.option("header", True).option("sep", ";").csv(f"{scratch}/req/reports/request_id=2")
+    assert empty.count() == 0 and empty.columns == out.columns[1:]
+
+
 def test_upsert_of_empty_tables_is_empty(spark, data_root, scratch):
     from tickframe.plans.incremental import upsert_by_arrival
 
