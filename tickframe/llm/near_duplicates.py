@@ -93,7 +93,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     cost one row each from there on. In a table's bucket every member is compared
     with its smallest id, never with all others. Members still apart after that
     are compared with the largest id and with a member picked by hash, a
-    different one in each table. Each bucket is also divided by the next hash of
+    different one in each table. Larger buckets are also divided by the next hash of
     both collections, and the parts are treated likewise: in a bucket crowded by a
     passage that many documents share, those that resemble each other still meet.
     """
@@ -110,16 +110,19 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     keys = (
         classes.select("first_id", F.posexplode("hashes_a").alias("i", "hash_a"), "hashes_a", "hashes_b")
         .select("first_id", "i", "hash_a", following("hashes_a", "i").alias("next_a"), F.posexplode("hashes_b").alias("j", "hash_b"), "hashes_b")
-        .select("first_id", F.xxhash64("i", "hash_a", "j", "hash_b").alias("whole"), "next_a", following("hashes_b", "j").alias("next_b"))
-        .select("first_id", F.explode(F.array("whole", F.xxhash64("whole", "next_a", "next_b"))).alias("key"))
-    )
-    buckets = (
-        keys.groupBy("key")
-        .agg(F.min("first_id").alias("low"), F.max("first_id").alias("high"), F.min_by("first_id", F.xxhash64("first_id", "key")).alias("any"))
-        .where("low < high")
+        .select("first_id", F.xxhash64("i", "hash_a", "j", "hash_b").alias("key"), F.xxhash64("next_a", following("hashes_b", "j")).alias("part"))
     )
+
+    def with_bucket(members: DataFrame) -> DataFrame:
+        buckets = members.groupBy("key").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high"), F.min_by("first_id", F.xxhash64("first_id", "key")).alias("any"), F.count("key").alias("size"))
+        return members.join(buckets.where("low < high"), "key")
+
+    met = written(with_bucket(keys), "buckets")
+    # Three members all meet one another; only larger buckets need parts.
+    parts = with_bucket(met.where("size > 3").select("first_id", F.xxhash64("key", "part").alias("key")))
+    ends = ["first_id", "low", "high", "any"]
     pairs = written(
-        keys.join(buckets, "key")
+        met.select(ends).unionByName(parts.select(ends))
         .select("first_id", F.explode(F.array("low", "high", "any")).alias("other"), "low")
         .where("first_id <> other")
         .groupBy(F.least("first_id", "other").alias("a"), F.greatest("first_id", "other").alias("b"))
