@@ -27,6 +27,31 @@ def shingles(text, size):
     return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
+def grouped_by_brute_force(sets, percent):
+    group = list(range(len(sets)))
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        shared = len(sets[a] & sets[b])
+        if 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    return group
+
+
+def test_near_copies_meet_among_documents_on_one_template(spark):
+    rng = random.Random(8)
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    template, texts = words(150), []
+    for _ in range(250):
+        common = words(9)
+        texts += [" ".join(template + common + words(13)) for _ in range(2)]
+    rng.shuffle(texts)
+    group = grouped_by_brute_force([shingles(t, 4) for t in texts], 80)
+    assert len(set(group)) == 250
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicate_groups(docs, 4, 80).collect()}
+    assert found == dict(enumerate(group))
+
+
 def test_groups_equal_pairwise_comparison(spark):
     rng = random.Random(3)
     texts = []

@@ -25,6 +25,8 @@ from tickframe.llm.words import SPACED, mix, odd_constants, scan_words, shingle_
 #: 2 * (1 - 0.8 ** 2) ** 8, about 1 in 1,800; at 90 % it is 1 in 300,000.
 COLLECTION = 8
 MINIMUMS = 2
+#: Members of a bucket that one task row compares with as many others.
+BLOCK = 256
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
@@ -79,6 +81,27 @@ def _with_group(df: DataFrame, groups: DataFrame, node: str) -> DataFrame:
     return df.join(own, node, "left").withColumn(f"group_{node}", F.coalesce("_group", node)).drop("_group")
 
 
+def _pairs_across_groups(members: DataFrame, percent: int) -> DataFrame:
+    """All pairs of ``members`` (key, size, first_id, n_shingles, group) that share
+    a key but no group, except those whose sizes alone rule out ``percent`` %.
+
+    The members of a key are dealt into blocks, and every two blocks meet under a
+    key of their own, so a crowded bucket spreads over many tasks.
+    """
+    mixed = members.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
+    blocks = F.ceil(F.col("size") / BLOCK)
+    dealt = members.join(mixed.select("key"), "key").withColumn("block", F.pmod(F.xxhash64("first_id"), blocks))
+    side = lambda name, others: dealt.select(
+        "key", *(F.col(c).alias(f"{c}_{name}") for c in ("first_id", "n_shingles", "group")), *others
+    )
+    left = side("x", [F.col("block").alias("i"), F.explode(F.sequence("block", blocks - 1)).alias("j")])
+    right = side("y", [F.explode(F.sequence(F.lit(0).cast("long"), "block")).alias("i"), F.col("block").alias("j")])
+    alike = 100 * F.least("n_shingles_x", "n_shingles_y") >= percent * F.greatest("n_shingles_x", "n_shingles_y")
+    once = (F.col("i") < F.col("j")) | (F.col("first_id_x") < F.col("first_id_y"))
+    met = left.join(right, ["key", "i", "j"]).where((F.col("group_x") != F.col("group_y")) & once & alike)
+    return met.select(F.least("first_id_x", "first_id_y").alias("a"), F.greatest("first_id_x", "first_id_y").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents (``doc_id`` long, ``text``) whose sets of ``shingle``-word
     sequences share at least ``percent`` % of their union, directly or through
@@ -91,11 +114,12 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
 
     Equal sets are folded into one representative first, so groups of copies
     cost one row each from there on. In a table's bucket every member is compared
-    with its smallest id, never with all others. Members still apart after that
-    are compared with the largest id and with a member picked by hash, a
-    different one in each table. Larger buckets are also divided by the next hash of
-    both collections, and the parts are treated likewise: in a bucket crowded by a
-    passage that many documents share, those that resemble each other still meet.
+    with its smallest id, and members still apart after that with the largest id
+    and with a member picked by hash, a different one in each table. This joins
+    most groups at the cost of a few pairs per member. Then all members of a
+    bucket that are still in different groups are compared with each other, so no
+    two documents that share a bucket stay apart unseen: many unlike documents on
+    one template cost the square of their number.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signatures = written(
@@ -103,27 +127,18 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
         "signatures",
     )
     classes = written(
-        signatures.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("hashes_a").alias("hashes_a"), F.first("hashes_b").alias("hashes_b")),
+        signatures.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("hashes_a").alias("hashes_a"), F.first("hashes_b").alias("hashes_b")),
         "classes",
     )
-    following = lambda hashes, at: F.get(hashes, (F.col(at) + 1) % COLLECTION)
     keys = (
-        classes.select("first_id", F.posexplode("hashes_a").alias("i", "hash_a"), "hashes_a", "hashes_b")
-        .select("first_id", "i", "hash_a", following("hashes_a", "i").alias("next_a"), F.posexplode("hashes_b").alias("j", "hash_b"), "hashes_b")
-        .select("first_id", F.xxhash64("i", "hash_a", "j", "hash_b").alias("key"), F.xxhash64("next_a", following("hashes_b", "j")).alias("part"))
+        classes.select("first_id", F.posexplode("hashes_a").alias("i", "hash_a"), "hashes_b")
+        .select("first_id", "i", "hash_a", F.posexplode("hashes_b").alias("j", "hash_b"))
+        .select("first_id", F.xxhash64("i", "hash_a", "j", "hash_b").alias("key"))
     )
-
-    def with_bucket(members: DataFrame) -> DataFrame:
-        buckets = members.groupBy("key").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high"), F.min_by("first_id", F.xxhash64("first_id", "key")).alias("any"), F.count("key").alias("size"))
-        return members.join(buckets.where("low < high"), "key")
-
-    met = written(with_bucket(keys), "buckets")
-    # Three members all meet one another; only larger buckets need parts.
-    parts = with_bucket(met.where("size > 3").select("first_id", F.xxhash64("key", "part").alias("key")))
-    ends = ["first_id", "low", "high", "any"]
+    buckets = keys.groupBy("key").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high"), F.min_by("first_id", F.xxhash64("first_id", "key")).alias("any"), F.count("key").alias("size"))
+    met = written(keys.join(buckets.where("low < high"), "key"), "buckets")
     pairs = written(
-        met.select(ends).unionByName(parts.select(ends))
-        .select("first_id", F.explode(F.array("low", "high", "any")).alias("other"), "low")
+        met.select("first_id", F.explode(F.array("low", "high", "any")).alias("other"), "low")
         .where("first_id <> other")
         .groupBy(F.least("first_id", "other").alias("a"), F.greatest("first_id", "other").alias("b"))
         .agg(F.max(F.col("other") == F.col("low")).alias("to_lowest")),
@@ -133,8 +148,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     apart = _with_group(_with_group(pairs.where("not to_lowest"), groups, "a"), groups, "b").where("group_a <> group_b")
     found = _linked(apart.select("a", "b"), docs, shingle, percent)
     merged = connected_components(_with_group(_with_group(found, groups, "a"), groups, "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
-    components = _with_group(classes.select("digest", "first_id"), groups, "first_id").join(merged, F.col("group_first_id") == merged.node, "left")
-    labels = components.select("digest", F.coalesce("component", "group_first_id").alias("group_id"))
+    components = _with_group(classes.select("digest", "first_id", "n_shingles"), groups, "first_id").join(merged, F.col("group_first_id") == merged.node, "left")
+    components = written(components.select("digest", "first_id", "n_shingles", F.coalesce("component", "group_first_id").alias("group")), "groups")
+
+    # Three members have all met one another; in larger buckets some have not.
+    crowded = met.where("size > 3").select("key", "size", "first_id").join(components.drop("digest"), "first_id")
+    unseen = written(_pairs_across_groups(crowded, percent).join(pairs.select("a", "b"), ["a", "b"], "left_anti"), "unseen")
+    group = lambda node: components.select(F.col("first_id").alias(node), F.col("group").alias(f"group_{node}"))
+    found = _linked(unseen, docs, shingle, percent).join(group("a"), "a").join(group("b"), "b")
+    last = connected_components(found.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+    labels = components.join(last, components.group == last.node, "left").select("digest", F.coalesce("component", "group").alias("group_id"))
     return signatures.join(labels, "digest", "left").select(
         "doc_id",
         "n_shingles",
