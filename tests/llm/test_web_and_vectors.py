@@ -61,6 +61,20 @@ def test_main_text():
     assert main_text(plain) == "\n".join(" ".join([w] * 30) for w in ("many words", "more words"))
 
 
+@pytest.mark.parametrize("wrapper", ['div class="has-sidebar"', 'div id="content-sidebar-wrap"', 'div class="no-sidebar"', "form action=x", 'div class="x hidden md:block"', 'div class="widget"'])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_wrappers_keep_the_article(wrapper, inner):
+    text = "The article has a good many words. " * 5
+    page = f"""<body><nav>Top</nav><{wrapper}><{inner}><p>{text}</p><p>{text}</p></{inner}><div class="sidebar"><p>Other things to read</p></div>
+    <div id="comments"><article class="comment"><p>{text}</p></article></div></{wrapper.split()[0]}><footer>End</footer></body>"""
+    assert main_text(page) == "\n".join([text.strip()] * 2)
+
+
+def test_hidden_elements_are_left_out():
+    for hidden in ("hidden", 'class="a" hidden=""', "style='color: red; display: none'"):
+        assert main_text(f"<div><p>Shown text</p><p {hidden}>Secret</p></div>") == "Shown text"
+
+
 @pytest.mark.parametrize("block", [1, 3, 1000])
 def test_token_counts_join_blocks(spark, scratch, block):
     files = {"a": [5, 6, 9, 9, 7, 9], "b": [9], "c": [1, 2, 3], "d": [], "e": [1, 9, 2]}

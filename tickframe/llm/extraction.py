@@ -22,26 +22,30 @@ BLOCKS = frozenset(
 #: A start tag of the first ends the open element of the second kind.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table article section div main body td th blockquote".split())
-DROPPED = frozenset("head nav footer aside form button select menu dialog svg canvas audio video object".split()) | frozenset(RAW)
+DROPPED = frozenset("head nav footer aside button select menu dialog svg canvas audio video object".split()) | frozenset(RAW)
 ARTICLES = frozenset(("article", "main"))
-#: Words in a class, id or role that mark everything but the article.
+#: Words in a class, id or role that mark everything but the article, unless the
+#: element wraps it: ``has-sidebar`` often names the whole page.
 MARKS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo"
     " cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice notices paywall popup promo promotion related"
     " respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none""", re.I)
+NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
+HIDDEN = re.compile(rf"(?:^|\s)hidden(?:[\s=/]|$)|{NO_DISPLAY.pattern}", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+)))?""")
 MARK_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Node:
-    __slots__ = ("chars", "children", "end", "link_chars", "link_tags", "name", "parent", "start", "sum", "tags")
+    __slots__ = ("at", "chars", "children", "end", "link_chars", "link_tags", "mark", "name", "parent", "start", "sum", "tags")
 
     def __init__(self, name, parent, start):
         self.name, self.parent, self.start, self.end = name, parent, start, None
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.sum, self.children = 0.0, []
+        self.at, self.mark = 0, 0.0
 
 
 def _unwanted(name: str, attributes: str, in_article: bool) -> bool:
@@ -49,14 +53,51 @@ def _unwanted(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or name in ("html", "body") or name in ARTICLES:
         return False
-    if HIDDEN.search(attributes):
-        return True
-    return any(word.lower() in MARKS for found in NAMED.findall(attributes) for word in MARK_WORD.findall("".join(found)))
+    # The first search is quick; the second tells names from quoted values.
+    return bool(HIDDEN.search(attributes)) and any(
+        name.lower() == "hidden" or name.lower() == "style" and NO_DISPLAY.search("".join(value)) for name, *value in ATTRIBUTE.findall(attributes)
+    )
 
 
-def _parse(html: str) -> tuple[Node, list[str | None]]:
+def _mark(name: str, attributes: str) -> float:
+    """The share of the page's text above which an element is the page's wrapper
+    in spite of its name; 0 for elements that nothing marks."""
+    if name in ("html", "body"):
+        return 0.0
+    mark = 0.5 if name == "form" else 0.0
+    for found in NAMED.findall(attributes):
+        for label in "".join(found).split():
+            marked = [word.lower() in MARKS for word in MARK_WORD.findall(label)]
+            if any(marked):
+                mark = max(mark, 0.9 if all(marked) else 0.5)
+    return mark
+
+
+def _wrappers(root: Node) -> tuple[set[int], bool]:
+    """Where the marked elements start that hold the article, and whether there
+    are others. The largest article or main element is the article; without one,
+    elements with most of the text outside links hold it."""
+    order = [root]
+    for node in order:
+        order.extend(node.children)
+    plain = lambda node: node.chars - node.link_chars
+    marked = [node for node in order if node.mark and node.name not in ARTICLES]
+    article = max((node for node in order if node.name in ARTICLES and not node.mark and node.chars), key=plain, default=None)
+    if article is None:
+        wrappers = {node.at for node in marked if plain(node) > node.mark * plain(root)}
+    else:
+        wrappers = set()
+        while article is not root:
+            article = article.parent
+            if article.mark:
+                wrappers.add(article.at)
+    return wrappers, any(node.at not in wrappers for node in marked)
+
+
+def _parse(html: str, wrappers: set[int] | None = None) -> tuple[Node, list[str | None]]:
     """The tree of wanted elements, and the page's text in pieces, where None
-    ends a block. A node's text is ``pieces[start:end]``."""
+    ends a block. A node's text is ``pieces[start:end]``. Of marked elements only
+    those that start at ``wrappers`` are wanted; all are if it is None."""
     root = Node("html", None, 0)
     node, pieces, at, dropping, articles = root, [], 0, 0, 0
     opened: Counter[str] = Counter()
@@ -106,7 +147,9 @@ def _parse(html: str) -> tuple[Node, list[str | None]]:
         node = Node(name, node, len(pieces))
         opened[name] += 1
         articles += name in ARTICLES
-        if _unwanted(name, tag[3], articles > 0):
+        node.at, node.mark = tag.start(), _mark(name, tag[3])
+        marked = node.mark and name not in ARTICLES and wrappers is not None and node.at not in wrappers
+        if marked or _unwanted(name, tag[3], articles > 0):
             node.end = -1
             dropping += 1
     if at < len(html) and not dropping:
@@ -182,6 +225,9 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     body, pieces = _parse(html)
+    wrappers, others = _wrappers(body)
+    if others:
+        body, pieces = _parse(html, wrappers)
     node = _content(body)
     blocks, block = [], []
     for piece in [*pieces[node.start : node.end], None]:
