@@ -127,6 +127,11 @@ def test_languages_on_held_out_texts(spark):
     assert docs.select(identify(F.col("text"), nothing).alias("p")).first().p.lang == "und"
 
 
+def test_a_small_share_of_a_large_language_is_learned(spark):
+    texts = spark.range(10_000_000).selectExpr("id doc_id", "'some words' text", "'en' lang")
+    assert learn_languages(texts, samples=8).languages == ["en"]
+
+
 @pytest.mark.parametrize("languages", [2, 4, 5, 12])
 def test_codewords_differ(languages):
     codes = codewords(languages)

@@ -120,8 +120,10 @@ def learn_languages(labelled: DataFrame, samples: int = 2000) -> LanguageModel:
     languages = sorted(counts)
     if not languages:
         return fit(np.zeros((0, FEATURES)), np.zeros(0, np.int64), [])
-    share = F.element_at(F.create_map(*(F.lit(x) for lang in languages for x in (lang, int(1e6 * min(1, samples / len(languages) / counts[lang]))))), F.col("lang"))
-    picked = labelled.where(F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), "text")), F.lit(1_000_000)) < share)
+    share = F.element_at(F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, samples / len(languages) / counts[lang])))), F.col("lang"))
+    # 53 bits of the hash, all that a double holds: no share is too small for them.
+    draw = F.shiftrightunsigned(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), "text")), 11) / F.lit(float(1 << 53))
+    picked = labelled.where(draw < share)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
