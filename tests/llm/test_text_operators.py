@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.texts import odd_documents
 from tickframe.llm.decontamination import leak_report
 from tickframe.llm.language import codewords, identify, learn_languages
-from tickframe.llm.mixing import mix_sources
+from tickframe.llm.mixing import mix_sources, mixed_documents
 from tickframe.llm.near_duplicates import near_duplicate_groups
 from tickframe.llm.phrase_index import PhraseIndex
 from tickframe.llm.surrogates import assign_surrogates, replace_private_data
@@ -170,3 +170,12 @@ def test_mix_meets_targets(spark):
     for size, target in sources:
         own = sum(r.taken for r in found if (r.source_size, r.target) == (size, target))
         assert abs(own - target) <= 1.5 and target <= 2 * size
+
+
+def test_mix_keeps_documents_without_an_id(spark):
+    docs = [(i if i % 3 else None, "ab"[i % 2], f"text{i} " * (1 + i % 7)) for i in range(300)]
+    table = spark.createDataFrame(docs, "doc_id long, source string, text string")
+    found = mixed_documents(table, weights=(1, 1), share=0.5).collect()
+    words = sum(len(text.split()) for _, _, text in docs)
+    assert sum(r.taken for r in found) == pytest.approx(0.5 * words, abs=2)
+    assert 20 < sum(r.doc_id is None for r in found) < 80

@@ -54,6 +54,27 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     return ranked.withColumn("target", F.when(F.col("capped"), F.col("limit")).otherwise(level * F.col("weight"))).select("source", "source_size", "target")
 
 
+def _joined(left: DataFrame, right: DataFrame, how: str, *also: str) -> DataFrame:
+    """Join on the source, NULL included, and further columns."""
+    renamed = right.withColumnsRenamed({c: f"_{c}" for c in ("source", *also)})
+    condition = F.col("source").eqNullSafe(F.col("_source"))
+    for c in also:
+        condition &= F.col(c) == F.col(f"_{c}")
+    return left.join(renamed, condition, how).drop(*(f"_{c}" for c in ("source", *also)))
+
+
+def _measured(docs: DataFrame, seed: int, *also: Column) -> DataFrame:
+    """Size and sampling key of each document. One without an id draws by its text."""
+    drawn = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    draw = (F.pmod(drawn, F.lit(1 << 52)) + 1) / F.lit(float((1 << 52) + 1))
+    return docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), (-F.log(draw) / text_quality(F.col("text"))).alias("key"), *also)
+
+
+def _with_taken(measured: DataFrame, plan: DataFrame) -> DataFrame:
+    sampled = F.when(F.col("key") < F.col("last_key"), F.col("size")).when(F.col("key") == F.col("last_key"), F.expr("size * rest div key_size")).otherwise(0)
+    return _joined(measured, plan, "inner").withColumn("taken", (F.col("epochs") * F.col("size") + sampled).cast("long"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
     """How many words of each document (doc_id, source, text) the mix takes.
 
@@ -62,12 +83,19 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     is a source of its own. The document at which a target is reached gives only
     the words still missing; rows that repeat it share them. The same rows and
     ``seed`` give the same mix. Other columns are not read.
+    """
+    measured, plan = _plan(docs, weights, share, most, seed)
+    return _with_taken(measured, plan).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def _plan(docs: DataFrame, weights: tuple[float, ...], share: float, most: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The measured documents, and for each source its whole epochs and the key
+    up to which its documents join once more.
 
     Keys are first summed in ``BUCKETS`` ranges per source, so that only the range
     in which a target is reached is ever sorted, however large the source is.
     """
-    draw = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 1) / F.lit(float((1 << 52) + 1))
-    measured = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), (-F.log(draw) / text_quality(F.col("text"))).alias("key"))
+    measured = _measured(docs, seed)
     measured = written(measured.withColumn("bucket", F.floor((1 - F.exp(-F.col("key"))) * BUCKETS).cast("int")), "sizes")
 
     buckets = written(measured.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size")), "buckets")
@@ -80,25 +108,15 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
         running = Window.partitionBy("source").orderBy(order)
         return parts.withColumn("rest", F.col(budget) - F.sum(size).over(running) + F.col(size)).where(f"rest > 0 and rest <= {size}")
 
-    def joined(left: DataFrame, right: DataFrame, how: str, *also: str) -> DataFrame:
-        """Join on the source, NULL included, and further columns."""
-        renamed = right.withColumnsRenamed({c: f"_{c}" for c in ("source", *also)})
-        condition = F.col("source").eqNullSafe(F.col("_source"))
-        for c in also:
-            condition &= F.col(c) == F.col(f"_{c}")
-        return left.join(renamed, condition, how).drop(*(f"_{c}" for c in ("source", *also)))
-
-    last_bucket = reached(joined(buckets, plan.select("source", "budget"), "inner"), "bucket", "bucket_size", "budget").select("source", "bucket", F.col("rest").alias("budget"))
-    at_key = joined(measured, last_bucket, "inner", "bucket").groupBy("source", "key").agg(F.sum("size").alias("key_size"), F.first("budget").alias("budget"))
+    last_bucket = reached(_joined(buckets, plan.select("source", "budget"), "inner"), "bucket", "bucket_size", "budget").select("source", "bucket", F.col("rest").alias("budget"))
+    at_key = _joined(measured, last_bucket, "inner", "bucket").groupBy("source", "key").agg(F.sum("size").alias("key_size"), F.first("budget").alias("budget"))
     last_key = reached(at_key, "key", "key_size", "budget").select("source", F.col("key").alias("last_key"), "key_size", "rest")
-    plan = written(joined(plan, last_key, "left"), "plan")
-    sampled = F.when(F.col("key") < F.col("last_key"), F.col("size")).when(F.col("key") == F.col("last_key"), F.expr("size * rest div key_size")).otherwise(0)
-    return joined(measured, plan, "inner").select("doc_id", "size", "source_size", "target", (F.col("epochs") * F.col("size") + sampled).cast("long").alias("taken"))
+    return measured, written(_joined(plan, last_key, "left"), "plan")
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
     """The documents of the mix, with ``taken``: how many of a document's words
-    a training run should read, repeats counted. Rows without a doc_id, which
-    cannot be told apart, are left out."""
-    taken = mix_sources(docs, **options).where("taken > 0").groupBy("doc_id").agg(F.max("taken").alias("taken"))
-    return docs.drop("taken").join(taken, "doc_id").select([c for c in docs.columns if c != "taken"] + ["taken"])
+    a training run should read, repeats counted. Rows need no doc_id."""
+    _, plan = _plan(docs, weights, share, most, seed)
+    taken = _with_taken(_measured(docs, seed, F.struct("*").alias("row")), plan).where("taken > 0")
+    return taken.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "taken"), "taken")
