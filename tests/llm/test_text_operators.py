@@ -152,6 +152,20 @@ def test_surrogates(spark):
     assert re.search(r"[А-Я][а-я]+ [А-Я][а-я]+ов$", out[1][0]) and "Schmidt" not in out[0][0]
 
 
+def test_phone_numbers_of_many_countries(spark):
+    # Invented numbers.
+    numbers = ["+1 (743) 555-3824", "06 12 34 56 78", "06.12.34.56.78", "+33 6 12 34 56 78", "+33 (0)6 12 34 56 78", "612 34 56 78", "+34 612 34 56 78", "91 123 45 67"]
+    numbers += ["+45 12 34 56 78", "0171/1234567", "030 / 12 34 56", "555-0123"]
+    plain = ["on 31/12/2024", "in 2023/2024", "from 2024-12-31 on", "10 20 30 40", "3.1415926"]
+    docs = spark.createDataFrame(list(enumerate([f"Call {n}, please" for n in numbers] + plain)), "doc_id long, text string")
+    replaced, count = replace_private_data(docs, "one")
+    out = [(r.text, r[count]) for r in replaced.orderBy("doc_id").collect()]
+    for number, (text, found) in zip(numbers, out):
+        shape = lambda t: re.sub("[0-9]", "0", t)
+        assert found == 1 and number not in text and shape(text) == shape(f"Call {number}, please")
+    assert out[len(numbers) :] == [(text, 0) for text in plain]
+
+
 def test_surrogates_stay_distinct_in_a_crowded_range(spark):
     entities = spark.range(1000).selectExpr("'ssn' kind", "lpad(cast(id as string), 3, '0') core")
     found = assign_surrogates(entities.where("core < '040'"), "k").collect()

@@ -24,6 +24,22 @@ SYLLABLES = {"latin": "bar den fel gor hal kem lin mor nes pol ras sul tam ver w
 ENDINGS = {("latin", "f"): "er", ("latin", "m"): "er", ("cyrillic", "f"): "ова", ("cyrillic", "m"): "ов"}
 
 _ALL_NAMES = "|".join(n for names in GIVEN_NAMES.values() for n in names)
+_COUNTRY = r"(?:\+|00)[0-9]{1,3}[ .-]?(?:\(0\)[ .-]?)?"
+#: Ways to group the digits of a phone number.
+PHONES = [
+    # +1 (743) 555-3824
+    r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}",
+    # 06 12 34 56 78, +33 6 12 34 56 78
+    rf"(?:{_COUNTRY}[0-9]|0[0-9])(?:[ .-][0-9]{{2}}){{4}}",
+    # 612 34 56 78, 91 123 45 67, +41 44 668 18 00
+    rf"(?:{_COUNTRY})?(?:[0-9]{{3}}[ .-][0-9]{{2,3}}|[0-9]{{2}}[ .-][0-9]{{3}})(?:[ .-][0-9]{{2}}){{2}}",
+    # +45 12 34 56 78
+    rf"{_COUNTRY}[0-9]{{2}}(?:[ .-][0-9]{{2}}){{3}}",
+    # 0171/1234567, 030 / 12 34 56
+    rf"(?:{_COUNTRY}[0-9]{{2,4}}|\(?0[0-9]{{2,4}}\)?) ?/ ?(?:[0-9]{{5,8}}|[0-9]{{3,4}}[ .-][0-9]{{2,4}}|[0-9]{{2}}(?:[ .-][0-9]{{2}}){{1,3}})",
+    # 555-0123
+    r"(?<!-)[2-9][0-9]{2}-[0-9]{4}(?!-[0-9])",
+]
 #: Kind and pattern of each entity, in the order in which they are tried where a
 #: word or number begins.
 PATTERNS = {
@@ -33,7 +49,7 @@ PATTERNS = {
     "ip": r"(?<!\.)(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\p{L}\p{N}]|\.[0-9])",
     "ssn": r"(?<!-)[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{L}\p{N}-])",
     "card": r"(?<!-)(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![\p{L}\p{N}])",
-    "phone": r"(?<!\+)(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![\p{L}\p{N}])",
+    "phone": rf"(?<!\+)(?:{'|'.join(PHONES)})(?![\p{{L}}\p{{N}}])",
     "person": rf"(?:{_ALL_NAMES}) \p{{Lu}}[\p{{L}}'-]*+",
 }
 ANY = r"(?<![\p{L}\p{N}])(?:" + "|".join(PATTERNS.values()) + ")"
