@@ -166,6 +166,16 @@ def test_phone_numbers_of_many_countries(spark):
     assert out[len(numbers) :] == [(text, 0) for text in plain]
 
 
+def test_surnames_alone_follow_their_person(spark):
+    # Invented people.
+    texts = ["Anna Schmidt met Peter Brown. Schmidt's brown dog bit Ms Schmidt, Mr. Brown and Schmidtke. Brown is a colour. anna.schmidt@mail.example.com", "Schmidt is unknown here."]
+    replaced, _ = replace_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "one")
+    first, second = (r.text for r in replaced.orderBy("doc_id").collect())
+    anna, peter = re.match(r"\w+ (\w+) met \w+ (\w+)\.", first).groups()
+    assert "Schmidt" != anna != peter != "Brown" and second == texts[1]
+    assert first.rpartition(" ")[0].endswith(f" {anna}'s brown dog bit Ms {anna}, Mr. {peter} and Schmidtke. Brown is a colour.")
+
+
 def test_surrogates_stay_distinct_in_a_crowded_range(spark):
     entities = spark.range(1000).selectExpr("'ssn' kind", "lpad(cast(id as string), 3, '0') core")
     found = assign_surrogates(entities.where("core < '040'"), "k").collect()

@@ -55,6 +55,10 @@ PATTERNS = {
 ANY = r"(?<![\p{L}\p{N}])(?:" + "|".join(PATTERNS.values()) + ")"
 
 
+#: Titles that tell a surname from a common word.
+TITLED = r"(?<=(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Herrn|Mme|Madame|Monsieur|Sr|Sra|Señor|Señora)\.? )"
+
+
 def _kind(entity: Column) -> Column:
     kind = F.lit("person")
     for name, pattern in reversed([*PATTERNS.items()][:-1]):
@@ -121,6 +125,30 @@ def _written_like(entity: Column, kind: Column, surrogate: Column) -> Column:
     return F.when(kind.isin("email", "ip", "person"), surrogate).otherwise(F.concat(spelled, F.substring(surrogate, letters + 1, F.lit(64))))
 
 
+def _surname(name: Column) -> Column:
+    return F.regexp_replace(F.substring_index(name, " ", -1), "(?:'s)?['-]*$", "")
+
+
+def _whole(word: Column) -> Column:
+    return F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), word, F.lit(r")(?![\p{L}\p{N}])"))
+
+
+def _mentions(text: Column, surnames: Column) -> Column:
+    """A pattern for ``surnames`` on their own. Those that ``text`` also writes in
+    lower case may be common words and need a title before them."""
+    # Parts of addresses such as anna.schmidt@ are no common words.
+    common = lambda name: F.concat(F.lit(r"(?<![\p{L}\p{N}._@/-])"), F.lower(name), F.lit(r"(?![\p{L}\p{N}_@/-]|\.[\p{L}\p{N}])"))
+    longest_first = F.sort_array(F.map_keys(surnames), asc=False)
+    one = lambda name: F.when(F.regexp_like(text, common(name)), F.concat(F.lit(TITLED), name)).otherwise(name)
+    return _whole(F.array_join(F.transform(longest_first, one), "|"))
+
+
+def _renamed(part: Column, mentions: Column, surnames: Column) -> Column:
+    """``part`` with each surname on its own replaced."""
+    between, names = F.split(part, mentions, -1), F.regexp_extract_all(part, mentions, F.lit(0))
+    return F.array_join(F.zip_with(between, names, lambda a, name: F.concat(a, F.coalesce(F.get(F.map_values(F.map_filter(surnames, lambda k, _: k == name)), F.lit(0)), F.lit("")))), "")
+
+
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """A surrogate for each distinct (kind, core). Where two entities would share
     one, or one would get what another is really called, the later one draws
@@ -144,17 +172,23 @@ def replace_private_data(docs: DataFrame, key: str, text: str = "text") -> tuple
     all other columns. Change ``key`` to make surrogates unlinkable to earlier ones.
 
     Entities travel by a digest of their text, so copies of a text are looked up
-    once and rows need no ids.
+    once and rows need no ids. Where a text names a person by surname alone, it
+    gets the surname of that person's surrogate; this is not counted.
     """
-    digest, found, count = (free_name(docs, n) for n in ("text_digest", "text_surrogates", "n_replaced"))
+    digest, found, surnames, mentions, count = (free_name(docs, n) for n in ("text_digest", "text_surrogates", "text_surnames", "text_mentions", "n_replaced"))
     spotted = docs.select(F.md5(text).alias("text_digest"), F.posexplode(F.regexp_extract_all(text, F.lit(ANY), 0)).alias("place", "entity")).dropDuplicates(["text_digest", "place"])
     spotted = written(spotted.withColumn("kind", _kind(F.col("entity"))).withColumn("core", _core(F.col("kind"), F.col("entity"))), "entities")
     surrogates = assign_surrogates(spotted.select("kind", "core").distinct(), key)
-    placed = spotted.join(surrogates, ["kind", "core"]).select("text_digest", F.struct("place", _written_like(F.col("entity"), F.col("kind"), F.col("surrogate")).alias("surrogate")).alias("placed"))
-    by_text = placed.groupBy("text_digest").agg(F.sort_array(F.collect_list("placed"))["surrogate"].alias(found)).withColumnRenamed("text_digest", digest)
+    person = F.when((F.col("kind") == "person") & (F.length(_surname(F.col("entity"))) > 1), F.struct(_surname(F.col("entity")).alias("name"), "place", _surname(F.col("surrogate")).alias("new")))
+    placed = spotted.join(surrogates, ["kind", "core"]).select("text_digest", F.struct("place", _written_like(F.col("entity"), F.col("kind"), F.col("surrogate")).alias("surrogate")).alias("placed"), person.alias("person"))
+    by_text = placed.groupBy("text_digest").agg(F.sort_array(F.collect_list("placed"))["surrogate"].alias(found), F.sort_array(F.collect_list("person")).alias("people")).withColumnRenamed("text_digest", digest)
+    # Of several people with one surname the first in the text gives the new one.
+    first = F.filter("people", lambda p, i: (i == 0) | (F.get(F.col("people"), i - 1)["name"] != p["name"]))
+    by_text = by_text.withColumn(surnames, F.map_from_entries(F.transform(first, lambda p: F.struct(p["name"], p["new"])))).drop("people")
     joined = docs.withColumn(digest, F.md5(text)).join(by_text, digest, "left")
+    joined = joined.withColumn(mentions, F.when(F.size(surnames) > 0, _mentions(F.col(text), F.col(surnames))))
     parts = F.split(F.col(text), ANY, -1)
-    replaced = F.array_join(F.zip_with(parts, F.col(found), lambda part, own: F.concat(part, F.coalesce(own, F.lit("")))), "")
+    replaced = F.array_join(F.zip_with(parts, F.col(found), lambda part, own: F.concat(F.when(F.col(mentions).isNull(), part).otherwise(_renamed(part, F.col(mentions), F.col(surnames))), F.coalesce(own, F.lit("")))), "")
     changed = {text: F.when(F.col(found).isNull(), F.col(text)).otherwise(replaced).alias(text)}
     return joined.select(*(changed.get(c, F.col(f"`{c}`")) for c in docs.columns), F.coalesce(F.size(found), F.lit(0)).alias(count)), count
 
