@@ -9,11 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.texts import odd_documents
+from tests.llm.texts import documents, odd_documents, rows
 from tickframe.llm.decontamination import leak_report
 from tickframe.llm.language import codewords, identify, learn_languages
 from tickframe.llm.mixing import mix_sources, mixed_documents
-from tickframe.llm.near_duplicates import near_duplicate_groups
+from tickframe.llm.near_duplicates import _pairs_across_groups, drop_near_duplicates, near_duplicate_groups
 from tickframe.llm.phrase_index import PhraseIndex
 from tickframe.llm.surrogates import assign_surrogates, replace_private_data
 
@@ -72,6 +72,26 @@ def test_groups_equal_pairwise_comparison(spark):
     assert found == {i: (len(sets[i]), group[i], group[i] == i) for i in range(len(texts))}
 
 
+def test_unlike_documents_on_one_template_are_not_paired(spark):
+    """Texts just below the threshold, of different lengths, with a few true pairs."""
+    rng = random.Random(4)
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    template = words(230)
+    own = [template[: rng.choice([190, 210, 230])] + words(29) for _ in range(200)]
+    texts = own + [text[:-2] + words(2) for text in own[:15]] + [text + words(45) for text in own[15:30]]
+    sets = [shingles(" ".join(t), 4) for t in texts]
+    alike = {(a, b) for a, b in itertools.combinations(range(len(texts)), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    members = spark.createDataFrame([(i, len(s), i) for i, s in enumerate(sets)], "first_id long, n_shingles long, group long")
+    found = {tuple(r) for r in _pairs_across_groups(members, docs, 4, 80).collect()}
+    assert len(alike) >= 30 and alike <= found and len(found) < 0.1 * len(texts) ** 2 / 2
+
+
+def test_unlike_texts_under_one_id_stay(spark):
+    table = documents(spark, [*rows(["one two three four five six"]), *rows(["six seven eight nine ten"]), *rows(["one two three four five six"])])
+    assert sorted(r.text for r in drop_near_duplicates(table).collect()) == ["one two three four five six", "six seven eight nine ten"]
+
+
 def test_groups_of_odd_rows(spark):
     found = near_duplicate_groups(odd_documents(spark), 4, 80).collect()
     assert len(found) == 14

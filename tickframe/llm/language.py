@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -99,12 +100,14 @@ def fit(features: np.ndarray, labels: np.ndarray, languages: list[str], ridge: f
     if not codes.shape[1]:
         return LanguageModel(languages, codes, np.zeros((FEATURES, 0)), np.zeros(0), np.zeros(0))
     mean, scale = features.mean(0), 1 / (features.std(0) + 1e-4)
-    scaled = ((features - mean) * scale).astype(np.float64)
+    scaled = features - mean
+    scaled *= scale
     targets = codes[labels]
     middle = targets.mean(0)
-    gram = scaled @ scaled.T
+    gram = (scaled @ scaled.T).astype(np.float64)
     gram[np.diag_indices_from(gram)] += ridge * max(1.0, np.trace(gram) / len(gram))
-    weights = scaled.T @ np.linalg.solve(gram, targets - middle) * scale[:, None]
+    # Single precision throughout: mixed operands would be copied as doubles.
+    weights = scaled.T @ np.linalg.solve(gram, targets - middle).astype(np.float32) * scale[:, None]
     offsets = middle - mean @ weights
     right = (np.sign(features @ weights + offsets) == targets).mean(0)
     return LanguageModel(languages, codes, weights, offsets, np.maximum(0.01, 2 * right - 1))
@@ -135,10 +138,17 @@ def learn_languages(labelled: DataFrame, samples: int = 2000) -> LanguageModel:
                     vectors.append((counts / max(1, counts.sum())).astype(np.float32).tobytes())
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(vectors, pa.binary())], ["lang", "vector"])
 
-    rows = sorted((r.lang, bytes(r.vector)) for r in picked.mapInArrow(frequencies, "lang string, vector binary").collect())
-    learned = sorted({lang for lang, _ in rows})
-    features = np.frombuffer(b"".join(v for _, v in rows), np.float32).reshape(-1, FEATURES)
-    return fit(features, np.array([learned.index(lang) for lang, _ in rows], np.int64), learned)
+    found = picked.mapInArrow(frequencies, "lang string, vector binary").toArrow()
+    langs, vectors = found.column("lang").to_pylist(), [np.frombuffer(v.as_buffer(), np.float32) for v in found.column("vector")]
+    # The same rows give the same model in whatever order they arrive.
+    order = sorted(range(len(langs)), key=lambda i: (langs[i], blake2b(vectors[i], digest_size=16).digest()))
+    learned = sorted(set(langs))
+    features = np.empty((len(order), FEATURES), np.float32)
+    for row, i in zip(features, order):
+        row[:] = vectors[i]
+    labels = np.array([learned.index(langs[i]) for i in order], np.int64)
+    del found, vectors
+    return fit(features, labels, learned)
 
 
 def identify(text: Column, model: LanguageModel, ambiguous_below: float = 0.02) -> Column:

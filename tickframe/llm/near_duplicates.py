@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm.components import connected_components
-from tickframe.llm.tables import written
+from tickframe.llm.tables import free_name, written
 from tickframe.llm.words import SPACED, mix, odd_constants, scan_words, shingle_sets, text_slices
 
 #: Hashes in each collection, and minimums in each hash. Two documents that
@@ -25,8 +25,6 @@ from tickframe.llm.words import SPACED, mix, odd_constants, scan_words, shingle_
 #: 2 * (1 - 0.8 ** 2) ** 8, about 1 in 1,800; at 90 % it is 1 in 300,000.
 COLLECTION = 8
 MINIMUMS = 2
-#: Members of a bucket that one task row compares with as many others.
-BLOCK = 256
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
@@ -81,25 +79,55 @@ def _with_group(df: DataFrame, groups: DataFrame, node: str) -> DataFrame:
     return df.join(own, node, "left").withColumn(f"group_{node}", F.coalesce("_group", node)).drop("_group")
 
 
-def _pairs_across_groups(members: DataFrame, percent: int) -> DataFrame:
-    """All pairs of ``members`` (key, size, first_id, n_shingles, group) that share
-    a key but no group, except those whose sizes alone rule out ``percent`` %.
+def _shingles(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
+    """The shingle set of each text, as one list per row."""
+    for batch in batches:
+        for first, last, data, bounds in text_slices(batch.column("text")):
+            values, offsets = shingle_sets(scan_words(data, bounds, SPACED), shingle)
+            sets = pa.LargeListArray.from_arrays(offsets, values.view(np.int64)).cast(pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c)[first:last] for c in ("first_id", "n_shingles", "group")), sets], ["first_id", "n_shingles", "group", "shingles"])
+
+
+def _pairs_across_groups(members: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """All pairs of ``members`` (first_id, n_shingles, group) of different groups
+    that may share ``percent`` % of their shingles: an exact prefix filter.
 
-    The members of a key are dealt into blocks, and every two blocks meet under a
-    key of their own, so a crowded bucket spreads over many tasks.
+    All sets are put in one order, rare shingles first. Two sets as alike as that
+    then share a shingle early in both, with enough after it in each. What only
+    one group holds cannot be shared with another and comes before everything
+    else, so texts that have much of their own never meet, however many share the
+    rest. The larger set of a pair looks for the smaller one by size class.
     """
-    mixed = members.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
-    blocks = F.ceil(F.col("size") / BLOCK)
-    dealt = members.join(mixed.select("key"), "key").withColumn("block", F.pmod(F.xxhash64("first_id"), blocks))
-    side = lambda name, others: dealt.select(
-        "key", *(F.col(c).alias(f"{c}_{name}") for c in ("first_id", "n_shingles", "group")), *others
+    texts = docs.select(F.col("doc_id").alias("first_id"), "text")
+    sets = members.join(texts, "first_id").select("first_id", "n_shingles", "group", "text").mapInArrow(
+        lambda batches: _shingles(batches, shingle), "first_id long, n_shingles long, group long, shingles array<long>"
     )
-    left = side("x", [F.col("block").alias("i"), F.explode(F.sequence("block", blocks - 1)).alias("j")])
-    right = side("y", [F.explode(F.sequence(F.lit(0).cast("long"), "block")).alias("i"), F.col("block").alias("j")])
-    alike = 100 * F.least("n_shingles_x", "n_shingles_y") >= percent * F.greatest("n_shingles_x", "n_shingles_y")
-    once = (F.col("i") < F.col("j")) | (F.col("first_id_x") < F.col("first_id_y"))
-    met = left.join(right, ["key", "i", "j"]).where((F.col("group_x") != F.col("group_y")) & once & alike)
-    return met.select(F.least("first_id_x", "first_id_y").alias("a"), F.greatest("first_id_x", "first_id_y").alias("b")).distinct()
+    held = written(sets.select("first_id", "n_shingles", "group", F.explode("shingles").alias("shingle")), "shingles")
+    common = held.groupBy("shingle").agg(F.count("group").alias("holders"), F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
+    # What follows a shingle in this order, itself included, bounds what is shared.
+    ordered = held.join(common.select("shingle", "holders"), "shingle").groupBy("first_id", "n_shingles", "group").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("order"))
+    early = F.slice("order", F.lit(1), F.greatest(F.lit(0), F.size("order") - F.ceil(F.col("n_shingles") * percent / 100).cast("int") + 1))
+    prefixes = ordered.select("first_id", "n_shingles", "group", F.size("order").alias("shared"), F.posexplode(early["shingle"]).alias("place", "shingle"))
+    prefixes = written(prefixes.select("first_id", "n_shingles", "group", "shingle", (F.col("shared") - F.col("place")).alias("left")), "prefixes")
+
+    size_class = lambda size: F.floor(F.log(size.cast("double")) * 10)
+    reach = F.least(F.col("n_shingles"), F.floor(F.col("left") * (100 + percent) / percent) - F.col("n_shingles"))
+    least = F.ceil(F.col("n_shingles") * percent / 100)
+    smaller = prefixes.where(F.col("left") * (100 + percent) >= 2 * percent * F.col("n_shingles")).withColumn("class", size_class(F.col("n_shingles")))
+    larger = prefixes.where(reach >= least).withColumn("class", F.explode(F.sequence(size_class(least), size_class(reach))))
+
+    def side(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """The members, and what is possible for each group of them at best."""
+        renamed = rows.select("shingle", "class", *(F.col(c).alias(f"{c}_{name}") for c in ("first_id", "n_shingles", "group", "left")))
+        best = renamed.groupBy("shingle", "class", f"group_{name}").agg(F.min(f"n_shingles_{name}").alias(f"n_shingles_{name}"), F.max(f"left_{name}").alias(f"left_{name}"))
+        return renamed, best
+
+    (small, small_groups), (large, large_groups) = side(smaller, "x"), side(larger, "y")
+    possible = F.least("left_x", "left_y") * (100 + percent) >= percent * (F.col("n_shingles_x") + F.col("n_shingles_y"))
+    # Groups meet first, so members of one large group never do.
+    met = small_groups.join(large_groups, ["shingle", "class"]).where((F.col("group_x") != F.col("group_y")) & possible).select("shingle", "class", "group_x", "group_y")
+    pairs = met.join(small, ["shingle", "class", "group_x"]).join(large, ["shingle", "class", "group_y"]).where(possible)
+    return pairs.select(F.least("first_id_x", "first_id_y").alias("a"), F.greatest("first_id_x", "first_id_y").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -116,10 +144,10 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     cost one row each from there on. In a table's bucket every member is compared
     with its smallest id, and members still apart after that with the largest id
     and with a member picked by hash, a different one in each table. This joins
-    most groups at the cost of a few pairs per member. Then all members of a
-    bucket that are still in different groups are compared with each other, so no
-    two documents that share a bucket stay apart unseen: many unlike documents on
-    one template cost the square of their number.
+    most groups at the cost of a few pairs per member. Members of a bucket that
+    are still in different groups are then compared wherever their rarest shingles
+    leave room for a link, so no link between documents that share a bucket is
+    lost, and many unlike documents on one template do not meet in pairs.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signatures = written(
@@ -152,8 +180,10 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     components = written(components.select("digest", "first_id", "n_shingles", F.coalesce("component", "group_first_id").alias("group")), "groups")
 
     # Three members have all met one another; in larger buckets some have not.
-    crowded = met.where("size > 3").select("key", "size", "first_id").join(components.drop("digest"), "first_id")
-    unseen = written(_pairs_across_groups(crowded, percent).join(pairs.select("a", "b"), ["a", "b"], "left_anti"), "unseen")
+    crowded = met.where("size > 3").select("key", "first_id").join(components.drop("digest"), "first_id")
+    mixed = crowded.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
+    members = written(crowded.join(mixed.select("key"), "key").select("first_id", "n_shingles", "group").distinct(), "members")
+    unseen = written(_pairs_across_groups(members, docs, shingle, percent).join(pairs.select("a", "b"), ["a", "b"], "left_anti"), "unseen")
     group = lambda node: components.select(F.col("first_id").alias(node), F.col("group").alias(f"group_{node}"))
     found = _linked(unseen, docs, shingle, percent).join(group("a"), "a").join(group("b"), "b")
     last = connected_components(found.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
@@ -168,8 +198,10 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group. Of rows that
-    repeat a doc_id one stays; rows without a doc_id all stay."""
+    repeat a doc_id and its text one stays, while unlike texts under one doc_id
+    all do, as do rows without a doc_id."""
     groups = near_duplicate_groups(docs, shingle, percent)
     kept = groups.where("kept and doc_id is not null").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    digest = free_name(docs, "text_digest")
+    named = docs.join(kept, "doc_id", "left_semi").withColumn(digest, F.sha2("text", 256)).dropDuplicates(["doc_id", digest])
     return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
