@@ -3,10 +3,13 @@ tables ``documents``, ``pages``, ``benchmark`` and ``embeddings``."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm import archive, decontamination, extraction, language, mixing, near_duplicates, nearest, surrogates, url_rules
+from tickframe.llm import archive, decontamination, extraction, language, mixing, near_duplicates, nearest, packing, surrogates, url_rules, vector_codes
+from tickframe.llm.tables import written
 
 #: Which sites a crawl takes; the longest rule that fits decides.
 CRAWL_RULES = [
@@ -74,3 +77,22 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches of every hundredth vector among all others."""
     vectors = _table(spark, folder, "embeddings").select("vec_id", nearest.whole_components(F.col("embedding")).alias("embedding"))
     return nearest.top_inner_products(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def vector_code_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-part codes of all vectors and what they lose, also summed by label."""
+    coded, books = vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
+    coded = written(coded, "codes")
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256")
+    )
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in sequences of 4,096 tokens.
+    ``tokenizer`` defaults to the 49k word vocabulary in ``TOKENIZER_DIR``."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.token_pieces(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer, end_id=1)
+    measured = written(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
+    return packing.pack_pieces(measured)

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK = 2 << 20
-SLICE = 8 << 20
+SLICE = 4 << 20
 
 
 def mix(values: np.ndarray) -> np.ndarray:
