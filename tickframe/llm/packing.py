@@ -24,8 +24,9 @@ from tickframe.llm.tables import free_name
 
 #: Pieces that are packed together: enough to leave few gaps, little enough for a task.
 TOGETHER = 1 << 16
+KNOWN_WORDS = 1 << 20
 #: Bytes of text that are encoded at once.
-TEXT_BLOCK = 16 << 20
+TEXT_BLOCK = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -37,12 +38,33 @@ class Capacity:
     attention: int = 4096**2
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+class WordEncoder:
+    """A tokenizer that remembers up to ``KNOWN_WORDS`` words and their ids."""
 
-    return Tokenizer.from_file(path)
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.words, self.ids, self.starts = pa.array([], pa.large_string()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids end to end, and where those of each word start and end."""
+        place = pc.index_in(words, self.words)
+        new = words.filter(place.is_null())
+        ids, starts = encode_words(self.tokenizer, new.to_pylist())
+        ids, starts = np.concatenate([self.ids, ids]), np.concatenate([self.starts, starts[1:] + len(self.ids)])
+        at = place.fill_null(-1).to_numpy().astype(np.int64)
+        at[at < 0] = len(self.words) + np.arange(len(new))
+        if len(starts) <= KNOWN_WORDS:
+            self.words, self.ids, self.starts = pa.concat_arrays([self.words, new]), ids, starts
+        return ids, starts[at], starts[at + 1]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """One for all tasks of a worker process."""
+    return WordEncoder(path)
 
 
 def encode_words(tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -54,24 +76,24 @@ def encode_words(tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         offsets = np.cumsum([0, *map(len, found)])
         return np.array([i for ids in found for i in ids], np.uint32), offsets
     between = tokenizer.token_to_id(specials[0])
-    parts = [words[at : at + 4096] for at in range(0, len(words), 4096)]
-    runs = [np.array(tokenizer.encode(specials[0].join([*part, ""]), add_special_tokens=False).ids, np.uint32) for part in parts]
+    parts = [specials[0].join([*words[at : at + 4096], ""]) for at in range(0, len(words), 4096)]
+    runs = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
     ids = np.concatenate(runs) if runs else np.zeros(0, np.uint32)
     ends = np.flatnonzero(ids == between)
     return ids[ids != between], np.concatenate([[0], ends - np.arange(len(ends))])
 
 
-def encode_texts(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(texts: pa.Array, encoder: WordEncoder) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts end to end, and their offsets. NULL reads as empty.
     The tokenizer must treat words apart by white space alone, so that each
     distinct word is encoded once."""
     split = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.large_string()))
     words = split.flatten().dictionary_encode()
-    ids, starts = encode_words(tokenizer, words.dictionary.to_pylist())
+    ids, first, last = encoder.encode(words.dictionary)
     word = words.indices.to_numpy()
-    sizes = np.diff(starts)[word]
+    sizes = (last - first)[word]
     ends = np.concatenate([[0], np.cumsum(sizes)])
-    source = np.arange(ends[-1]) + np.repeat(starts[:-1][word] - ends[:-1], sizes)
+    source = np.arange(ends[-1]) + np.repeat(first[word] - ends[:-1], sizes)
     bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
     return ids[source], ends[bounds]
 
@@ -90,16 +112,16 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, most: int =
     schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns), *(f"{c} {kind}" for c, kind in new.items())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         for batch in batches:
             sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy())
             edges = np.flatnonzero(np.diff(sizes // TEXT_BLOCK)) + 1
             for first, last in zip([0, *edges], [*edges, len(batch)]):
                 if first < last:
-                    yield pieces(batch.slice(first, last - first), tokenizer)
+                    yield pieces(batch.slice(first, last - first), encoder)
 
-    def pieces(batch, tokenizer):
-        ids, offsets = encode_texts(batch.column("text"), tokenizer)
+    def pieces(batch, encoder):
+        ids, offsets = encode_texts(batch.column("text"), encoder)
         ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
         offsets = offsets + np.arange(len(offsets))
         counts = -(-np.diff(offsets) // most)
