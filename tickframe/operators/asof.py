@@ -14,11 +14,11 @@ Plan, chosen to hold at scale:
    so exact copies never reach the window.
 2. Left and right instants are unioned and sorted once inside
    ``(key, time bucket)`` window partitions; a running ``last(..., ignorenulls)``
-   carries the latest right instant forward. Bucketing by time splits a hot
-   key over many tasks instead of one.
-3. Right instants that the next bucket can still reach are copied into it.
-   Buckets are never narrower than the tolerance, so there are at most two
-   copies, and right rows are scanned and grouped once.
+   carries the latest right instant forward. Buckets are shorter than the
+   tolerance, so one busy hour of a hot key spreads over several tasks.
+3. Only the last right instant of a bucket can matter to later ones. It is
+   copied into those up to the next right instant, so a bucket starts with one
+   copy at most, and both tables are scanned once.
 4. The tolerance is applied last; per-row callers join the matched instants
    back on (key, time), which adaptive execution splits if one instant is hot.
 
@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from tickframe.functions.timecols import bucket_of, shift
 
 HOUR = dt.timedelta(hours=1)
+BUCKET = dt.timedelta(minutes=5)
 MICROSECOND = dt.timedelta(microseconds=1)
 
 
@@ -57,12 +58,12 @@ def match_instants(
     key: str,
     time: str,
     tolerance: dt.timedelta = HOUR,
-    bucket: dt.timedelta = HOUR,
+    bucket: dt.timedelta = BUCKET,
 ) -> DataFrame:
     """Attach ``_m = struct(_rt, _rv)`` (or NULL) to each left instant.
 
-    ``bucket`` sets how finely each key's timeline is split over tasks; one
-    narrower than ``tolerance`` counts as that wide.
+    ``bucket`` sets how finely each key's timeline is split over tasks; any
+    width gives the same matches.
 
     ``instants`` should be distinct on (key, time); other columns ride
     along, and instants with a NULL key or time simply get no match.
@@ -72,20 +73,18 @@ def match_instants(
     carried = ["_rt"] + [c for c in right_latest.columns if c not in (key, "_rt")]
     match_type = right_latest.select(F.struct(*carried).alias("_m")).schema["_m"].dataType
     extra = [c for c in instants.columns if c not in (key, time)]
-    width = max(bucket, tolerance)
-    reached = F.sequence(bucket_of("_rt", width), bucket_of(shift("_rt", tolerance - MICROSECOND), width))
     left_rows = instants.select(
         F.col(key),
         F.col(time).alias("_t"),
-        bucket_of(time, width).alias("_b"),
+        bucket_of(time, bucket).alias("_b"),
         F.lit(1).alias("_kind"),
         F.lit(None).cast(match_type).alias("_m"),
         *[F.col(c) for c in extra],
     )
-    right_rows = right_latest.select(
+    right_rows = spread_instants(right_latest, key, tolerance, bucket).select(
         F.col(key),
         F.col("_rt").alias("_t"),
-        F.explode(reached).alias("_b"),
+        "_b",
         F.lit(0).alias("_kind"),
         F.struct(*carried).alias("_m"),
         *[F.lit(None).cast(instants.schema[c].dataType).alias(c) for c in extra],
@@ -107,6 +106,18 @@ def match_instants(
     )
 
 
+def spread_instants(right_latest: DataFrame, key: str, tolerance: dt.timedelta, bucket: dt.timedelta) -> DataFrame:
+    """``right_latest`` with ``_b``: each row in its own time bucket, and the last
+    one of a bucket also in those after it, up to the next row or as far as
+    ``tolerance`` reaches."""
+    span = max(bucket, tolerance)
+    following = F.lead("_rt").over(Window.partitionBy(key, bucket_of("_rt", span)).orderBy("_rt"))
+    last = bucket_of(shift("_rt", tolerance - MICROSECOND), bucket)
+    # Without a next row in its span, one in a later span still comes later.
+    until = F.least(last, F.coalesce(bucket_of("_next", bucket), last))
+    return right_latest.withColumn("_next", following).withColumn("_b", F.explode(F.sequence(bucket_of("_rt", bucket), until))).drop("_next")
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -115,7 +126,7 @@ def asof_join(
     values: Sequence[str],
     right_time: str | None = None,
     tolerance: dt.timedelta = HOUR,
-    bucket: dt.timedelta = HOUR,
+    bucket: dt.timedelta = BUCKET,
     match_time: str = "match_time",
 ) -> DataFrame:
     """Every ``left`` row (none dropped or repeated) plus ``match_time`` and

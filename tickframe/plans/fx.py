@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.pricing import NO_FACTOR, NO_SPOT, decision_columns
 from tickframe.functions.timecols import bucket_of, floor_div, micros, micros_between, shift, to_micros
-from tickframe.operators.asof import asof_join, latest_right_instants, match_instants
+from tickframe.operators.asof import BUCKET, asof_join, latest_right_instants, match_instants
 from tickframe.operators.interval import interval_join
 from tickframe.operators.lookup import lookup_join
 
@@ -44,7 +44,7 @@ def spot_instants(spots: DataFrame) -> DataFrame:
 
 
 def match_spots(
-    instants: DataFrame, spots: DataFrame, tolerance: dt.timedelta = HOUR, bucket: dt.timedelta = HOUR
+    instants: DataFrame, spots: DataFrame, tolerance: dt.timedelta = HOUR, bucket: dt.timedelta = BUCKET
 ) -> DataFrame:
     """Distinct (pair, time) ``instants`` (other columns ride along; NULL
     pairs or times get no match) with ``spot_timestamp`` and ``spot_mid_rate`` of their match."""
@@ -68,7 +68,7 @@ def adjust_prices(
     rules: DataFrame,
     tolerance: dt.timedelta = HOUR,
     decimals: int = 2,
-    bucket: dt.timedelta = HOUR,
+    bucket: dt.timedelta = BUCKET,
 ) -> DataFrame:
     """Conversion with prices collapsed per pair and instant (lowest
     non-NULL price kept, NULLs grouped together)."""
@@ -80,7 +80,7 @@ def adjust_prices(
 
 
 def match_spots_per_row(
-    prices: DataFrame, spots: DataFrame, tolerance: dt.timedelta = HOUR, bucket: dt.timedelta = HOUR
+    prices: DataFrame, spots: DataFrame, tolerance: dt.timedelta = HOUR, bucket: dt.timedelta = BUCKET
 ) -> DataFrame:
     """Every price row (none dropped or repeated) with ``spot_timestamp``
     and ``spot_mid_rate`` of its as-of match."""
@@ -95,7 +95,7 @@ def adjust_prices_per_row(
     rules: DataFrame,
     tolerance: dt.timedelta = HOUR,
     decimals: int = 2,
-    bucket: dt.timedelta = HOUR,
+    bucket: dt.timedelta = BUCKET,
     keep: list[str] | None = None,
 ) -> DataFrame:
     """Conversion of every price row, keeping its security."""
@@ -159,7 +159,7 @@ def spots_as_received(
     prices: DataFrame,
     spots: DataFrame,
     tolerance: dt.timedelta = HOUR,
-    bucket: dt.timedelta = HOUR,
+    bucket: dt.timedelta = BUCKET,
     arrival: str = "received_at",
 ) -> DataFrame:
     """Per distinct (pair, time, arrival) of ``prices``: the full as-of
@@ -180,7 +180,7 @@ def spots_as_received(
     triples = prices.where(has_pair_and_time()).select(KEY, TIME, arrival).distinct()
     full = match_instants(triples, right, KEY, TIME, tolerance, bucket)
     late = F.coalesce(F.col("_m._complete") > F.col(arrival), F.lit(False))
-    seen = latest_arrived(full.where(late), valid_spots, tolerance, bucket, arrival)
+    seen = latest_arrived(full.where(late), valid_spots, tolerance, max(bucket, tolerance), arrival)
     return full.join(seen, [KEY, TIME, arrival], "left").select(
         KEY,
         TIME,
@@ -198,7 +198,7 @@ def adjust_prices_as_received(
     rules: DataFrame,
     tolerance: dt.timedelta = HOUR,
     decimals: int = 2,
-    bucket: dt.timedelta = HOUR,
+    bucket: dt.timedelta = BUCKET,
     arrival: str = "received_at",
 ) -> DataFrame:
     """Per price row: conversion using only spots whose arrival is at or
@@ -214,7 +214,7 @@ def late_spot_restatement(
     rules: DataFrame,
     tolerance: dt.timedelta = HOUR,
     decimals: int = 2,
-    bucket: dt.timedelta = HOUR,
+    bucket: dt.timedelta = BUCKET,
     arrival: str = "received_at",
 ) -> DataFrame:
     """Price rows (per rule row) whose published result, computed from the
@@ -253,7 +253,7 @@ def tolerance_sweep(
     spots: DataFrame,
     rules: DataFrame,
     tolerances_minutes=(5, 15, 60, 240),
-    bucket: dt.timedelta = HOUR,
+    bucket: dt.timedelta = BUCKET,
 ) -> DataFrame:
     """Per pair and tolerance: output rows, conversions, missing spots and
     missing factors of :func:`adjust_prices`.
@@ -307,7 +307,7 @@ def pairs_most_missing_spots(adjusted: DataFrame, top: int = 10) -> DataFrame:
     return best.select(rank.alias("top_rank"), KEY, "n_no_spot")
 
 
-def spot_age_minutes(prices: DataFrame, spots: DataFrame, tolerance: dt.timedelta = HOUR, bucket: dt.timedelta = HOUR) -> DataFrame:
+def spot_age_minutes(prices: DataFrame, spots: DataFrame, tolerance: dt.timedelta = HOUR, bucket: dt.timedelta = BUCKET) -> DataFrame:
     """Per pair and whole minutes of matched spot age: number of price rows
     (age NULL for rows without a match). Matching runs on distinct
     instants weighted by their row counts, so no per-row join is needed."""
