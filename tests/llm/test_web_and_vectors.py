@@ -70,6 +70,17 @@ def test_wrappers_keep_the_article(wrapper, inner):
     assert main_text(page) == "\n".join([text.strip()] * 2)
 
 
+@pytest.mark.parametrize("holder", ["article", "div", "main", "section"])
+def test_article_text_survives_names_of_side_matter(holder):
+    """Made-up page whose headings, paragraphs and code have telling names."""
+    text = "This part of the article has a good many words of its own. " * 3
+    page = f"""<body><nav><a href=1>Top</a></nav><div class="ad">Buy things now</div><{holder}><h1>Title</h1><p>{text}</p>
+    <h2 id="related-work">Related work</h2><p class="notice-period">{text}</p><section id="search"><h2 id="search">Search</h2><p>{text}</p></section>
+    <pre><code>x = 1 <span class="hljs-comment"># counts</span></code></pre><div class="related-posts"><a href=2>Read this</a></div></{holder}><footer>End</footer></body>"""
+    own = text.strip()
+    assert main_text(page) == "\n".join(["Title", own, "Related work", own, "Search", own, "x = 1 # counts"])
+
+
 def test_hidden_elements_are_left_out():
     for hidden in ("hidden", 'class="a" hidden=""', "style='color: red; display: none'"):
         assert main_text(f"<div><p>Shown text</p><p {hidden}>Secret</p></div>") == "Shown text"

@@ -24,6 +24,10 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 SCOPES = frozenset("ul ol dl table article section div main body td th blockquote".split())
 DROPPED = frozenset("head nav footer aside button select menu dialog svg canvas audio video object".split()) | frozenset(RAW)
 ARTICLES = frozenset(("article", "main"))
+#: Elements that can hold a whole article, and others that names may mark as side
+#: matter; paragraphs, headings, code and inline elements are always text.
+HOLDERS = ARTICLES | frozenset("html body div section td center form".split())
+CONTAINERS = HOLDERS | frozenset("ul ol dl table fieldset details figure header".split())
 #: Words in a class, id or role that mark everything but the article, unless the
 #: element wraps it: ``has-sidebar`` often names the whole page.
 MARKS = frozenset(
@@ -31,7 +35,7 @@ MARKS = frozenset(
     " cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice notices paywall popup promo promotion related"
     " respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMED = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
 HIDDEN = re.compile(rf"(?:^|\s)hidden(?:[\s=/]|$)|{NO_DISPLAY.pattern}", re.I)
 ATTRIBUTE = re.compile(r"""([^\s"'=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+)))?""")
@@ -62,11 +66,14 @@ def _unwanted(name: str, attributes: str, in_article: bool) -> bool:
 def _mark(name: str, attributes: str) -> float:
     """The share of the page's text above which an element is the page's wrapper
     in spite of its name; 0 for elements that nothing marks."""
-    if name in ("html", "body"):
+    if name in ("html", "body") or name not in CONTAINERS:
         return 0.0
     mark = 0.5 if name == "form" else 0.0
-    for found in NAMED.findall(attributes):
-        for label in "".join(found).split():
+    named = [(kind.lower(), "".join(value).split()) for kind, *value in NAMED.findall(attributes)]
+    # The id of a section often repeats its heading, such as related-work.
+    section = name == "section" or any(kind == "class" and "section" in labels for kind, labels in named)
+    for kind, labels in named:
+        for label in labels if not (section and kind == "id") else ():
             marked = [word.lower() in MARKS for word in MARK_WORD.findall(label)]
             if any(marked):
                 mark = max(mark, 0.9 if all(marked) else 0.5)
@@ -192,9 +199,9 @@ def density(node: Node, body: Node) -> float:
 
 
 def _content(body: Node) -> Node:
-    """The subtree that holds the article: the node with the largest sum of its
-    children's densities, or the closest ancestor that leaves out nothing as
-    dense as the path from that node to the body."""
+    """The subtree that holds the article: the holder of the node with the largest
+    sum of its children's densities, or the closest ancestor that leaves out
+    nothing as dense as the path from that node to the body."""
     order, best = [body], body
     for node in order:
         order.extend(node.children)
@@ -210,13 +217,11 @@ def _content(body: Node) -> Node:
     while path[-1] is not body:
         path.append(path[-1].parent)
     threshold = min(node.tags for node in path)
-    for node in path:
-        if node.name in ARTICLES:
-            return node
-    for node, above in zip(path, path[1:]):
+    reach = 0
+    for at, (node, above) in enumerate(zip(path, path[1:]), 1):
         if any(other is not node and other.tags >= threshold for other in above.children):
-            best = above
-    return best
+            reach = at
+    return next(node for node in path[reach:] if node.name in HOLDERS)
 
 
 def main_text(html: str | None) -> str:
