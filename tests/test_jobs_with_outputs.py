@@ -11,7 +11,7 @@ from compare import diff, duck
 from tickframe.jobs import feeds, fx, rolling
 from tickframe.jobs.fx_sql import DAILY_ADJUSTED_PRICES_SQL
 from tickframe.jobs.rolling_sql import DAILY_ROLLING_SQL, report_sql
-from tickframe.plans.rolling import validate_requests
+from tickframe.plans.rolling import rolling_stdev_report, validate_requests
 from tickframe.sources.parquet import load_table
 
 
@@ -124,6 +124,32 @@ def test_every_accepted_request_gets_a_report(spark, scratch):
     assert empty.count() == 0 and empty.columns == out.columns[1:]
 
 
+def test_extreme_requests_leave_other_reports_intact(spark, scratch):
+    # Made-up snapshots, with repeats, and requests that reach beyond all calendars.
+    hours = [dt.datetime(2021, 11, 1) + dt.timedelta(hours=h) for h in range(30)]
+    rows = [(h, "S", float(i * i), 1.0, None) for i, h in enumerate(hours)] + [(hours[9], "S", 81.0, 1.0, None)] * 4
+    spark.createDataFrame(rows, "snap_time timestamp_ntz, security_id string, bid double, mid double, ask double").write.parquet(f"{scratch}/quote_snapshots.parquet")
+    most = 2_000_000_000
+    requests = [
+        (1, "2021-11-01 05:00:00", "2021-11-02 00:00:00", 7, 3),
+        (2, "2021-11-01 05:00:00", "2021-11-02 00:00:00", most, 3),
+        (3, "0001-01-01 00:00:00", "9999-12-31 23:00:00", 7, 3),
+        (4, "2021-11-01 05:00:00", "2021-11-02 00:00:00", most, most),
+        (5, "0001-01-01 00:00:00", "0001-01-02 00:00:00", most, 1),
+        (6, "2021-11-01 00:00:00", "2021-11-02 05:00:00", 0, 1),
+    ]
+    spark.createDataFrame([(*r, hours[0]) for r in requests], "request_id long, start_output string, end_output string, lookback_days int, rolling_window int, submitted_at timestamp_ntz").write.parquet(f"{scratch}/report_requests.parquet")
+    found = {}
+    for r in rolling.rolling_stdev_requests(spark, scratch, f"{scratch}/req").collect():
+        found.setdefault(r.request_id, []).append(tuple(r)[1:])
+    snaps = spark.read.parquet(f"{scratch}/quote_snapshots.parquet")
+    text = lambda rows: sorted(map(str, rows))
+    assert text(found[1]) == text(found[2]) == text(map(tuple, rolling_stdev_report(snaps, *requests[0][1:3], window=3).collect()))
+    assert text(found[3]) == text(map(tuple, rolling_stdev_report(snaps, hours[0], hours[-1], window=3).collect()))
+    assert len(found[4]) == len(found[1]) and not any(r[2] for r in found[4])
+    assert len(found[6]) == 34 and all(r[2] for r in found[6]) and 5 not in found
+
+
 def test_upsert_of_empty_tables_is_empty(spark, data_root, scratch):
     from tickframe.plans.incremental import upsert_by_arrival
 

@@ -137,6 +137,47 @@ def gated_rolling(
     return windowed.unionByName(extra).select(*out_cols)
 
 
+def gated_rolling_by_length(
+    df: DataFrame,
+    key: str,
+    time: str,
+    values: Sequence[str],
+    window: str,
+    longest: int,
+    step: dt.timedelta = HOUR,
+    tiebreak: Sequence[str] = (),
+    split_every: dt.timedelta = WEEK,
+) -> DataFrame:
+    """:func:`gated_rolling` in one pass for series whose window lengths differ.
+
+    Column ``window`` has a series' length, from 1 to ``longest``. Spark's frames
+    have one size for all rows, so positions are stretched instead: the shorter a
+    series' window, the further apart its rows, and one RANGE frame takes in
+    exactly the last ``window`` rows of each.
+    """
+    before = F.col(window).cast("long") - 1
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+    # As in gated_rolling, further copies of a row are contiguous for no window.
+    keep = F.greatest(before, F.lit(1))
+    kept = counted.select(*df.columns, F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.col("_c"), keep))).alias("_j")).drop("_j")
+    surplus = counted.where(F.col("_c") > keep).select(*df.columns, (F.col("_c") - keep).alias("_extra"))
+    own, last = (floor_div(at, micros(split_every)) for at in (to_micros(time), to_micros(time) + before * micros(step)))
+    context = kept.withColumn("_own", own).withColumn("_b", F.explode(F.sequence(own, last)))
+
+    series = Window.partitionBy(key, "_b")
+    reach = 2 * longest * longest
+    stretch = F.when(before > 0, F.call_function("div", F.lit(reach), F.greatest(before, F.lit(1)))).otherwise(reach + 1)
+    placed = context.withColumn("_at", F.row_number().over(series.orderBy(*series_order(time, tiebreak))) * stretch)
+    frame = series.orderBy("_at").rangeBetween(-reach, 0)
+    full = F.count(F.lit(1)).over(frame) == before + 1
+    spans = micros_between(F.min(time).over(frame), F.col(time)) == before * micros(step)
+    stats = [F.when(F.col("is_contiguous"), F.stddev_samp(v).over(frame)).alias(f"{v}_stdev") for v in values]
+    found = placed.withColumn("is_contiguous", full & spans).select(*df.columns, "_own", "_b", "is_contiguous", *stats)
+    single = before == 0
+    extra = expand_surplus(surplus, [*df.columns, single.alias("is_contiguous"), *[F.lit(None).cast("double").alias(f"{v}_stdev") for v in values]])
+    return found.where(F.col("_b") == F.col("_own")).drop("_own", "_b").unionByName(extra)
+
+
 def bucket_offsets(df: DataFrame, key: str, time: str, split_every: dt.timedelta, weight: str | None = None) -> DataFrame:
     """Per (key, bucket): ``_start`` (global 1-based position of its first
     row) and ``_cnt`` (rows, or the sum of ``weight``). Small: one row per
