@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from tickframe.operators.lookup import lookup_join
-from tickframe.plans import fx, prices as price_plans
+from tickframe.plans import fx, history, prices as price_plans
 from tickframe.session import new_work_dir
 from tickframe.sources.csvio import read_csv_back, write_csv
 from tickframe.sources.parquet import load_table, read_prices, read_spots
@@ -76,6 +76,13 @@ def fx_adjust_as_received(spark: SparkSession, folder: str) -> DataFrame:
     return fx.adjust_prices_as_received(prices, spots, rules)
 
 
+def fx_adjust_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each price row's conversion, with the period in which
+    it was current, as spots arrived."""
+    prices, spots, rules = _inputs(spark, folder)
+    return history.version_history(prices, spots, rules)
+
+
 def fx_late_spot_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """Converted prices whose published result changes once late spots count."""
     prices, spots, rules = _inputs(spark, folder)
