@@ -4,6 +4,7 @@ brute force over small tables."""
 import itertools
 import random
 import re
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -119,7 +120,7 @@ def test_leaks_equal_brute_force(spark):
     texts = [(i, words(rng.randrange(60))) for i in range(40)] + [(40, None), (40, None)]
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(t))
     docs, bench = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
-    found = {r.doc_id: (r.n_words, r.n_hit, r.n_items, r.contaminated) for r in leak_report(docs, bench, window=5).collect()}
+    found = {r.doc_id: (r.n_words, r.n_hit, r.n_items, r.items_sha256, r.contaminated) for r in leak_report(docs, bench, window=5).collect()}
     for doc_id, text in texts:
         own, hit, ids = split(text), set(), set()
         for item_id, item in items:
@@ -130,7 +131,8 @@ def test_leaks_equal_brute_force(spark):
                     if own[i : i + len(window)] == window:
                         hit |= set(range(i, i + len(window)))
                         ids.add(item_id)
-        assert found[doc_id] == (len(own), len(hit), len(ids), bool(hit))
+        digest = sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
+        assert found[doc_id] == (len(own), len(hit), len(ids), digest, bool(hit))
 
 
 def test_languages_on_held_out_texts(spark):
@@ -216,6 +218,26 @@ def test_mix_meets_targets(spark):
         assert abs(own - target) <= 1.5 and target <= 2 * size
 
 
+def shared_out(sizes, weights, total, most):
+    """Targets by weight; whoever would get over ``most`` times its size gets that, and the rest is shared again."""
+    targets, left = {}, dict(sizes)
+    while left:
+        level = (total - sum(targets.values())) / sum(weights[s] for s in left)
+        full = [s for s in left if level * weights[s] >= most * sizes[s]]
+        targets |= {s: most * sizes[s] for s in full} if full else {s: level * weights[s] for s in left}
+        left = {s: n for s, n in left.items() if s not in targets}
+    return targets
+
+
+@pytest.mark.parametrize("sizes", [[40, 300, 90, 500, 7, 60], [100, 100, 100, 100, 100, 100], [1, 900, 1, 1, 1, 900]])
+def test_targets_follow_the_weights(spark, sizes):
+    names = ["B", "a", "b", "é", "\U0001f600", None]
+    docs = [(10 * i + k, name, "w " * (size // 10 + (k < size % 10))) for i, (name, size) in enumerate(zip(names, sizes)) for k in range(10)]
+    found = mix_sources(spark.createDataFrame(docs, "doc_id long, source string, text string"), (3, 1, 2), 1.5, 2.0).collect()
+    expected = shared_out(dict(zip(names, sizes)), dict(zip(names, [3, 1, 2] * 2)), 1.5 * sum(sizes), 2)
+    assert {names[r.doc_id // 10]: pytest.approx(r.target) for r in found} == expected
+
+
 def test_mix_keeps_documents_without_an_id(spark):
     docs = [(i if i % 3 else None, "ab"[i % 2], f"text{i} " * (1 + i % 7)) for i in range(300)]
     table = spark.createDataFrame(docs, "doc_id long, source string, text string")

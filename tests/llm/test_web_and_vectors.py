@@ -1,6 +1,8 @@
 """Archives, URL rules, page texts, token files and vector search."""
 
 
+import random
+
 import numpy as np
 import pytest
 import zstandard
@@ -50,6 +52,26 @@ def test_longest_rule_wins(spark):
     assert judge_urls(spark.createDataFrame([(1, "http://a/")], "page_id int, url string"), [], "block").first().verdict == "block"
 
 
+def test_rules_over_several_machine_words(spark):
+    rng = random.Random(3)
+    name = lambda n: "".join(rng.choice("ab") for _ in range(n))
+    rules = {f"{name(rng.randrange(1, 4))}.{name(2)}/{name(rng.randrange(0, 30))}": rng.choice(["allow", "block"]) for _ in range(60)}
+    urls = [f"http://{name(rng.randrange(0, 3))}.{rule if rng.random() < 0.7 else name(9)}{name(rng.randrange(4))}" for rule in rules for _ in range(5)]
+    table = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    found = {r.page_id: r for r in judge_urls(table, [UrlRule(*r) for r in rules.items()]).collect()}
+    several = 0
+    for i, url in enumerate(urls):
+        host, _, path = url.removeprefix("http://").partition("/")
+        path = f"/{path}" if "/" in url.removeprefix("http://") else ""
+        fits = [r for r in rules if f".{host}".endswith("." + r.partition("/")[0]) and path.startswith("/" + r.partition("/")[2])]
+        longest = {r for r in fits if len(r) == max(map(len, fits))}
+        assert found[i].rule in longest if fits else found[i].rule is None
+        several += len(fits) > 1
+        if fits:
+            assert found[i].verdict == rules[found[i].rule]
+    assert several > 20 and sum(map(len, rules)) > 5 * 64
+
+
 def test_main_text():
     page = """<html><head><title>T</title></head><body><header><h1>Site</h1></header><div class="side-menu"><a href=1>One</a></div>
     <div><h2>A&amp;B</h2><p>First   paragraph<br>of the text, long enough to count.<p>Second <a href=2>with a link</a>.<script>if (a<b) "</p>"</script>

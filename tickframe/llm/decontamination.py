@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tickframe.llm.phrase_index import PhraseIndex
 from tickframe.llm.tables import free_name, written
-from tickframe.llm.words import ALPHANUMERIC, scan_words, text_slices
+from tickframe.llm.words import ALPHANUMERIC, mix, odd_constants, scan_words, text_slices
 
 LEAKS_TYPE = (
     StructType()
@@ -31,40 +31,57 @@ LEAKS_TYPE = (
 )
 
 
+#: Phrases that are looked up at once.
+TOGETHER = 1 << 18
+
+
 @dataclass
 class Phrases:
-    """Distinct benchmark phrases as rows of symbols, aligned to the right;
+    """Distinct benchmark phrases as places in the benchmark's own ``symbols``;
     symbol ``s`` is word ``vocabulary[s - 1]``. Phrase ``p`` belongs to items
     ``items[owners[p]:owners[p + 1]]``."""
 
     vocabulary: np.ndarray
-    rows: np.ndarray
+    symbols: np.ndarray
+    starts: np.ndarray
     lengths: np.ndarray
     owners: np.ndarray
     items: np.ndarray
     item_ids: list[str]
 
+    def rows(self, first: int, last: int) -> np.ndarray:
+        """The symbols of phrases ``first`` up to ``last``, aligned to the right."""
+        starts, lengths = self.starts[first:last], self.lengths[first:last]
+        back = np.arange(int(lengths.max(initial=1)), 0, -1)
+        at = (starts + lengths)[:, None] - back
+        return np.where(back <= lengths[:, None], self.symbols[np.maximum(at, 0)], 0)
+
 
 def benchmark_phrases(items: list[tuple[str, str]], window: int) -> Phrases:
     """All ``window``-word phrases of (id, text) items; a shorter item is one
-    phrase as a whole."""
+    phrase as a whole. Takes about 120 bytes a word while it runs."""
     column = pa.array([text for _, text in items], pa.large_string())
-    hashes, phrases = [], {}
-    for first, last, data, bounds in text_slices(column, size=1 << 40):
-        words = scan_words(data, bounds, ALPHANUMERIC)
-        hashes = words.hashes
-        for i in range(first, last):
-            own = hashes[words.offsets[i] : words.offsets[i + 1]].tolist()
-            for at in range(max(1, len(own) - window + 1) if own else 0):
-                phrases.setdefault(tuple(own[at : at + window]), set()).add(i)
-    vocabulary = np.unique(np.array(hashes, np.uint64))
-    rows = np.zeros((len(phrases), window), np.int64)
-    lengths = np.array([len(p) for p in phrases], np.int64)
-    for row, phrase in zip(rows, phrases):
-        row[window - len(phrase) :] = np.searchsorted(vocabulary, np.array(phrase, np.uint64)) + 1
-    owners = np.concatenate([[0], np.cumsum([len(x) for x in phrases.values()])]).astype(np.int64)
-    flat = np.array([i for x in phrases.values() for i in sorted(x)], np.int64)
-    return Phrases(vocabulary, rows, lengths, owners, flat, [item_id for item_id, _ in items])
+    found = [scan_words(data, bounds, ALPHANUMERIC) for _, _, data, bounds in text_slices(column, size=1 << 40)]
+    hashes, offsets = (found[0].hashes, found[0].offsets) if found else (np.zeros(0, np.uint64), np.zeros(1, np.int64))
+    counts = np.diff(offsets)
+    windows = np.where(counts > 0, np.maximum(1, counts - window + 1), 0)
+    owner = np.repeat(np.arange(len(counts), dtype=np.int32), windows)
+    starts = np.arange(len(owner)) + np.repeat(offsets[:-1] - np.cumsum(windows) + windows, windows)
+    lengths = np.minimum(counts, window)[owner]
+    factors, keys = odd_constants(window + 1, 5), lengths.astype(np.uint64)
+    for j in range(window):
+        live = lengths > j
+        keys[live] += mix(hashes[starts[live] + j]) * factors[j]
+    order = np.argsort(keys, kind="stable")
+    first = np.ones(len(order), bool)
+    first[1:] = keys[order[1:]] != keys[order[:-1]]
+    # An item that repeats a phrase counts once.
+    kept = first.copy()
+    kept[1:] |= owner[order[1:]] != owner[order[:-1]]
+    order, first = order[kept], first[kept]
+    vocabulary, symbols = np.unique(hashes, return_inverse=True)
+    owners = np.append(np.flatnonzero(first), len(order))
+    return Phrases(vocabulary, (symbols + 1).astype(np.int32), starts[order[first]], lengths[order[first]], owners, owner[order], [item_id for item_id, _ in items])
 
 
 def occurrences(words, phrases: Phrases, shard_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -101,12 +118,13 @@ def occurrences(words, phrases: Phrases, shard_words: int) -> Iterator[tuple[np.
 
 def _search_shard(text, source, phrases):
     index = PhraseIndex(text, len(phrases.vocabulary))
-    low, high = index.search(phrases.rows, phrases.lengths)
-    found = np.flatnonzero(high > low)
-    for chunk in np.array_split(found, max(1, int((high - low).sum()) >> 20)):
-        counts = (high - low)[chunk]
-        rows = np.arange(counts.sum()) + np.repeat(low[chunk] - (np.cumsum(counts) - counts), counts)
-        yield source[index.locate(rows)], np.repeat(chunk, counts)
+    for first in range(0, len(phrases.lengths), TOGETHER):
+        low, high = index.search(phrases.rows(first, first + TOGETHER), phrases.lengths[first : first + TOGETHER])
+        found = np.flatnonzero(high > low)
+        for chunk in np.array_split(found, max(1, int((high - low).sum()) >> 20)):
+            counts = (high - low)[chunk]
+            rows = np.arange(counts.sum()) + np.repeat(low[chunk] - (np.cumsum(counts) - counts), counts)
+            yield source[index.locate(rows)], np.repeat(first + chunk, counts)
 
 
 def _search_texts(column: pa.Array, earlier: pa.Array | None, phrases: Phrases, shard_words: int) -> pa.Array:
@@ -151,7 +169,7 @@ def _search_texts(column: pa.Array, earlier: pa.Array | None, phrases: Phrases,
     return pa.array(out, to_arrow_type(LEAKS_TYPE))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", *, item_id: str = "item_id", item_text: str = "text", window: int = 10, shard_words: int = 1 << 20, slice_bytes: int = 64 << 20) -> tuple[DataFrame, str]:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", *, item_id: str = "item_id", item_text: str = "text", window: int = 10, shard_words: int = 1 << 20, slice_bytes: int = 16 << 20) -> tuple[DataFrame, str]:
     """Search every document for every ``window``-word phrase of ``benchmark``.
 
     Returns ``docs`` with one more column, and that column's name: a struct of
