@@ -198,6 +198,16 @@ def test_surnames_alone_follow_their_person(spark):
     assert first.rpartition(" ")[0].endswith(f" {anna}'s brown dog bit Ms {anna}, Mr. {peter} and Schmidtke. Brown is a colour.")
 
 
+def test_people_in_several_languages(spark):
+    # Invented people, and words that only look like names.
+    texts = ["Olivia Brown and Alejandro Ruiz met Wolfgang Maier.", "Дарья Орлова", "Paris Match, Mark my words, Olivia said"]
+    replaced, count = replace_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "one")
+    out = [(r.text, r[count]) for r in replaced.orderBy("doc_id").collect()]
+    assert [n for _, n in out] == [3, 1, 0] and out[2][0] == texts[2]
+    assert not any(name in out[0][0] for name in ("Brown", "Ruiz", "Maier")) and "Орлова" not in out[1][0]
+    assert re.fullmatch(r"\w+ \w+ and \w+ \w+ met \w+ \w+\.", out[0][0])
+
+
 def test_surrogates_stay_distinct_in_a_crowded_range(spark):
     entities = spark.range(1000).selectExpr("'ssn' kind", "lpad(cast(id as string), 3, '0') core")
     found = assign_surrogates(entities.where("core < '040'"), "k").collect()

@@ -12,12 +12,23 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.tables import free_name, written
 
-#: Given names by script and gender, both to find people and to rename them.
+#: Frequent given names in English, German, French, Spanish and Russian by script
+#: and gender, both to find people and to rename them.
 GIVEN_NAMES = {
-    ("latin", "f"): "Anna Maria Laura Julia Sarah Emma Sophie Elena Lucia Claire Alice Emily Hannah Carmen Ingrid Helen Susan Linda Karen Nancy".split(),
-    ("latin", "m"): "John Peter Michael David Thomas Daniel Paul Martin Robert James William Carlos Miguel Pierre Jean Hans Klaus Stefan George Richard".split(),
-    ("cyrillic", "f"): "Анна Мария Елена Ольга Татьяна Наталья Ирина Светлана Екатерина Юлия".split(),
-    ("cyrillic", "m"): "Иван Дмитрий Сергей Алексей Андрей Михаил Николай Владимир Павел Юрий".split(),
+    ("latin", "f"): (
+        "Anna Maria Laura Julia Sarah Emma Sophie Elena Lucia Claire Alice Emily Hannah Carmen Ingrid Helen Susan Linda Karen Nancy"
+        " Mary Patricia Jennifer Elizabeth Barbara Jessica Margaret Lisa Betty Sandra Ashley Kimberly Donna Michelle Carol Amanda Melissa"
+        " Deborah Stephanie Rebecca Olivia Isabella Charlotte Amelia Sabine Petra Monika Ursula Katharina Marie Camille Isabelle Nathalie"
+        " Catherine Pilar Dolores Teresa Cristina Marta"
+    ).split(),
+    ("latin", "m"): (
+        "John Peter Michael David Thomas Daniel Paul Martin Robert James William Carlos Miguel Pierre Jean Hans Klaus Stefan George Richard"
+        " Joseph Charles Christopher Matthew Anthony Steven Andrew Joshua Kenneth Kevin Brian Edward Ronald Timothy Jason Jeffrey Ryan Jacob"
+        " Oliver Benjamin Samuel Alexander Wolfgang Andreas Matthias Markus Philippe Nicolas Laurent Antoine Manuel Francisco Antonio Javier"
+        " Alejandro Fernando Pablo Diego Luis"
+    ).split(),
+    ("cyrillic", "f"): "Анна Мария Елена Ольга Татьяна Наталья Ирина Светлана Екатерина Юлия Людмила Галина Марина Анастасия Дарья Ксения Виктория Полина".split(),
+    ("cyrillic", "m"): "Иван Дмитрий Сергей Алексей Андрей Михаил Николай Владимир Павел Юрий Александр Виктор Игорь Олег Максим Антон Роман Денис".split(),
 }
 #: Syllables of invented surnames, and their endings.
 SYLLABLES = {"latin": "bar den fel gor hal kem lin mor nes pol ras sul tam ver wes zor".split(), "cyrillic": "бар ден фел гор хал кем лин мор нес пол рас сул там вер вес зор".split()}
