@@ -17,8 +17,8 @@ Plan, chosen to hold at scale:
    carries the latest right instant forward. Buckets are shorter than the
    tolerance, so one busy hour of a hot key spreads over several tasks.
 3. Only the last right instant of a bucket can matter to later ones. It is
-   copied into those up to the next right instant, so a bucket starts with one
-   copy at most, and both tables are scanned once.
+   copied into those up to the next right instant, so a bucket starts with
+   two copies at most, and both tables are scanned once.
 4. The tolerance is applied last; per-row callers join the matched instants
    back on (key, time), which adaptive execution splits if one instant is hot.
 
