@@ -6,12 +6,14 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import diff, duck
 from tickframe.jobs import feeds, fx, rolling
 from tickframe.jobs.fx_sql import DAILY_ADJUSTED_PRICES_SQL
 from tickframe.jobs.rolling_sql import DAILY_ROLLING_SQL, report_sql
 from tickframe.plans.rolling import rolling_stdev_report, validate_requests
+from tickframe.sources.keyed_table import DividedTable
 from tickframe.sources.parquet import load_table
 
 
@@ -76,24 +78,41 @@ def test_quarantines_cover_every_row(spark, data_root, scratch):
     assert clean.count() + bad <= total and clean.distinct().count() == clean.count()
 
 
-def test_keyed_batch_table_merges_compacts_and_replays(spark, scratch):
-    from tickframe.sources.keyed_table import KeyedBatchTable
-
-    schema = "k string, v long"
-    table = KeyedBatchTable(spark, os.path.join(scratch, "t"), ["k"])
+def test_divided_table_replaces_keys_and_replays(spark, scratch):
+    schema = "k string, day date, v long"
+    d1, d2 = dt.date(2021, 11, 1), dt.date(2021, 11, 2)
+    table = DividedTable(spark, os.path.join(scratch, "t"), F.col("day"), ["k", "day"], merge_after=2)
     assert table.last_committed() == -1
 
     def batch(n, keys, rows):
-        table.write(n, spark.createDataFrame([(k,) for k in keys], "k string"), spark.createDataFrame(rows, schema))
-
-    batch(0, ["a", "b", None], [("a", 1), ("a", 2), ("b", 1), (None, 7)])
-    batch(1, ["b"], [("b", 5)])
-    table.compact()
-    batch(2, ["a", "c"], [("c", 3)])  # key a now holds no rows
-    batch(2, ["a", "c"], [("c", 3)])  # replaying a batch changes nothing
-    got = sorted((tuple(r) for r in table.current().collect()), key=str)
-    assert got == sorted([("b", 5), (None, 7), ("c", 3)], key=str)
-    assert table.last_committed() == 2 and table.last_base() == 1
+        table.write(n, spark.createDataFrame(rows, schema), spark.createDataFrame(keys, "k string, day date"))
+
+    def rows(**only):
+        return sorted((tuple(r) for r in table.current(**only).collect()), key=str)
+
+    batch(0, [("a", d1), ("b", d1), (None, d2), ("n", None)], [("a", d1, 1), ("a", d1, 2), ("b", d1, 1), (None, d2, 7), ("n", None, 8)])
+    batch(1, [("b", d1)], [("b", d1, 5)])
+    for _ in range(2):  # the second time changes nothing
+        batch(2, [("a", d1), ("c", d1)], [("c", d1, 3)])  # key a now holds no rows
+        assert rows() == sorted([("b", d1, 5), (None, d2, 7), ("c", d1, 3), ("n", None, 8)], key=str)
+    assert rows(parts=["2021-11-02"]) == [(None, d2, 7)] and rows(parts=["none"]) == [("n", None, 8)] and rows(parts=[]) == []
+    assert rows(upto=1) == sorted([("a", d1, 1), ("a", d1, 2), ("b", d1, 5), (None, d2, 7), ("n", None, 8)], key=str)
+    assert table.last_committed() == 2
+    with pytest.raises(ValueError):
+        batch(1, [("b", d1)], [])
+
+
+def test_files_behind_a_date_do_not_grow_with_batches(spark, scratch):
+    days = [dt.date(2021, 11, 1), dt.date(2021, 11, 2)]
+    table = DividedTable(spark, os.path.join(scratch, "t"), F.col("day"), merge_after=3)
+    table.write(0, spark.createDataFrame([(d, 0) for d in days], "day date, v long"))
+    for n in range(1, 9):
+        added = table.write(n, spark.createDataFrame([(days[1], n)], "day date, v long"))
+        assert [r.v for r in added.collect()] == [n]
+        assert len(table.current(["2021-11-02"]).inputFiles()) <= 4
+    assert sorted(r.v for r in table.current(["2021-11-02"]).collect()) == list(range(9))
+    # The date that no later batch touched was never written again.
+    assert len(glob.glob(f"{scratch}/t/rows/*/*/_part=2021-11-01")) == 1
 
 
 def test_requests_job_with_no_valid_request(spark, data_root, scratch):
@@ -177,7 +196,7 @@ def test_upsert_over_a_growing_table_equals_one_full_run(spark, scratch):
     rule = rules(spark, [("EURUSD", True, 2.0)])
     for seen in (10, 12, 30):
         landed = F.col("received_at") <= F.lit(day(seen))
-        grown = upsert_by_arrival(spark, prices.where(landed), spots.where(landed), rule, f"{scratch}/grown", dt.timedelta(days=14), compact_every=1)
+        grown = upsert_by_arrival(spark, prices.where(landed), spots.where(landed), rule, f"{scratch}/grown", dt.timedelta(days=14), merge_after=1)
     whole = upsert_by_arrival(spark, prices, spots, rule, f"{scratch}/whole", dt.timedelta(days=14))
     assert sorted(map(tuple, grown.collect())) == sorted(map(tuple, whole.collect())) and grown.count() == 5
 

@@ -20,16 +20,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickframe.functions.timecols import ntz_lit, shift
+from tickframe.functions.timecols import shift
 from tickframe.operators.series import gated_rolling
 from tickframe.plans import snapshots as snapshot_plans
-from tickframe.plans.incremental import BatchStore
+from tickframe.plans.incremental import dates
 from tickframe.plans.rolling import OUTPUT, QUOTES
-from tickframe.sources.keyed_table import KeyedBatchTable
+from tickframe.sources.keyed_table import DividedTable, values_of
 from tickframe.streaming.feeds import run
 
 HOUR = dt.timedelta(hours=1)
 BIG = dt.timedelta(days=3650)
+#: Parts of the table of each security's days.
+SECURITY_BUCKETS = 64
 
 
 def _null_safe_semi(rows: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
@@ -52,23 +54,17 @@ def start_rolling_stream(
     """Keep gated rolling stdevs current as snapshots stream in; a late row
     revises the rows after it. Read the result with :func:`rolling_result`."""
     span = step * (window - 1)
-    store = BatchStore(spark, f"{output}/store")
-    table = KeyedBatchTable(spark, f"{output}/table", ["security_id", "snap_date"])
-    dates_reached = F.explode(F.sequence(F.to_date("snap_time"), F.to_date(shift("snap_time", span)))).alias("snap_date")
+    store = DividedTable(spark, f"{output}/store", F.to_date("snap_time"))
+    table = _rolling_table(spark, output)
+    dates_reached = dates("snap_time", after=span).alias("snap_date")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        store.put(batch_id, batch)
-        fresh = spark.read.parquet(f"{store.root}/batch={batch_id}").where(F.col("snap_time").isNotNull())
+        fresh = store.write(batch_id, batch.where(F.col("snap_time").isNotNull()))
         touched = fresh.select("security_id", dates_reached).distinct()
 
         def recompute(keys: DataFrame) -> DataFrame:
-            lo, hi = keys.agg(F.min("snap_date"), F.max("snap_date")).first()
-            rows = store.upto(batch_id).where(F.col("snap_time").isNotNull())
-            if lo is not None:
-                # Only the touched dates and the span before them are read.
-                first = dt.datetime.combine(lo, dt.time()) - span
-                last = dt.datetime.combine(hi, dt.time()) + dt.timedelta(days=1)
-                rows = rows.where((F.col("snap_time") >= ntz_lit(first)) & (F.col("snap_time") < ntz_lit(last)))
+            # Only the touched dates and the span before them are read.
+            rows = store.current(values_of(keys, dates("snap_date", before=span)))
             placed = rows.select("*", dates_reached)
             needed = _null_safe_semi(placed, keys, ["security_id", "snap_date"])
             series = needed.withColumn("_series", F.struct("security_id", "snap_date"))
@@ -84,24 +80,24 @@ def start_rolling_stream(
             )
             return out.where(F.to_date("snap_time") == F.col("snap_date")).select("snap_date", *OUTPUT)
 
-        table.write(batch_id, touched, recompute)
+        table.write(batch_id, recompute, touched)
 
     return run(snapshots.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint), trigger_once)
 
 
+def _rolling_table(spark: SparkSession, output: str) -> DividedTable:
+    return DividedTable(spark, f"{output}/table", F.col("snap_date"), ["security_id", "snap_date"])
+
+
 def rolling_result(spark: SparkSession, output: str) -> DataFrame:
-    return KeyedBatchTable(spark, f"{output}/table", ["security_id", "snap_date"]).current().select(*OUTPUT)
+    return _rolling_table(spark, output).current().select(*OUTPUT)
 
 
 def _times_around(rows: DataFrame, days: DataFrame, touched: DataFrame) -> DataFrame:
     """All times of the ``touched`` days of each security, the last time before
     each such day and the first after it. ``days`` holds the first and last time
     per security and day, in one or more rows."""
-    lo, hi = touched.agg(F.min("day"), F.max("day")).first()
-    if lo is None:
-        return rows.select("security_id", "snap_time").where(F.lit(False))
-    in_range = F.col("snap_time").between(ntz_lit(dt.datetime.combine(lo, dt.time.min)), ntz_lit(dt.datetime.combine(hi, dt.time.max)))
-    own = rows.where(in_range).withColumn("day", F.to_date("snap_time")).join(touched, ["security_id", "day"], "left_semi")
+    own = rows.withColumn("day", F.to_date("snap_time")).join(touched, ["security_id", "day"], "left_semi")
     by_day = Window.partitionBy("security_id").orderBy("day")
     beside = (
         days.join(touched.select("security_id").distinct(), "security_id", "left_semi")
@@ -119,19 +115,17 @@ def start_gap_alert_stream(
 ) -> StreamingQuery:
     """Raise, split or withdraw gap alerts as snapshots stream in. Read the
     current alerts with :func:`gap_alerts`."""
-    store = BatchStore(spark, f"{output}/store")
-    days = BatchStore(spark, f"{output}/days")
-    table = KeyedBatchTable(spark, f"{output}/table", ["security_id", "gap_after"])
+    store = DividedTable(spark, f"{output}/store", F.to_date("snap_time"))
+    bucket = F.pmod(F.xxhash64("security_id"), F.lit(SECURITY_BUCKETS))
+    days = DividedTable(spark, f"{output}/days", bucket)
+    table = _gap_table(spark, output)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        store.put(batch_id, batch)
-        fresh = spark.read.parquet(f"{store.root}/batch={batch_id}").where(
-            F.col("security_id").isNotNull() & F.col("snap_time").isNotNull()
-        )
+        fresh = store.write(batch_id, batch.where(F.col("security_id").isNotNull() & F.col("snap_time").isNotNull()))
         ends = fresh.groupBy("security_id", F.to_date("snap_time").alias("day")).agg(F.min("snap_time").alias("first"), F.max("snap_time").alias("last"))
-        days.put(batch_id, ends)
-        touched_days = spark.read.parquet(f"{days.root}/batch={batch_id}")
-        around = _times_around(store.upto(batch_id), days.upto(batch_id), touched_days)
+        touched_days = days.write(batch_id, ends)
+        rows = store.current(values_of(touched_days, F.col("day")))
+        around = _times_around(rows, days.current(values_of(touched_days, bucket)), touched_days)
         times = snapshot_plans.with_previous_time(snapshot_plans.distinct_times(around))
         new_times = fresh.select("security_id", "snap_time").distinct()
         with_prev = times.join(new_times, ["security_id", "snap_time"], "left_semi")
@@ -143,10 +137,14 @@ def start_gap_alert_stream(
             gaps = snapshot_plans.gaps_from_previous(times, step)
             return gaps.join(keys, ["security_id", "gap_after"], "left_semi")
 
-        table.write(batch_id, touched, recompute)
+        table.write(batch_id, recompute, touched)
 
     return run(snapshots.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint), trigger_once)
 
 
+def _gap_table(spark: SparkSession, output: str) -> DividedTable:
+    return DividedTable(spark, f"{output}/table", F.to_date("gap_after"), ["security_id", "gap_after"])
+
+
 def gap_alerts(spark: SparkSession, output: str) -> DataFrame:
-    return KeyedBatchTable(spark, f"{output}/table", ["security_id", "gap_after"]).current()
+    return _gap_table(spark, output).current()
