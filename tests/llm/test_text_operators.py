@@ -198,6 +198,19 @@ def test_surnames_alone_follow_their_person(spark):
     assert first.rpartition(" ")[0].endswith(f" {anna}'s brown dog bit Ms {anna}, Mr. {peter} and Schmidtke. Brown is a colour.")
 
 
+def test_people_after_a_title(spark):
+    # Made-up people, none of whom has a listed given name.
+    texts = ["Ms Brown met Prof. Dr. O'Neill. Brown's dog barked at Dr. Xenia Quill and at Quill.", "Mr Brown bag", "The doctor saw brown bread. Dr. said so.", "Mr Schmidt is Peter Schmidt."]
+    replaced, count = replace_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "one")
+    got = {r.doc_id: r for r in replaced.collect()}
+    m = re.fullmatch(r"Ms (\w+) met Prof\. Dr\. (\w+)\. (\w+)'s dog barked at Dr\. (\w+) (\w+) and at (\w+)\.", got[0].text)
+    assert m and m[1] == m[3] and m[5] == m[6] and len({m[1], m[2], m[5]}) == 3
+    assert not re.search("Brown|Neill|Xenia|Quill", got[0].text) and got[0][count] == 3
+    assert got[1].text == f"Mr {m[1]} bag" and got[2].text == texts[2]
+    m = re.fullmatch(r"Mr (\w+) is (\w+) (\w+)\.", got[3].text)
+    assert m and m[1] == m[3] != "Schmidt"
+
+
 def test_people_in_several_languages(spark):
     # Invented people, and words that only look like names.
     texts = ["Olivia Brown and Alejandro Ruiz met Wolfgang Maier.", "Дарья Орлова", "Paris Match, Mark my words, Olivia said"]

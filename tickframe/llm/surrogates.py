@@ -35,6 +35,11 @@ SYLLABLES = {"latin": "bar den fel gor hal kem lin mor nes pol ras sul tam ver w
 ENDINGS = {("latin", "f"): "er", ("latin", "m"): "er", ("cyrillic", "f"): "ова", ("cyrillic", "m"): "ов"}
 
 _ALL_NAMES = "|".join(n for names in GIVEN_NAMES.values() for n in names)
+#: Titles that tell a name from a common word.
+TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Herrn|Mme|Madame|Monsieur|Sr|Sra|Señor|Señora|Госпожа|Господин"
+# O'Brien and Smith-Jones, but not the ending of Schmidt's.
+_CAPITALISED = r"\p{Lu}\p{L}*+(?:['-](?!s(?!\p{L}))\p{L}++)*+"
+_AFTER_TITLE = rf"(?=\p{{Lu}}['\p{{L}}])(?<=(?<!\p{{L}})(?:{TITLES})\.? )(?!(?:{TITLES})(?!\p{{L}}))"
 _COUNTRY = r"(?:\+|00)[0-9]{1,3}[ .-]?(?:\(0\)[ .-]?)?"
 #: Ways to group the digits of a phone number.
 PHONES = [
@@ -61,15 +66,11 @@ PATTERNS = {
     "ssn": r"(?<!-)[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{L}\p{N}-])",
     "card": r"(?<!-)(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![\p{L}\p{N}])",
     "phone": rf"(?<!\+)(?:{'|'.join(PHONES)})(?![\p{{L}}\p{{N}}])",
-    "person": rf"(?:{_ALL_NAMES}) \p{{Lu}}[\p{{L}}'-]*+",
+    "person": rf"(?:(?:{_ALL_NAMES}) {_CAPITALISED}|{_AFTER_TITLE}{_CAPITALISED}(?: {_CAPITALISED})?)",
 }
 ANY = r"(?<![\p{L}\p{N}])(?:" + "|".join(PATTERNS.values()) + ")"
 
 
-#: Titles that tell a surname from a common word.
-TITLED = r"(?<=(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Herrn|Mme|Madame|Monsieur|Sr|Sra|Señor|Señora)\.? )"
-
-
 def _kind(entity: Column) -> Column:
     kind = F.lit("person")
     for name, pattern in reversed([*PATTERNS.items()][:-1]):
@@ -82,9 +83,14 @@ def _core(kind: Column, entity: Column) -> Column:
     return F.when(kind == "email", F.lower(entity)).when(kind.isin("ip", "person"), entity).otherwise(F.regexp_replace(entity, r"[^\p{L}\p{N}]", ""))
 
 
+def _is_surname(name: Column) -> Column:
+    return ~name.contains(" ")
+
+
 def _name_surrogate(core: Column, number) -> Column:
-    """A given name of the same script and gender with an invented surname,
-    which is longer after each clash."""
+    """A given name of the same script and gender with an invented surname, which
+    is longer after each clash; for a surname alone only that. The gender of names
+    that are not listed is told by their last letter."""
 
     def pick(values: list[str], at: Column) -> Column:
         return F.get(F.array(*map(F.lit, values)), number(at, len(values)).cast("int"))
@@ -93,11 +99,15 @@ def _name_surrogate(core: Column, number) -> Column:
         places = F.sequence(F.lit(1), F.least(F.lit(14), F.col("attempt") + 4))
         return F.initcap(F.array_join(F.transform(places, lambda at: pick(SYLLABLES[script], at)), ""))
 
-    out = F.lit(None).cast("string")
+    first = F.substring_index(core, " ", 1)
+    alike = {(script, gender): first.rlike(r"^\p{IsCyrillic}") == F.lit(script == "cyrillic") for script, gender in GIVEN_NAMES}
+    listed = unlisted = F.lit(None).cast("string")
     for (script, gender), names in GIVEN_NAMES.items():
-        name = F.concat(pick(names, F.lit(0)), F.lit(" "), surname(script), F.lit(ENDINGS[script, gender]))
-        out = F.when(F.substring_index(core, " ", 1).isin(names), name).otherwise(out)
-    return out
+        family = F.concat(surname(script), F.lit(ENDINGS[script, gender]))
+        name = F.when(_is_surname(core), family).otherwise(F.concat(pick(names, F.lit(0)), F.lit(" "), family))
+        listed = F.when(first.isin(names), name).otherwise(listed)
+        unlisted = F.when(alike[script, gender] & (first.rlike("[aeаяь]$") == F.lit(gender == "f")), name).otherwise(unlisted)
+    return F.coalesce(listed, unlisted)
 
 
 def _surrogate(key: str) -> Column:
@@ -145,19 +155,22 @@ def _whole(word: Column) -> Column:
 
 
 def _mentions(text: Column, surnames: Column) -> Column:
-    """A pattern for ``surnames`` on their own. Those that ``text`` also writes in
-    lower case may be common words and need a title before them."""
+    """A pattern for ``surnames`` on their own, but for those that ``text`` also writes
+    in lower case: they may be common words. Names after a title are found anyway."""
     # Parts of addresses such as anna.schmidt@ are no common words.
     common = lambda name: F.concat(F.lit(r"(?<![\p{L}\p{N}._@/-])"), F.lower(name), F.lit(r"(?![\p{L}\p{N}_@/-]|\.[\p{L}\p{N}])"))
-    longest_first = F.sort_array(F.map_keys(surnames), asc=False)
-    one = lambda name: F.when(F.regexp_like(text, common(name)), F.concat(F.lit(TITLED), name)).otherwise(name)
-    return _whole(F.array_join(F.transform(longest_first, one), "|"))
+    longest_first = F.filter(F.sort_array(F.map_keys(surnames), asc=False), lambda name: ~F.regexp_like(text, common(name)))
+    return F.when(F.size(longest_first) > 0, _whole(F.array_join(longest_first, "|")))
+
+
+def _new_surname(surnames: Column, name: Column) -> Column:
+    return F.get(F.map_values(F.map_filter(surnames, lambda k, _: k == name)), F.lit(0))
 
 
 def _renamed(part: Column, mentions: Column, surnames: Column) -> Column:
     """``part`` with each surname on its own replaced."""
     between, names = F.split(part, mentions, -1), F.regexp_extract_all(part, mentions, F.lit(0))
-    return F.array_join(F.zip_with(between, names, lambda a, name: F.concat(a, F.coalesce(F.get(F.map_values(F.map_filter(surnames, lambda k, _: k == name)), F.lit(0)), F.lit("")))), "")
+    return F.array_join(F.zip_with(between, names, lambda a, name: F.concat(a, F.coalesce(_new_surname(surnames, name), F.lit("")))), "")
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -183,19 +196,21 @@ def replace_private_data(docs: DataFrame, key: str, text: str = "text") -> tuple
     all other columns. Change ``key`` to make surrogates unlinkable to earlier ones.
 
     Entities travel by a digest of their text, so copies of a text are looked up
-    once and rows need no ids. Where a text names a person by surname alone, it
-    gets the surname of that person's surrogate; this is not counted.
+    once and rows need no ids. People are found by a known given name or by a title.
+    Where a text names a person by surname alone, it gets the surname of that
+    person's surrogate; this is counted only after a title.
     """
     digest, found, surnames, mentions, count = (free_name(docs, n) for n in ("text_digest", "text_surrogates", "text_surnames", "text_mentions", "n_replaced"))
     spotted = docs.select(F.md5(text).alias("text_digest"), F.posexplode(F.regexp_extract_all(text, F.lit(ANY), 0)).alias("place", "entity")).dropDuplicates(["text_digest", "place"])
     spotted = written(spotted.withColumn("kind", _kind(F.col("entity"))).withColumn("core", _core(F.col("kind"), F.col("entity"))), "entities")
     surrogates = assign_surrogates(spotted.select("kind", "core").distinct(), key)
-    person = F.when((F.col("kind") == "person") & (F.length(_surname(F.col("entity"))) > 1), F.struct(_surname(F.col("entity")).alias("name"), "place", _surname(F.col("surrogate")).alias("new")))
-    placed = spotted.join(surrogates, ["kind", "core"]).select("text_digest", F.struct("place", _written_like(F.col("entity"), F.col("kind"), F.col("surrogate")).alias("surrogate")).alias("placed"), person.alias("person"))
-    by_text = placed.groupBy("text_digest").agg(F.sort_array(F.collect_list("placed"))["surrogate"].alias(found), F.sort_array(F.collect_list("person")).alias("people")).withColumnRenamed("text_digest", digest)
-    # Of several people with one surname the first in the text gives the new one.
+    person = F.when((F.col("kind") == "person") & (F.length(_surname(F.col("entity"))) > 1), F.struct(_surname(F.col("entity")).alias("name"), _is_surname(F.col("entity")).alias("alone"), "place", _surname(F.col("surrogate")).alias("new")))
+    placed = spotted.join(surrogates, ["kind", "core"]).select("text_digest", F.struct("place", _written_like(F.col("entity"), F.col("kind"), F.col("surrogate")).alias("surrogate"), F.when((F.col("kind") == "person") & _is_surname(F.col("entity")), F.col("entity")).alias("alone")).alias("placed"), person.alias("person"))
+    by_text = placed.groupBy("text_digest").agg(F.sort_array(F.collect_list("placed")).alias("placed"), F.sort_array(F.collect_list("person")).alias("people")).withColumnRenamed("text_digest", digest)
+    # Of several people with one surname the first named in full gives the new one.
     first = F.filter("people", lambda p, i: (i == 0) | (F.get(F.col("people"), i - 1)["name"] != p["name"]))
     by_text = by_text.withColumn(surnames, F.map_from_entries(F.transform(first, lambda p: F.struct(p["name"], p["new"])))).drop("people")
+    by_text = by_text.withColumn(found, F.transform("placed", lambda p: F.coalesce(_new_surname(F.col(surnames), p["alone"]), p["surrogate"]))).drop("placed")
     joined = docs.withColumn(digest, F.md5(text)).join(by_text, digest, "left")
     joined = joined.withColumn(mentions, F.when(F.size(surnames) > 0, _mentions(F.col(text), F.col(surnames))))
     parts = F.split(F.col(text), ANY, -1)
