@@ -268,3 +268,9 @@ def test_mix_keeps_documents_without_an_id(spark):
     words = sum(len(text.split()) for _, _, text in docs)
     assert sum(r.taken for r in found) == pytest.approx(0.5 * words, abs=2)
     assert 20 < sum(r.doc_id is None for r in found) < 80
+
+
+def test_near_duplicates_send_no_growing_table_to_every_task(spark):
+    docs = spark.createDataFrame([(i, f"one of {i // 2} texts") for i in range(20)], "doc_id long, text string")
+    plan = near_duplicate_groups(docs, 4, 80)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm.components import connected_components
-from tickframe.llm.tables import free_name, written
+from tickframe.llm.tables import free_name, join_hint, written
 from tickframe.llm.words import SPACED, mix, odd_constants, scan_words, shingle_sets, text_slices
 
 #: Hashes in each collection, and minimums in each hash. Two documents that
@@ -68,15 +68,22 @@ def _similar(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> I
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    text_a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    text_b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(text_a, "a").join(text_b, "b").mapInArrow(lambda batches: _similar(batches, shingle, percent), "a long, b long")
+    """The ``pairs`` (written before) whose texts are similar enough. Where they are
+    few, only their own texts are shuffled."""
+    few = join_hint(pairs) == "broadcast"
+    joined = pairs
+    for node in ("a", "b"):
+        wanted = texts.select(F.col("doc_id").alias(node), F.col("text").alias(f"text_{node}"))
+        if few:
+            wanted = wanted.join(F.broadcast(pairs.select(node)), node, "left_semi")
+        joined = joined.join(wanted.hint("merge"), node)
+    return joined.mapInArrow(lambda batches: _similar(batches, shingle, percent), "a long, b long")
 
 
 def _with_group(df: DataFrame, groups: DataFrame, node: str) -> DataFrame:
     """Add ``group_<node>``: the component of that node, itself if it has no link."""
     own = groups.select(F.col("node").alias(node), F.col("component").alias("_group"))
-    return df.join(own, node, "left").withColumn(f"group_{node}", F.coalesce("_group", node)).drop("_group")
+    return df.join(own.hint("merge"), node, "left").withColumn(f"group_{node}", F.coalesce("_group", node)).drop("_group")
 
 
 def _shingles(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
@@ -99,13 +106,13 @@ def _pairs_across_groups(members: DataFrame, docs: DataFrame, shingle: int, perc
     rest. The larger set of a pair looks for the smaller one by size class.
     """
     texts = docs.select(F.col("doc_id").alias("first_id"), "text")
-    sets = members.join(texts, "first_id").select("first_id", "n_shingles", "group", "text").mapInArrow(
+    sets = members.hint(join_hint(members)).join(texts, "first_id").select("first_id", "n_shingles", "group", "text").mapInArrow(
         lambda batches: _shingles(batches, shingle), "first_id long, n_shingles long, group long, shingles array<long>"
     )
     held = written(sets.select("first_id", "n_shingles", "group", F.explode("shingles").alias("shingle")), "shingles")
     common = held.groupBy("shingle").agg(F.count("group").alias("holders"), F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
     # What follows a shingle in this order, itself included, bounds what is shared.
-    ordered = held.join(common.select("shingle", "holders"), "shingle").groupBy("first_id", "n_shingles", "group").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("order"))
+    ordered = held.join(common.select("shingle", "holders").hint("merge"), "shingle").groupBy("first_id", "n_shingles", "group").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("order"))
     early = F.slice("order", F.lit(1), F.greatest(F.lit(0), F.size("order") - F.ceil(F.col("n_shingles") * percent / 100).cast("int") + 1))
     prefixes = ordered.select("first_id", "n_shingles", "group", F.size("order").alias("shared"), F.posexplode(early["shingle"]).alias("place", "shingle"))
     prefixes = written(prefixes.select("first_id", "n_shingles", "group", "shingle", (F.col("shared") - F.col("place")).alias("left")), "prefixes")
@@ -125,8 +132,8 @@ def _pairs_across_groups(members: DataFrame, docs: DataFrame, shingle: int, perc
     (small, small_groups), (large, large_groups) = side(smaller, "x"), side(larger, "y")
     possible = F.least("left_x", "left_y") * (100 + percent) >= percent * (F.col("n_shingles_x") + F.col("n_shingles_y"))
     # Groups meet first, so members of one large group never do.
-    met = small_groups.join(large_groups, ["shingle", "class"]).where((F.col("group_x") != F.col("group_y")) & possible).select("shingle", "class", "group_x", "group_y")
-    pairs = met.join(small, ["shingle", "class", "group_x"]).join(large, ["shingle", "class", "group_y"]).where(possible)
+    met = small_groups.join(large_groups.hint("merge"), ["shingle", "class"]).where((F.col("group_x") != F.col("group_y")) & possible).select("shingle", "class", "group_x", "group_y")
+    pairs = met.join(small.hint("merge"), ["shingle", "class", "group_x"]).join(large.hint("merge"), ["shingle", "class", "group_y"]).where(possible)
     return pairs.select(F.least("first_id_x", "first_id_y").alias("a"), F.greatest("first_id_x", "first_id_y").alias("b")).distinct()
 
 
@@ -164,7 +171,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
         .select("first_id", F.xxhash64("i", "hash_a", "j", "hash_b").alias("key"))
     )
     buckets = keys.groupBy("key").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high"), F.min_by("first_id", F.xxhash64("first_id", "key")).alias("any"), F.count("key").alias("size"))
-    met = written(keys.join(buckets.where("low < high"), "key"), "buckets")
+    met = written(keys.join(buckets.where("low < high").hint("merge"), "key"), "buckets")
     pairs = written(
         met.select("first_id", F.explode(F.array("low", "high", "any")).alias("other"), "low")
         .where("first_id <> other")
@@ -174,21 +181,21 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     )
     groups = connected_components(_linked(pairs.where("to_lowest").select("a", "b"), docs, shingle, percent))
     apart = _with_group(_with_group(pairs.where("not to_lowest"), groups, "a"), groups, "b").where("group_a <> group_b")
-    found = _linked(apart.select("a", "b"), docs, shingle, percent)
+    found = _linked(written(apart.select("a", "b"), "apart"), docs, shingle, percent)
     merged = connected_components(_with_group(_with_group(found, groups, "a"), groups, "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
-    components = _with_group(classes.select("digest", "first_id", "n_shingles"), groups, "first_id").join(merged, F.col("group_first_id") == merged.node, "left")
+    components = _with_group(classes.select("digest", "first_id", "n_shingles"), groups, "first_id").join(merged.hint("merge"), F.col("group_first_id") == merged.node, "left")
     components = written(components.select("digest", "first_id", "n_shingles", F.coalesce("component", "group_first_id").alias("group")), "groups")
 
     # Three members have all met one another; in larger buckets some have not.
-    crowded = met.where("size > 3").select("key", "first_id").join(components.drop("digest"), "first_id")
+    crowded = met.where("size > 3").select("key", "first_id").join(components.drop("digest").hint("merge"), "first_id")
     mixed = crowded.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
-    members = written(crowded.join(mixed.select("key"), "key").select("first_id", "n_shingles", "group").distinct(), "members")
-    unseen = written(_pairs_across_groups(members, docs, shingle, percent).join(pairs.select("a", "b"), ["a", "b"], "left_anti"), "unseen")
-    group = lambda node: components.select(F.col("first_id").alias(node), F.col("group").alias(f"group_{node}"))
+    members = written(crowded.join(mixed.select("key").hint("merge"), "key").select("first_id", "n_shingles", "group").distinct(), "members")
+    unseen = written(_pairs_across_groups(members, docs, shingle, percent).join(pairs.select("a", "b").hint("merge"), ["a", "b"], "left_anti"), "unseen")
+    group = lambda node: components.select(F.col("first_id").alias(node), F.col("group").alias(f"group_{node}")).hint("merge")
     found = _linked(unseen, docs, shingle, percent).join(group("a"), "a").join(group("b"), "b")
     last = connected_components(found.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
-    labels = components.join(last, components.group == last.node, "left").select("digest", F.coalesce("component", "group").alias("group_id"))
-    return signatures.join(labels, "digest", "left").select(
+    labels = components.join(last.hint("merge"), components.group == last.node, "left").select("digest", F.coalesce("component", "group").alias("group_id"))
+    return signatures.join(labels.hint("merge"), "digest", "left").select(
         "doc_id",
         "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("group_id", "doc_id")).alias("component_id"),
@@ -203,5 +210,5 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -
     groups = near_duplicate_groups(docs, shingle, percent)
     kept = groups.where("kept and doc_id is not null").select("doc_id").distinct()
     digest = free_name(docs, "text_digest")
-    named = docs.join(kept, "doc_id", "left_semi").withColumn(digest, F.sha2("text", 256)).dropDuplicates(["doc_id", digest])
+    named = docs.join(kept.hint("merge"), "doc_id", "left_semi").withColumn(digest, F.sha2("text", 256)).dropDuplicates(["doc_id", digest])
     return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
