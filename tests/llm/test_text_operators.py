@@ -272,5 +272,6 @@ def test_mix_keeps_documents_without_an_id(spark):
 
 def test_near_duplicates_send_no_growing_table_to_every_task(spark):
     docs = spark.createDataFrame([(i, f"one of {i // 2} texts") for i in range(20)], "doc_id long, text string")
-    plan = near_duplicate_groups(docs, 4, 80)._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    for found in (near_duplicate_groups(docs, 4, 80), drop_near_duplicates(docs, 4, 80)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
