@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import documents, odd_documents, rows
+from tickframe.llm import near_duplicates
 from tickframe.llm.decontamination import leak_report
 from tickframe.llm.language import codewords, identify, learn_languages
 from tickframe.llm.mixing import mix_sources, mixed_documents
@@ -275,3 +276,18 @@ def test_near_duplicates_send_no_growing_table_to_every_task(spark):
     for found in (near_duplicate_groups(docs, 4, 80), drop_near_duplicates(docs, 4, 80)):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_near_duplicates_move_only_texts_that_may_match(spark, monkeypatch):
+    compared = []
+    whole = near_duplicates._linked
+
+    def counted(pairs, texts, *rest):
+        compared.append(texts.count())
+        return whole(pairs, texts, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_linked", counted)
+    own = [" ".join(f"{word}{i}" for i in range(20)) for word in "abcdefgh"]
+    found = near_duplicate_groups(documents(spark, rows([*own, own[0] + " end"])), 4, 80).collect()
+    assert sum(r.kept for r in found) == len(own)
+    assert set(compared) == {2}

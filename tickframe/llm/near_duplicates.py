@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm.components import connected_components
-from tickframe.llm.tables import free_name, join_hint, written
+from tickframe.llm.tables import free_name, written
 from tickframe.llm.words import SPACED, mix, odd_constants, scan_words, shingle_sets, text_slices
 
 #: Hashes in each collection, and minimums in each hash. Two documents that
@@ -68,15 +68,10 @@ def _similar(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> I
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The ``pairs`` (written before) whose texts are similar enough. Where they are
-    few, only their own texts are shuffled."""
-    few = join_hint(pairs) == "broadcast"
+    """The ``pairs`` whose texts are similar enough."""
     joined = pairs
     for node in ("a", "b"):
-        wanted = texts.select(F.col("doc_id").alias(node), F.col("text").alias(f"text_{node}"))
-        if few:
-            wanted = wanted.join(F.broadcast(pairs.select(node)), node, "left_semi")
-        joined = joined.join(wanted.hint("merge"), node)
+        joined = joined.join(texts.select(F.col("doc_id").alias(node), F.col("text").alias(f"text_{node}")).hint("merge"), node)
     return joined.mapInArrow(lambda batches: _similar(batches, shingle, percent), "a long, b long")
 
 
@@ -95,7 +90,7 @@ def _shingles(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Re
             yield pa.RecordBatch.from_arrays([*(batch.column(c)[first:last] for c in ("first_id", "n_shingles", "group")), sets], ["first_id", "n_shingles", "group", "shingles"])
 
 
-def _pairs_across_groups(members: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _pairs_across_groups(members: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """All pairs of ``members`` (first_id, n_shingles, group) of different groups
     that may share ``percent`` % of their shingles: an exact prefix filter.
 
@@ -105,8 +100,7 @@ def _pairs_across_groups(members: DataFrame, docs: DataFrame, shingle: int, perc
     else, so texts that have much of their own never meet, however many share the
     rest. The larger set of a pair looks for the smaller one by size class.
     """
-    texts = docs.select(F.col("doc_id").alias("first_id"), "text")
-    sets = members.hint(join_hint(members)).join(texts, "first_id").select("first_id", "n_shingles", "group", "text").mapInArrow(
+    sets = members.join(texts.withColumnRenamed("doc_id", "first_id").hint("merge"), "first_id").select("first_id", "n_shingles", "group", "text").mapInArrow(
         lambda batches: _shingles(batches, shingle), "first_id long, n_shingles long, group long, shingles array<long>"
     )
     held = written(sets.select("first_id", "n_shingles", "group", F.explode("shingles").alias("shingle")), "shingles")
@@ -179,9 +173,12 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
         .agg(F.max(F.col("other") == F.col("low")).alias("to_lowest")),
         "pairs",
     )
-    groups = connected_components(_linked(pairs.where("to_lowest").select("a", "b"), docs, shingle, percent))
+    # Most texts meet no other: only the rest are moved again to compare them.
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = written(docs.join(paired.hint("merge"), "doc_id", "left_semi"), "texts")
+    groups = connected_components(_linked(pairs.where("to_lowest").select("a", "b"), texts, shingle, percent))
     apart = _with_group(_with_group(pairs.where("not to_lowest"), groups, "a"), groups, "b").where("group_a <> group_b")
-    found = _linked(written(apart.select("a", "b"), "apart"), docs, shingle, percent)
+    found = _linked(apart.select("a", "b"), texts, shingle, percent)
     merged = connected_components(_with_group(_with_group(found, groups, "a"), groups, "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
     components = _with_group(classes.select("digest", "first_id", "n_shingles"), groups, "first_id").join(merged.hint("merge"), F.col("group_first_id") == merged.node, "left")
     components = written(components.select("digest", "first_id", "n_shingles", F.coalesce("component", "group_first_id").alias("group")), "groups")
@@ -190,9 +187,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     crowded = met.where("size > 3").select("key", "first_id").join(components.drop("digest").hint("merge"), "first_id")
     mixed = crowded.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
     members = written(crowded.join(mixed.select("key").hint("merge"), "key").select("first_id", "n_shingles", "group").distinct(), "members")
-    unseen = written(_pairs_across_groups(members, docs, shingle, percent).join(pairs.select("a", "b").hint("merge"), ["a", "b"], "left_anti"), "unseen")
+    unseen = written(_pairs_across_groups(members, texts, shingle, percent).join(pairs.select("a", "b").hint("merge"), ["a", "b"], "left_anti"), "unseen")
     group = lambda node: components.select(F.col("first_id").alias(node), F.col("group").alias(f"group_{node}")).hint("merge")
-    found = _linked(unseen, docs, shingle, percent).join(group("a"), "a").join(group("b"), "b")
+    found = _linked(unseen, texts, shingle, percent).join(group("a"), "a").join(group("b"), "b")
     last = connected_components(found.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
     labels = components.join(last.hint("merge"), components.group == last.node, "left").select("digest", F.coalesce("component", "group").alias("group_id"))
     return signatures.join(labels.hint("merge"), "digest", "left").select(
